@@ -19,8 +19,9 @@ _B = "__bucket"
 
 
 def time_bucket(ts: str, seconds: int = 3600) -> Column:
-    """Bucket number of a timestamp column, ``seconds`` wide."""
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
+    """Bucket number of a timestamp column, ``seconds`` wide (independent of time zone)."""
+    since = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
+    return F.floor(since / F.lit(seconds)).cast("bigint")
 
 
 def offset_bucket(offset: str, width: int = 1 << 20) -> Column:
@@ -88,7 +89,7 @@ def sessions(
     """
     bucket = time_bucket(ts, bucket_seconds)
     prev = with_previous(df.select(key, ts), [key], [ts], [], bucket)
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("prev_" + ts).cast("timestamp"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_" + ts), F.col(ts))
     starts = prev.withColumn(
         "__start",
         F.when(F.col("prev_" + ts).isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)),

@@ -38,6 +38,9 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
 
+    def is_dir(self, p: str) -> bool:
+        return bool(self._fs.isDirectory(self.path(p)))
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 
@@ -109,6 +112,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FileSystem(spark, path).exists(path)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    return _FileSystem(spark, path).is_dir(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     return _FileSystem(spark, path).list_names(path)
 

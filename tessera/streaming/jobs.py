@@ -22,15 +22,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.records import log_fields
 from tessera.functions.text import field, field_count, parent_dir, tokens
 from tessera.operators.records import parse_weather, weather_rejects
-from tessera.sources.storage import BatchLog
+from tessera.sources.storage import BatchLog, is_dir
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A parquet folder (or file) as a streaming DataFrame."""
+def read_stream(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """A parquet folder, or a single parquet file, as a streaming DataFrame.
+
+    Without ``schema`` the schema of the files present now is used.  New files
+    added to a folder later are picked up by the running query.
+    """
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    source = path
+    if not is_dir(spark, path):
+        # The file source watches folders; a glob matching exactly this file
+        # lets it read one file.
+        source = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -180,50 +193,91 @@ def skipped_published(spark: SparkSession, counter: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+WINDOW_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("ap", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def _as_instant(ntz):
+    """A device wall-clock time as an instant, read as UTC (independent of session zone)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ntz))
+
+
+def _from_instant(ts):
+    """Inverse of ``_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
+def _windowed_rows(lines: DataFrame, window: str, allowed_lateness_seconds: int) -> DataFrame:
+    """Rows with device time, their window and whether they arrived in time."""
+    rows = lines.where(F.col("reported_at").isNotNull()).select(
+        "line_id",
+        _as_instant(F.col("reported_at")).alias("event_time"),
+        _as_instant(F.col("received_at")).alias("arrival_time"),
+        parent_dir(F.col("source_file")).alias("ap"),
+    )
+    rows = rows.withColumn("w", F.window("event_time", window))
+    too_late = F.timestamp_diff("MICROSECOND", F.col("w.end"), F.col("arrival_time")) > F.lit(
+        allowed_lateness_seconds * 1_000_000
+    )
+    return rows.where(~too_late).drop("arrival_time")
+
+
 def run_windowed_counts(
     lines: DataFrame,
     checkpoint: str,
     output: str,
     window: str = "10 minutes",
     allowed_lateness_seconds: int = 7200,
+    final_only: bool = False,
 ) -> StreamingQuery:
-    """Distinct lines per access point and window of device time, emitted once final.
+    """Distinct lines per access point and window of device time.
 
     A row counts unless it reached the collector more than
     ``allowed_lateness_seconds`` after its window closed.  The event-time
     watermark (same delay) lets Spark drop the state of closed windows and of
-    seen line ids, and append each window's count exactly once.
+    seen line ids.  By default each micro-batch publishes the windows whose
+    count changed to a ``BatchLog`` at ``output``; with ``final_only`` each
+    window is appended once to a parquet folder when the watermark passes it.
     """
-    rows = lines.where(F.col("reported_at").isNotNull()).select(
-        "line_id", "reported_at", "received_at", parent_dir(F.col("source_file")).alias("ap")
-    )
-    rows = rows.withColumn("w", F.window("reported_at", window))
-    on_time = F.col("received_at") <= F.col("w.end") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(allowed_lateness_seconds)
-    )
-    rows = rows.where(on_time).withWatermark("reported_at", f"{allowed_lateness_seconds} seconds")
-    unique = rows.dropDuplicates(["line_id", "reported_at"])
+    rows = _windowed_rows(lines, window, allowed_lateness_seconds)
+    rows = rows.withWatermark("event_time", f"{allowed_lateness_seconds} seconds")
+    unique = rows.dropDuplicates(["line_id", "event_time"])
     counts = unique.groupBy("ap", "w").agg(F.count(F.lit(1)).alias("lines"))
-    out = counts.select("ap", F.col("w.start").alias("window_start"), "lines")
-    return (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-        .outputMode("append")
-        .start()
-    )
+    out = counts.select("ap", _from_instant(F.col("w.start")).alias("window_start"), "lines")
+    if final_only:
+        return (
+            out.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .option("path", output)
+            .outputMode("append")
+            .start()
+        )
+    log = BatchLog(lines.sparkSession, output)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, batch)
+
+    return out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).start()
+
+
+def windowed_counts_published(spark: SparkSession, output: str) -> DataFrame:
+    """Latest published count of every (access point, window)."""
+    log = BatchLog(spark, output).read(WINDOW_COUNT_SCHEMA)
+    return log.groupBy("ap", "window_start").agg(F.max_by("lines", "batch_id").alias("lines"))
 
 
 def windowed_counts_batch(lines: DataFrame, window: str = "10 minutes", allowed_lateness_seconds: int = 7200) -> DataFrame:
-    """The same counts computed over a whole table at once, for comparison."""
-    rows = lines.where(F.col("reported_at").isNotNull()).select(
-        "line_id", "reported_at", "received_at", parent_dir(F.col("source_file")).alias("ap")
-    )
-    rows = rows.withColumn("w", F.window("reported_at", window))
-    on_time = F.col("received_at") <= F.col("w.end") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(allowed_lateness_seconds)
-    )
-    kept = rows.where(on_time).select("ap", F.col("w.start").alias("window_start"), "line_id").distinct()
+    """The same counts computed over a whole table at once."""
+    rows = _windowed_rows(lines, window, allowed_lateness_seconds)
+    kept = rows.select("ap", _from_instant(F.col("w.start")).alias("window_start"), "line_id").distinct()
     return kept.groupBy("ap", "window_start").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -237,5 +291,6 @@ __all__ = [
     "run_word_count",
     "skipped_published",
     "windowed_counts_batch",
+    "windowed_counts_published",
     "word_counts_published",
 ]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -132,6 +132,20 @@ def dense_matrix_lines(edges: DataFrame, vertices: DataFrame, damping: float = D
     return rows.select("i", F.concat(F.col("i").cast("string"), F.lit("\t"), text).alias("value"))
 
 
+def transition_matrix(edges: DataFrame, vertices: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """All cells ``i, j, weight`` of the damped matrix: N per source with out-links.
+
+    Each row is built as one array of N weights and exploded, so no cross join
+    is planned; the output is quadratic in the number of vertices by nature.
+    """
+    v = vertices.select("id").persist()
+    lines = dense_matrix_lines(edges, v, damping)
+    cells = lines.select(
+        "i", F.posexplode(F.split(F.element_at(F.split("value", "\t", 2), 2), ",")).alias("pos", "w")
+    ).select("i", (F.col("pos") + 1).cast("bigint").alias("j"), F.col("w").cast("double").alias("weight"))
+    return matrix_cells_to_ids(cells, v)
+
+
 def matrix_cells_to_ids(cells: DataFrame, vertices: DataFrame) -> DataFrame:
     """Map the 1-based column positions ``j`` of dense cells back to vertex ids."""
     idx = dense_index(vertices)
@@ -283,19 +297,27 @@ def reference_pagerank(
 # --------------------------------------------------------------------------
 
 
+def _checkpoint_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and, in the same job, compute one-row ``metrics`` over it."""
+    obs = Observation(name)
+    saved = cut_lineage(df.observe(obs, *metrics))
+    return saved, obs.get
+
+
 def pagerank(
     edges: DataFrame,
     vertices: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_iterations: int = 500,
-    checkpoint_every: int = 10,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """PageRank to convergence over distinct non-loop links.
 
     Rank of dangling pages is spread evenly over all pages, so ranks sum to 1.
     Stops when the largest relative change of a rank falls below
     ``tolerance``; the error is then below about ``tolerance * d / (1-d)``.
+    Each iteration is one job: the new vector is checkpointed while the same
+    pass measures the change and the dangling mass the next step needs.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outs = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
@@ -304,42 +326,28 @@ def pagerank(
     n = v.count()
     coef = links.join(outs, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("coef"))
     side = split_by_hot_keys(coef, "src").persist()
-    state = cut_lineage(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
-    cached: list[DataFrame] = []
+    dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")
+    state, m = _checkpoint_observed(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")), "start", dangling_mass)
+    base = (1.0 - damping) / n
     for it in range(1, max_iterations + 1):
         r = state.select(F.col("id").alias("src"), "rank")
         contrib = join_split(side, r).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("coef") * F.col("rank")).alias("__c")
         )
-        dsum = state.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__d"))
-        base = (1.0 - damping) / n
-        nxt = (
-            state.join(contrib, "id", "left")
-            .crossJoin(F.broadcast(dsum))
-            .select(
-                "id",
-                "dangling",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__d") / F.lit(n))
-                ).alias("rank"),
-                F.col("rank").alias("__prev"),
-            )
+        spread = damping * (m["dangling"] or 0.0) / n
+        nxt = state.join(contrib, "id", "left").select(
+            "id",
+            "dangling",
+            (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("__c"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("__prev"),
         )
-        if it % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist()
-            cached.append(nxt)
-        change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("__prev")) / F.col("rank"))).first()[0]
-        state = nxt.drop("__prev")
-        if it % checkpoint_every == 0:
-            for c in cached:
-                c.unpersist()
-            cached = []
-        if change is None or change < tolerance:
+        change = F.max(F.abs(F.col("rank") - F.col("__prev")) / F.col("rank")).alias("change")
+        state, m = _checkpoint_observed(nxt, f"step{it}", change, dangling_mass)
+        state = state.drop("__prev")
+        if m["change"] is None or m["change"] < tolerance:
             break
     side.unpersist()
+    v.unpersist()
     return state.select("id", "rank")
 
 
@@ -442,11 +450,8 @@ def hop_distance(spark: SparkSession, edges: DataFrame, start: int, max_hops: in
 # --------------------------------------------------------------------------
 
 
-def _normalized(df: DataFrame, col: str) -> DataFrame:
-    norm = df.agg(F.sqrt(F.sum(F.col(col) * F.col(col))).alias("__norm"))
-    return df.crossJoin(F.broadcast(norm)).select(
-        "id", F.when(F.col("__norm") > 0, F.col(col) / F.col("__norm")).otherwise(F.lit(0.0)).alias(col)
-    )
+def _norm(c: str):
+    return F.sqrt(F.coalesce(F.sum(F.col(c) * F.col(c)), F.lit(0.0))).alias("norm")
 
 
 def hits(edges: DataFrame, vertices: DataFrame, rounds: int = 20) -> DataFrame:
@@ -454,25 +459,32 @@ def hits(edges: DataFrame, vertices: DataFrame, rounds: int = 20) -> DataFrame:
 
     Links are distinct pairs (self-loops kept).  Each round sets
     ``a[j] = sum of h[i] over links i->j`` and then ``h[i] = sum of a[j]``,
-    each divided by its Euclidean norm (a zero vector stays zero).
+    each divided by its Euclidean norm (a zero vector stays zero).  Every
+    half-round is one job: the unnormalised vector is checkpointed while the
+    same pass measures its norm, which the next half-round applies.
     """
     links = adjacency(edges)
     by_src = split_by_hot_keys(links, "src").persist()
     by_dst = split_by_hot_keys(links, "dst").persist()
     v = vertices.select("id").persist()
     h = v.select("id", F.lit(1.0).alias("hub"))
-    a = v.select("id", F.lit(0.0).alias("authority"))
-    for _ in range(rounds):
-        a_raw = join_split(by_src, h.select(F.col("id").alias("src"), "hub")).groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum("hub").alias("__a"))
+    h_scale = 1.0
+    a, a_scale = None, 1.0
+    for k in range(rounds):
+        a_raw = join_split(by_src, h.select(F.col("id").alias("src"), (F.col("hub") * F.lit(h_scale)).alias("hub")))
+        a_raw = a_raw.groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("__a"))
         a = v.join(a_raw, "id", "left").select("id", F.coalesce(F.col("__a"), F.lit(0.0)).alias("authority"))
-        a = cut_lineage(_normalized(a, "authority"))
-        h_raw = join_split(by_dst, a.select(F.col("id").alias("dst"), "authority")).groupBy(
-            F.col("src").alias("id")
-        ).agg(F.sum("authority").alias("__h"))
+        a, m = _checkpoint_observed(a, f"auth{k}", _norm("authority"))
+        a_scale = 1.0 / m["norm"] if m["norm"] else 0.0
+        h_raw = join_split(
+            by_dst, a.select(F.col("id").alias("dst"), (F.col("authority") * F.lit(a_scale)).alias("authority"))
+        )
+        h_raw = h_raw.groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("__h"))
         h = v.join(h_raw, "id", "left").select("id", F.coalesce(F.col("__h"), F.lit(0.0)).alias("hub"))
-        h = cut_lineage(_normalized(h, "hub"))
+        h, m = _checkpoint_observed(h, f"hub{k}", _norm("hub"))
+        h_scale = 1.0 / m["norm"] if m["norm"] else 0.0
     by_src.unpersist()
     by_dst.unpersist()
-    return h.join(a, "id")
+    hub = h.select("id", (F.col("hub") * F.lit(h_scale)).alias("hub"))
+    authority = a.select("id", (F.col("authority") * F.lit(a_scale)).alias("authority"))
+    return hub.join(authority, "id")

@@ -36,12 +36,15 @@ class IncrementalTable:
         schema: T.StructType,
         summarize: Callable[[DataFrame], DataFrame],
         merge: Callable[[DataFrame, DataFrame], DataFrame],
+        side_outputs: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]] | None = None,
     ):
         self.spark = spark
         self.store = VersionedStore(spark, path)
         self.schema = schema
         self.summarize = summarize
         self.merge = merge
+        # Tables that accumulate rows per batch, e.g. a quarantine of bad lines.
+        self.side_outputs = side_outputs or {}
 
     def current(self) -> DataFrame:
         return self.store.read("result", self.schema)
@@ -49,6 +52,9 @@ class IncrementalTable:
     def applied(self) -> DataFrame:
         return self.store.read("applied", APPLIED_SCHEMA)
 
+    def side_output(self, name: str) -> DataFrame:
+        return self.store.read(name, self.side_outputs[name][0])
+
     def apply(self, batch: DataFrame) -> int | None:
         """Merge the rows of not-yet-applied files of ``batch``; returns the new version.
 
@@ -61,8 +67,10 @@ class IncrementalTable:
         if files.limit(1).count() == 0:
             return None
         merged = self.merge(self.current(), self.summarize(fresh))
-        new_applied = applied.unionByName(files)
-        return self.store.commit({"result": merged.select(*self.schema.names), "applied": new_applied})
+        tables = {"result": merged.select(*self.schema.names), "applied": applied.unionByName(files)}
+        for name, (schema, rows) in self.side_outputs.items():
+            tables[name] = self.side_output(name).unionByName(rows(fresh).select(*schema.names))
+        return self.store.commit(tables)
 
 
 def sum_merge(keys: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -127,15 +135,3 @@ def latest_merge(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
         )
 
     return merge
-
-
-def deliver_in_batches(table: IncrementalTable, rows: DataFrame, files_per_batch: int) -> None:
-    """Apply ``rows`` as batches of whole source files, ``files_per_batch`` at a time.
-
-    Only the file names are brought to the driver to form the batches; the
-    rows stay on the executors.
-    """
-    names = sorted(r[0] for r in rows.select("source_file").distinct().collect())
-    for start in range(0, len(names), files_per_batch):
-        chunk = names[start : start + files_per_batch]
-        table.apply(rows.where(F.col("source_file").isin(chunk)))

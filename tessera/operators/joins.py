@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 # Largest number of hot keys whose small-side rows are broadcast.
 DEFAULT_MAX_HOT = 10_000
+# A key below this many rows is never worth splitting off: a task handles it
+# comfortably whatever share of the data it is.
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 
 @dataclass
@@ -28,6 +31,7 @@ class SplitSide:
     hot_keys: DataFrame  # one column named ``key``, at most ``max_hot`` rows
     hot: DataFrame
     cold: DataFrame
+    has_hot: bool = True
 
     def persist(self) -> "SplitSide":
         self.hot_keys = self.hot_keys.persist()
@@ -40,19 +44,31 @@ class SplitSide:
             df.unpersist()
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """Keys holding at least ``rows / max_hot`` rows; never more than ``max_hot``."""
-    total = df.count()
-    threshold = max(1, -(-total // max_hot))
+def hot_keys(
+    df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT, min_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> DataFrame:
+    """Keys holding at least ``rows / max_hot`` and ``min_rows`` rows.
+
+    There can never be more than ``max_hot`` of them.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    # When every key is below the bound nothing is hot; keys with one row are
-    # never worth splitting.
-    return counts.where((F.col("__n") >= threshold) & (F.col("__n") > 1)).select(key)
+    total = counts.agg(F.sum("__n").alias("__t"))
+    threshold = F.greatest(F.ceil(F.col("__t") / F.lit(max_hot)), F.lit(max(1, min_rows)))
+    hot = counts.crossJoin(F.broadcast(total)).where(F.col("__n") >= threshold)
+    return hot.select(key)
 
 
-def split_by_hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> SplitSide:
-    """Split ``df`` on ``key`` into rows of hot keys and the rest."""
-    hk = hot_keys(df, key, max_hot)
+def split_by_hot_keys(
+    df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT, min_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> SplitSide:
+    """Split ``df`` on ``key`` into rows of hot keys and the rest.
+
+    The hot-key table is computed once (one small job); when it is empty the
+    split is skipped and joins fall back to Spark's own plan.
+    """
+    hk = hot_keys(df, key, max_hot, min_rows).persist()
+    if hk.limit(1).count() == 0:
+        return SplitSide(key, hk, df.limit(0), df, has_hot=False)
     hot = df.join(F.broadcast(hk), key, "left_semi")
     cold = df.join(F.broadcast(hk), key, "left_anti")
     return SplitSide(key, hk, hot, cold)
@@ -66,6 +82,8 @@ def join_split(side: SplitSide, small: DataFrame, small_key: str | None = None)
     """
     small_key = small_key or side.key
     small = small if small_key == side.key else small.withColumnRenamed(small_key, side.key)
+    if not side.has_hot:
+        return side.cold.join(small, side.key)
     hot_small = small.join(F.broadcast(side.hot_keys), side.key, "left_semi")
     hot_part = side.hot.join(F.broadcast(hot_small), side.key)
     cold_part = side.cold.join(small, side.key)

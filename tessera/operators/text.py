@@ -9,6 +9,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import tokens
 
@@ -97,7 +98,7 @@ def fold_word(word: str) -> str:
     return unicodedata.normalize("NFKC", w)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold(words: pd.Series) -> pd.Series:
     return words.map(fold_word)
 

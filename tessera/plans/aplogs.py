@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.records import log_fields
 from tessera.functions.text import parent_dir
+from pyspark.sql import types as T
+
 from tessera.operators import ordered, sketches
+from tessera.operators.incremental import IncrementalTable, latest_merge
 from tessera.operators.aggregates import count_skipped
 from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines
 from tessera.session import scratch_path
@@ -314,6 +317,20 @@ def device_last_seen(spark: SparkSession, root: str) -> DataFrame:
     return device_summary(log_lines(spark, root)).select("mac", "last_seen", "last_ap", "lines")
 
 
+def device_registry_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored registry of each MAC's latest sighting, upserted per batch of files."""
+    schema = T.StructType(
+        [
+            T.StructField("mac", T.StringType()),
+            T.StructField("last_seen", T.TimestampNTZType()),
+            T.StructField("last_line_id", T.LongType()),
+            T.StructField("last_ap", T.StringType()),
+            T.StructField("lines", T.LongType()),
+        ]
+    )
+    return IncrementalTable(spark, path, schema, device_summary, latest_merge("mac"))
+
+
 ORACLES = {
     "log_field_extraction_job": (log_field_extraction_job, LOG_FIELDS_SQL),
     "log_skipped_count": (log_skipped_count, LOG_SKIPPED_SQL),

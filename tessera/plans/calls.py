@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_fields
+from pyspark.sql import types as T
+
 from tessera.operators import sketches
+from tessera.operators.incremental import IncrementalTable, concat_merge
 from tessera.operators.aggregates import concat_by_key, count_skipped, top_n
 from tessera.operators.graph import connected_components
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
@@ -227,6 +230,14 @@ def postings_from_callers(index: DataFrame) -> DataFrame:
     return index.select("key", F.concat(F.array_join("callers", "|"), F.lit("|")).alias("postings"))
 
 
+def call_index_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored inverted index ``key, callers``; each batch of files merges its postings."""
+    schema = T.StructType(
+        [T.StructField("key", T.StringType()), T.StructField("callers", T.ArrayType(T.StringType()))]
+    )
+    return IncrementalTable(spark, path, schema, call_index_summary, concat_merge("key", "callers"))
+
+
 ORACLES = {
     "call_inverted_index_job": (call_inverted_index_job, INVERTED_INDEX_SQL),
     "call_pairs_skipped_count": (call_pairs_skipped_count, CALL_SKIPPED_SQL),

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tessera.operators import ordered, sketches
+from tessera.operators.incremental import IncrementalTable, insert_new_merge, sum_merge
 from tessera.operators import text as textops
 from tessera.operators.aggregates import top_n
 from tessera.session import scratch_path
@@ -274,6 +277,21 @@ __all__ = [
 ]
 
 
+# -- stored tables merged batch by batch --------------------------------------
+
+
+def word_count_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored ``word, count`` table; each batch of whole files adds its counts."""
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    return IncrementalTable(spark, path, schema, textops.word_count, sum_merge(["word"], "count"))
+
+
+def distinct_line_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored set of distinct lines; each batch inserts only unseen lines."""
+    schema = T.StructType([T.StructField("value", T.StringType())])
+    return IncrementalTable(spark, path, schema, textops.dedup_lines, insert_new_merge(["value"]))
+
+
 # Reference SQL for DuckDB, keyed by query name, for the tests.
 ORACLES = {
     "word_count_job": (word_count_job, WORD_COUNT_SQL),

@@ -470,6 +470,20 @@ def dense_matrix_rows(spark: SparkSession, root: str) -> DataFrame:
     return graph.matrix_cells_to_ids(cells, v)
 
 
+def dense_rank_step(spark: SparkSession, root: str) -> DataFrame:
+    """One rank step as a dense matrix-vector product, from 1.0 per page.
+
+    Multiplies the transposed dense damped matrix by the vector; equals the
+    sparse ``single_rank_step`` for every vertex, at quadratic cost.
+    """
+    e, v = graph_inputs(spark, root)
+    v = v.persist()
+    cells = graph.transpose(graph.transition_matrix(e, v))
+    ones = v.select("id", F.lit(1.0).alias("rank"))
+    product = graph.matrix_vector_product(cells, ones)
+    return v.join(product, "id", "left").select("id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"))
+
+
 # -- other graph algorithms --------------------------------------------------
 
 
@@ -513,4 +527,5 @@ ORACLES = {
     "top_ranked_pages": (top_ranked_pages, TOP_RANKED_SQL),
     "host_rank_totals": (host_rank_totals, HOST_RANK_SQL),
     "link_transition_weights": (link_transition_weights, LINK_WEIGHTS_SQL),
+    "dense_rank_step": (dense_rank_step, SINGLE_RANK_STEP_SQL),
 }

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans.aplogs import LOG_FIELDS_SQL
+from tessera.plans.corpus import WORD_COUNT_SQL
+from tessera.plans.weather import MAX_TEMPERATURE_SQL
 from tessera.session import scratch_path
 from tessera.streaming import jobs
 
@@ -66,6 +69,8 @@ GROUP BY 1, 2
 """
 
 ORACLES = {
-    "word_count_stream": (word_count_stream, None),
+    "word_count_stream": (word_count_stream, WORD_COUNT_SQL),
+    "max_temperature_stream": (max_temperature_stream, MAX_TEMPERATURE_SQL),
+    "log_extraction_stream": (log_extraction_stream, LOG_FIELDS_SQL),
     "log_windowed_counts_stream": (log_windowed_counts_stream, WINDOWED_COUNTS_SQL),
 }

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tessera.operators import sketches
+from tessera.operators.incremental import IncrementalTable, max_merge
 from tessera.operators.records import parse_weather, weather_rejects
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_key_value
@@ -411,6 +414,31 @@ def temperature_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_offset", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def max_temperature_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """Stored yearly maxima, raised only when a batch beats them; bad lines quarantined."""
+    schema = T.StructType(
+        [T.StructField("year", T.StringType()), T.StructField("max_temperature", T.IntegerType())]
+    )
+    return IncrementalTable(
+        spark,
+        path,
+        schema,
+        lambda batch: yearly_maximum(batch, "skip"),
+        max_merge(["year"], "max_temperature"),
+        side_outputs={"quarantine": (REJECT_SCHEMA, weather_rejects)},
+    )
+
+
 ORACLES = {
     "max_temperature_job": (max_temperature_job, MAX_TEMPERATURE_SQL),
     "weather_readings": (weather_readings, WEATHER_READINGS_SQL),

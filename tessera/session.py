@@ -46,7 +46,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/tessera-{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
+def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    The rows are cached first, so the plan runs once: the checkpoint files are
+    then written from the cache.  The returned DataFrame reads those files,
+    which survive the loss of any executor, and keeps ``df``'s partitioning,
+    so a following join on the same key needs no new shuffle.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.records import log_fields
 from tessera.functions.text import field, field_count, parent_dir, tokens
 from tessera.operators.records import parse_weather, weather_rejects
-from tessera.sources.storage import BatchLog, is_dir
+from tessera.sources.storage import BatchLog, is_dir, path_exists
 
 
 def read_stream(
@@ -36,7 +36,7 @@ def read_stream(
     if schema is None:
         schema = spark.read.parquet(path).schema
     source = path
-    if not is_dir(spark, path):
+    if path_exists(spark, path) and not is_dir(spark, path):
         # The file source watches folders; a glob matching exactly this file
         # lets it read one file.
         source = path[:-1] + "[" + path[-1] + "]"

@@ -460,31 +460,31 @@ def hits(edges: DataFrame, vertices: DataFrame, rounds: int = 20) -> DataFrame:
     Links are distinct pairs (self-loops kept).  Each round sets
     ``a[j] = sum of h[i] over links i->j`` and then ``h[i] = sum of a[j]``,
     each divided by its Euclidean norm (a zero vector stays zero).  Every
-    half-round is one job: the unnormalised vector is checkpointed while the
-    same pass measures its norm, which the next half-round applies.
+    half-round is one job: the unnormalised scores of linked pages are
+    checkpointed while the same pass measures their norm, which the next
+    half-round applies.  Pages without links score 0 and join in at the end.
     """
     links = adjacency(edges)
     by_src = split_by_hot_keys(links, "src").persist()
     by_dst = split_by_hot_keys(links, "dst").persist()
-    v = vertices.select("id").persist()
-    h = v.select("id", F.lit(1.0).alias("hub"))
+    h = by_src.cold.unionByName(by_src.hot).select(F.col("src").alias("id")).distinct()
+    h = h.select("id", F.lit(1.0).alias("hub"))
     h_scale = 1.0
     a, a_scale = None, 1.0
     for k in range(rounds):
-        a_raw = join_split(by_src, h.select(F.col("id").alias("src"), (F.col("hub") * F.lit(h_scale)).alias("hub")))
-        a_raw = a_raw.groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("__a"))
-        a = v.join(a_raw, "id", "left").select("id", F.coalesce(F.col("__a"), F.lit(0.0)).alias("authority"))
+        hub = h.select(F.col("id").alias("src"), (F.col("hub") * F.lit(h_scale)).alias("hub"))
+        a = join_split(by_src, hub).groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("authority"))
         a, m = _checkpoint_observed(a, f"auth{k}", _norm("authority"))
         a_scale = 1.0 / m["norm"] if m["norm"] else 0.0
-        h_raw = join_split(
-            by_dst, a.select(F.col("id").alias("dst"), (F.col("authority") * F.lit(a_scale)).alias("authority"))
-        )
-        h_raw = h_raw.groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("__h"))
-        h = v.join(h_raw, "id", "left").select("id", F.coalesce(F.col("__h"), F.lit(0.0)).alias("hub"))
+        auth = a.select(F.col("id").alias("dst"), (F.col("authority") * F.lit(a_scale)).alias("authority"))
+        h = join_split(by_dst, auth).groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("hub"))
         h, m = _checkpoint_observed(h, f"hub{k}", _norm("hub"))
         h_scale = 1.0 / m["norm"] if m["norm"] else 0.0
     by_src.unpersist()
     by_dst.unpersist()
     hub = h.select("id", (F.col("hub") * F.lit(h_scale)).alias("hub"))
     authority = a.select("id", (F.col("authority") * F.lit(a_scale)).alias("authority"))
-    return hub.join(authority, "id")
+    scored = vertices.select("id").join(hub, "id", "left").join(authority, "id", "left")
+    return scored.select(
+        "id", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority")
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,9 +333,14 @@ PAGERANK_FROM_START_SQL = rank_steps_sql(
 
 
 def graph_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Valid edges (``src, dst``) and V, ready for the rank jobs."""
-    e = edges(spark, root).select("src", "dst")
-    return e, vertices(spark, root, e)
+    """Valid edges (``src, dst``) and V, kept in executor memory (spilling to disk).
+
+    The iterative jobs read the edge list many times; parsing the text lines
+    once and keeping 16 bytes per edge avoids re-reading and re-parsing the
+    input on every pass.
+    """
+    e = edges(spark, root).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    return e, vertices(spark, root, e).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def rank_job(spark: SparkSession, root: str, **kwargs) -> DataFrame:
@@ -495,7 +501,7 @@ def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
 
 def hop_distance_from_hub(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     """Fewest directed hops from page ``start`` to every page it reaches."""
-    e = edges(spark, root).select("src", "dst")
+    e = edges(spark, root).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     return graph.hop_distance(spark, e, start).select("id", F.col("hops").cast("int"))
 
 

@@ -47,12 +47,47 @@ def split_fields(line: Column | str, sep: str = SPACE, literal: bool = True) ->
     if sep == "":
         return F.split(line, "", -1)
     pattern = re.escape(sep) if literal else sep
-    stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    chars = _separator_chars(sep, literal)
+    if chars is not None:
+        # Trailing separators are single characters: a plain trim drops them.
+        stripped = F.rtrim(line, F.lit(chars))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, pattern, -1)
     )
 
 
+def _separator_chars(sep: str, literal: bool) -> str | None:
+    """The set of characters a one-character separator can be, if it is one."""
+    if literal:
+        return sep if len(sep) == 1 else None
+    m = re.fullmatch(r"\[((?:\\[tn]|[^\]\\^])+)\]", sep)
+    if not m:
+        return None
+    return m.group(1).replace("\\t", "\t").replace("\\n", "\n")
+
+
+def has_min_fields(line: Column | str, min_fields: int, sep: str = SPACE, literal: bool = True) -> Column:
+    """True when ``split_fields(line, sep)`` would hold at least ``min_fields`` fields.
+
+    A line whose trailing separators are dropped has one field more than it
+    has separators, so this tests for ``min_fields - 1`` separators without
+    building the array; NULL counts as no fields.  Only one-character
+    separators use the fast test; others fall back to splitting.
+    """
+    line = _col(line)
+    chars = _separator_chars(sep, literal) if sep else None
+    if chars is None or min_fields < 1:
+        return field_count(split_fields(line, sep, literal)) >= min_fields
+    stripped = F.rtrim(line, F.lit(chars))
+    if min_fields == 1:
+        return F.coalesce(stripped != F.lit(""), F.lit(False))
+    cls = "".join("\\t" if c == "\t" else "\\n" if c == "\n" else re.escape(c) for c in chars)
+    pattern = f"^(?:[^{cls}]*[{cls}]){{{min_fields - 1}}}"
+    return F.coalesce(stripped.rlike(pattern), F.lit(False))
+
+
 def field_count(parts: Column) -> Column:
     """Number of fields, counting a NULL line as zero fields."""
     return F.coalesce(F.size(parts), F.lit(0))

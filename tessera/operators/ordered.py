@@ -79,22 +79,17 @@ def line_numbers(
     return joined.select(*df.columns, (F.col("__rn") + F.col("__prior")).cast("bigint").alias(name))
 
 
-def sessions(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600
-) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Split each key's rows into sessions separated by gaps above ``gap_seconds``.
 
-    Returns ``key, session_start, session_end, lines``.  Ties in ``ts`` always
-    belong to one session.
+    Returns ``key, session_start, session_end, lines``.  Uses Spark's session
+    windows, which merge rows into sessions inside each task before the
+    shuffle, so a key with a huge share of rows sends only its partial
+    sessions.  Timestamps have microsecond precision, so "more than
+    ``gap_seconds``" is a session gap of ``gap_seconds`` plus one microsecond.
     """
-    bucket = time_bucket(ts, bucket_seconds)
-    prev = with_previous(df.select(key, ts), [key], [ts], [], bucket)
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_" + ts), F.col(ts))
-    starts = prev.withColumn(
-        "__start",
-        F.when(F.col("prev_" + ts).isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)),
-    )
-    tagged = running_max(starts, [key], [ts], "__start", time_bucket(ts, bucket_seconds), "session_start")
-    return tagged.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines")
+    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
+    g = df.groupBy(key, F.session_window(F.col(ts), gap).alias("__s")).agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines")
     )
+    return g.select(key, "session_start", "session_end", "lines")

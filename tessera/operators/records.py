@@ -21,7 +21,7 @@ from tessera.functions.records import (
     weather_station_key,
     weather_well_formed,
 )
-from tessera.functions.text import field, field_count, positive_bigint, split_fields
+from tessera.functions.text import field, field_count, has_min_fields, positive_bigint, split_fields
 
 
 def _location(df: DataFrame) -> Column:
@@ -103,12 +103,12 @@ def weather_rejects(df: DataFrame, col: str = "value") -> DataFrame:
 
 def skip_malformed(df: DataFrame, min_fields: int, sep: str = " ", col: str = "value") -> DataFrame:
     """Rows whose line has at least ``min_fields`` fields; never fails."""
-    return df.where(field_count(split_fields(F.col(col), sep)) >= min_fields)
+    return df.where(has_min_fields(F.col(col), min_fields, sep))
 
 
 def malformed(df: DataFrame, min_fields: int, sep: str = " ", col: str = "value") -> DataFrame:
     """The rows ``skip_malformed`` drops."""
-    return df.where(field_count(split_fields(F.col(col), sep)) < min_fields)
+    return df.where(~has_min_fields(F.col(col), min_fields, sep))
 
 
 def project_fields(
@@ -135,8 +135,7 @@ def parse_log_lines(df: DataFrame, col: str = "value") -> DataFrame:
     Adds ``month, time, ap, raw_mac, event`` and ``mac``, the lower-cased
     seventh field when it is a MAC address (else NULL).
     """
-    parts = log_fields(F.col(col))
-    kept = df.withColumn("__parts", parts).where(field_count(F.col("__parts")) >= LOG_MIN_FIELDS)
+    kept = df.where(has_min_fields(F.col(col), LOG_MIN_FIELDS, " ")).withColumn("__parts", log_fields(F.col(col)))
     p = F.col("__parts")
     return kept.select(
         *df.columns,
@@ -151,8 +150,7 @@ def parse_log_lines(df: DataFrame, col: str = "value") -> DataFrame:
 
 def parse_call_pairs(df: DataFrame, col: str = "value") -> DataFrame:
     """Call lines with at least two single-space fields: adds ``caller, callee``."""
-    parts = split_fields(F.col(col), " ")
-    kept = df.withColumn("__parts", parts).where(field_count(F.col("__parts")) >= 2)
+    kept = df.where(has_min_fields(F.col(col), 2, " ")).withColumn("__parts", split_fields(F.col(col), " "))
     p = F.col("__parts")
     return kept.select(*df.columns, field(p, 1).alias("caller"), field(p, 2).alias("callee"))
 

@@ -41,6 +41,44 @@ def fail_on(df: DataFrame, bad: Column, what: str) -> DataFrame:
     return df.where(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def parse_fixed_width(
+    df: DataFrame,
+    layout: dict[str, tuple[int, int, str]],
+    on_error: str = "fail",
+    col: str = "value",
+    patterns: dict[str, str] | None = None,
+) -> DataFrame:
+    """Typed columns cut from fixed positions of each line.
+
+    ``layout`` maps a column name to ``(start, length, type)`` with 1-based
+    ``start``; ``type`` is a Spark SQL type name.  A line is well formed when
+    it is long enough for every field, each field matching its pattern in
+    ``patterns`` (if any) and converting to its type; integers may carry a
+    sign.  ``on_error='fail'`` ends the job on the first malformed line,
+    naming its file and offset when the rows carry them; ``'skip'`` drops it.
+    """
+    v = F.col(col)
+    needed = max(start + length - 1 for start, length, _ in layout.values())
+    ok = F.length(v) >= needed
+    cols = []
+    for name, (start, length, typ) in layout.items():
+        text = F.substring(v, start, length)
+        if patterns and name in patterns:
+            ok = ok & text.rlike(patterns[name])
+        value = text if typ == "string" else text.try_cast(typ)
+        if typ != "string":
+            ok = ok & value.isNotNull() & text.rlike("^\\S")
+        cols.append((name, value))
+    ok = F.coalesce(ok, F.lit(False))
+    if on_error == "fail":
+        checked = fail_on(df, ~ok, "malformed fixed-width line")
+    elif on_error == "skip":
+        checked = df.where(ok)
+    else:
+        raise ValueError(f"on_error must be 'fail' or 'skip', not {on_error!r}")
+    return checked.select(*[c for c in df.columns if c != col], *[c.alias(n) for n, c in cols])
+
+
 def parse_weather(df: DataFrame, on_error: str = "fail", col: str = "value") -> DataFrame:
     """Typed fields of fixed-width weather lines.
 

@@ -164,7 +164,9 @@ class RankModel:
 
     def __init__(self, edges: DataFrame, vertices: DataFrame, damping: float = DAMPING):
         self.damping = damping
-        self.vertices = vertices.select("id").persist()
+        # Partitioned by id once, so the per-step left join with the
+        # contributions (grouped by the same key) moves only those.
+        self.vertices = vertices.select("id").repartition("id").persist()
         self.vertex_count = self.vertices.count()
         if self.vertex_count == 0:
             raise ValueError("the graph has no vertices")
@@ -322,7 +324,7 @@ def pagerank(
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outs = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     v = vertices.select("id").join(outs.withColumnRenamed("src", "id"), "id", "left")
-    v = v.select("id", (F.col("out").isNull()).alias("dangling")).persist()
+    v = v.select("id", (F.col("out").isNull()).alias("dangling")).repartition("id").persist()
     n = v.count()
     coef = links.join(outs, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("coef"))
     side = split_by_hot_keys(coef, "src").persist()

@@ -79,17 +79,36 @@ def line_numbers(
     return joined.select(*df.columns, (F.col("__rn") + F.col("__prior")).cast("bigint").alias(name))
 
 
-def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """Split each key's rows into sessions separated by gaps above ``gap_seconds``.
 
-    Returns ``key, session_start, session_end, lines``.  Uses Spark's session
-    windows, which merge rows into sessions inside each task before the
-    shuffle, so a key with a huge share of rows sends only its partial
-    sessions.  Timestamps have microsecond precision, so "more than
-    ``gap_seconds``" is a session gap of ``gap_seconds`` plus one microsecond.
+    Returns ``key, session_start, session_end, lines``.  Sessions are first
+    built inside each ``(key, time bucket)`` with Spark's session windows, a
+    shuffle on both columns that spreads a busy key over many tasks.  The
+    partial sessions of a key are then stitched in time order: a partial
+    session starts a new session unless it begins at most ``gap_seconds``
+    after the previous one ended.  A key has at most one partial session per
+    bucket plus one per real session, and sessions are at least
+    ``gap_seconds`` apart, so that second step sees a number of rows bounded
+    by the key's time span, never by its row count.  Timestamps have
+    microsecond precision, so "more than ``gap_seconds``" is a session gap of
+    ``gap_seconds`` plus one microsecond.
     """
-    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
-    g = df.groupBy(key, F.session_window(F.col(ts), gap).alias("__s")).agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines")
+    gap_micros = gap_seconds * 1_000_000
+    local = df.groupBy(
+        key, time_bucket(ts, bucket_seconds).alias(_B), F.session_window(F.col(ts), f"{gap_micros + 1} microseconds")
+    ).agg(F.min(ts).alias("__start"), F.max(ts).alias("__end"), F.count(F.lit(1)).alias("__lines"))
+    in_order = Window.partitionBy(key).orderBy("__start")
+    prev_end = F.lag("__end").over(in_order)
+    opens = F.when(
+        prev_end.isNull() | (F.timestamp_diff("MICROSECOND", prev_end, F.col("__start")) > F.lit(gap_micros)), 1
+    ).otherwise(0)
+    numbered = local.withColumn("__open", opens).withColumn(
+        "__sid", F.sum("__open").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    g = numbered.groupBy(key, "__sid").agg(
+        F.min("__start").alias("session_start"),
+        F.max("__end").alias("session_end"),
+        F.sum("__lines").cast("bigint").alias("lines"),
     )
     return g.select(key, "session_start", "session_end", "lines")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import tokens
+from tessera.operators.joins import join_split, split_by_hot_keys
 
 
 def tokenize(df: DataFrame, col: str = "value", word: str = "word") -> DataFrame:
@@ -70,7 +71,9 @@ def tfidf(df: DataFrame, doc: str = "source_file", col: str = "value") -> DataFr
     tf = term_frequencies(df, doc, col)
     dfreq = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     docs = df.agg(F.countDistinct(doc).alias("__docs"))
-    scored = tf.join(dfreq, "word").crossJoin(F.broadcast(docs))
+    # A word found in most documents has one tf row per document: such hot
+    # words meet a broadcast of their (bounded) document-frequency rows.
+    scored = join_split(split_by_hot_keys(tf, "word"), dfreq).crossJoin(F.broadcast(docs))
     return scored.select(
         doc,
         "word",

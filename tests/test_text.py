@@ -129,3 +129,35 @@ def test_file_line_numbers_span_buckets(spark):
     nums = sorted((r.source_file, r.line_offset, r.line_number) for r in got.collect())
     assert [n for f, _, n in nums if f == "big.txt"] == [1, 2, 3, 4, 5]
     assert [n for f, _, n in nums if f == "small.txt"] == [1]
+
+
+def test_sessions_across_buckets_match_brute_force(spark):
+    import datetime
+    import random
+
+    from tessera.operators import ordered
+
+    rnd = random.Random(5)
+    base = datetime.datetime(2026, 1, 1)
+    rows = []
+    for key in ("hot", "a", "b"):
+        t = base
+        for _ in range(300 if key == "hot" else 20):
+            t += datetime.timedelta(seconds=rnd.choice([1, 60, 1799, 1800, 1801, 3600, 7200]))
+            rows.append((key, t))
+    rows.append(("a", rows[-1][1]))  # a repeated time stays in its session
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
+    got = sorted(tuple(r) for r in ordered.sessions(df, "k", "ts", 1800, bucket_seconds=600).collect())
+    want = []
+    for key in ("hot", "a", "b"):
+        times = sorted(t for k, t in rows if k == key)
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > 1800:
+                want.append((key, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.append((key, start, prev, n))
+    assert got == sorted(want)

@@ -406,12 +406,15 @@ def run_resumable_pagerank(spark: SparkSession, root: str, state: str, stop_afte
 def pagerank_restart(spark: SparkSession, root: str) -> DataFrame:
     """The resumable rank job, keeping its step vectors below the checkpoint folder.
 
-    The state folder is named after the input folder, so a stopped run of the
-    same input resumes where it left off and a finished one is read back.
+    The state folder is named after the input folder, the graph's size and the
+    rank parameters, so a stopped run of the same input resumes where it left
+    off, a finished one is read back, and changed input starts afresh.
     """
-    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    e, v = graph_inputs(spark, root)
+    shape = f"{root}|{v.count()}|{e.count()}|{graph.DAMPING}|{graph.ITERATIONS}"
+    key = hashlib.sha1(shape.encode()).hexdigest()[:16]
     state = f"{checkpoint_dir(spark).rstrip('/')}/tessera-pagerank-state-{key}"
-    return run_resumable_pagerank(spark, root, state)
+    return graph.reference_pagerank(e, v, store_path=state)
 
 
 def pagerank_converged(spark: SparkSession, root: str) -> DataFrame:

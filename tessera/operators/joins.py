@@ -93,3 +93,31 @@ def join_split(side: SplitSide, small: DataFrame, small_key: str | None = None)
     hot_part = side.hot.join(F.broadcast(hot_small), side.key)
     cold_part = side.cold.join(small, side.key)
     return hot_part.unionByName(cold_part)
+
+
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    counts: DataFrame,
+    count_col: str,
+    max_hot: int = DEFAULT_MAX_HOT,
+    min_rows: int = DEFAULT_MIN_HOT_ROWS,
+) -> DataFrame:
+    """``big ⋈ small`` on ``key`` (inner), with hot keys joined by broadcast.
+
+    ``counts`` holds, per key, the number of ``big`` rows (``count_col``).
+    Keys with at least ``total / max_hot`` and ``min_rows`` rows are hot: at
+    most ``max_hot`` exist, so their ``small`` rows are broadcast and the hot
+    ``big`` rows are joined where they are.  The other ``big`` rows drop the
+    hot keys through a broadcast anti join before they are shuffled, so no
+    hot key ever reaches a single shuffle partition.  Nothing is computed
+    ahead: the whole join is one lazy plan.
+    """
+    total = counts.agg(F.sum(count_col).alias("__t"))
+    threshold = F.greatest(F.ceil(F.col("__t") / F.lit(max_hot)), F.lit(max(1, min_rows)))
+    hot = counts.crossJoin(F.broadcast(total)).where(F.col(count_col) >= threshold).select(key)
+    hot_small = small.join(F.broadcast(hot), key, "left_semi")
+    hot_part = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_small), key)
+    cold_part = big.join(F.broadcast(hot), key, "left_anti").join(small, key)
+    return hot_part.unionByName(cold_part)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import tokens
-from tessera.operators.joins import join_split, split_by_hot_keys
+from tessera.operators.joins import skew_join
 
 
 def tokenize(df: DataFrame, col: str = "value", word: str = "word") -> DataFrame:
@@ -73,7 +73,7 @@ def tfidf(df: DataFrame, doc: str = "source_file", col: str = "value") -> DataFr
     docs = df.agg(F.countDistinct(doc).alias("__docs"))
     # A word found in most documents has one tf row per document: such hot
     # words meet a broadcast of their (bounded) document-frequency rows.
-    scored = join_split(split_by_hot_keys(tf, "word"), dfreq).crossJoin(F.broadcast(docs))
+    scored = skew_join(tf, dfreq, "word", dfreq, "df").crossJoin(F.broadcast(docs))
     return scored.select(
         doc,
         "word",

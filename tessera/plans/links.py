@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.operators.joins import join_split, split_by_hot_keys
+from tessera.operators.joins import skew_join
 from tessera.operators.aggregates import out_degree as out_degree_op
 from tessera.operators.aggregates import top_n
 from tessera.operators.records import (
@@ -289,8 +289,9 @@ def host_link_graph(spark: SparkSession, root: str) -> DataFrame:
     # Hub pages receive a large share of the links: the join on the target
     # page splits those hot keys off and broadcasts their host rows.
     with_from = pairs.join(hosts.select(F.col("page_id").alias("src"), F.col("host").alias("from_host")), "src")
-    by_dst = split_by_hot_keys(with_from, "dst")
-    j = join_split(by_dst, hosts.select(F.col("page_id").alias("dst"), F.col("host").alias("to_host")))
+    fan_in = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("__pairs"))
+    to_hosts = hosts.select(F.col("page_id").alias("dst"), F.col("host").alias("to_host"))
+    j = skew_join(with_from, to_hosts, "dst", fan_in, "__pairs")
     return j.groupBy("from_host", "to_host").agg(
         F.sum("__n").cast("bigint").alias("links"), F.count(F.lit(1)).alias("page_pairs")
     )

@@ -267,7 +267,7 @@ def power_iterate(
     return current
 
 
-def reference_pagerank(
+def damped_rank(
     edges: DataFrame,
     vertices: DataFrame,
     ranks: DataFrame | None = None,

@@ -34,14 +34,15 @@ class SplitSide:
     has_hot: bool = True
 
     def persist(self) -> "SplitSide":
-        """Keep both parts in memory; the cold part hash-partitioned by the key.
+        """Keep both parts in memory; the cold part hash-partitioned and sorted by key.
 
-        Loop-invariant sides of iterative joins are shuffled once here, so each
-        later join only moves the other (small, one row per key) side.
+        Loop-invariant sides of iterative joins are shuffled and sorted once
+        here, so each later sort-merge join only moves and sorts the other
+        (one row per key) side.
         """
         self.hot_keys = self.hot_keys.persist()
         self.hot = self.hot.persist()
-        self.cold = self.cold.repartition(self.key).persist()
+        self.cold = self.cold.repartition(self.key).sortWithinPartitions(self.key).persist()
         return self
 
     def unpersist(self) -> None:

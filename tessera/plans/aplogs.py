@@ -38,7 +38,7 @@ def unique_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["line_id"])
 
 
-# SQL pieces shared by the reference queries.
+# SQL pieces shared by the expected-result queries.
 _PARTS = "string_split(rtrim(value, ' '), ' ')"
 _KEPT = f"""
 SELECT *, p[1] AS month, p[2] AS time, p[3] AS ap, p[7] AS raw_mac, p[8] AS event,

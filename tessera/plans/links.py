@@ -55,7 +55,7 @@ def vertices(spark: SparkSession, root: str, e: DataFrame | None = None) -> Data
     return graph.vertex_table(e, catalog(spark, root).select(F.col("page_id").alias("id")))
 
 
-# SQL pieces shared by the reference queries.
+# SQL pieces shared by the expected-result queries.
 _EDGE_PARTS = "regexp_split_to_array(regexp_replace(value, '[\\t,]+$', ''), '[\\t,]')"
 _ID_OK = "regexp_full_match({f}, '[0-9]+') AND coalesce(TRY_CAST({f} AS BIGINT) > 0, false)"
 _EDGES = f"""
@@ -297,7 +297,7 @@ def host_link_graph(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# -- the reference rank job --------------------------------------------------
+# -- the damped rank job ------------------------------------------------------
 
 
 def rank_steps_sql(steps: int, start: str = "SELECT id, 1.0::DOUBLE AS rank FROM v", normalize: bool = True) -> str:
@@ -349,7 +349,7 @@ def graph_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def rank_job(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     e, v = graph_inputs(spark, root)
-    return graph.reference_pagerank(e, v, **kwargs)
+    return graph.damped_rank(e, v, **kwargs)
 
 
 def run_pagerank_job(spark: SparkSession, root: str, output: str, quarantine: str, **kwargs) -> DataFrame:
@@ -415,7 +415,7 @@ def pagerank_restart(spark: SparkSession, root: str) -> DataFrame:
     shape = f"{root}|{v.count()}|{e.count()}|{graph.DAMPING}|{graph.ITERATIONS}"
     key = hashlib.sha1(shape.encode()).hexdigest()[:16]
     state = f"{checkpoint_dir(spark).rstrip('/')}/tessera-pagerank-state-{key}"
-    return graph.reference_pagerank(e, v, store_path=state)
+    return graph.damped_rank(e, v, store_path=state)
 
 
 def pagerank_converged(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def _broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-# SQL pieces shared by the reference queries.
+# SQL pieces shared by the expected-result queries.
 _WELL_FORMED = (
     "length(value) >= 93 AND regexp_full_match(substr(value, 88, 5), '[+-][0-9]{4}|[0-9]{5}')"
 )

@@ -49,12 +49,12 @@ def as_list(df, col="rank"):
 @pytest.mark.parametrize(
     "pairs,steps,normalized", [(GRAPH_A, A_STEPS, A_NORMALIZED), (GRAPH_B, B_STEPS, B_NORMALIZED)]
 )
-def test_reference_rank_fixtures(spark, pairs, steps, normalized):
+def test_damped_rank_fixtures(spark, pairs, steps, normalized):
     e, v = edges_df(spark, pairs), ids_df(spark, [1, 2, 3, 4])
     for k, expected in enumerate(steps, start=1):
-        got = as_list(graph.reference_pagerank(e, v, iterations=k, step_decimals=6, normalize=False))
+        got = as_list(graph.damped_rank(e, v, iterations=k, step_decimals=6, normalize=False))
         assert np.allclose(got, expected, atol=2e-6)
-    got = as_list(graph.reference_pagerank(e, v, step_decimals=6))
+    got = as_list(graph.damped_rank(e, v, step_decimals=6))
     assert np.allclose(got, normalized, atol=2e-6)
 
 
@@ -96,7 +96,7 @@ def random_graph(seed, n=30, m=80):
 def test_dense_step_equals_sparse_step(spark, seed):
     pairs, ids = random_graph(seed)
     e, v = edges_df(spark, pairs), ids_df(spark, ids)
-    sparse = as_list(graph.reference_pagerank(e, v, iterations=1, normalize=False))
+    sparse = as_list(graph.damped_rank(e, v, iterations=1, normalize=False))
     cells = graph.transpose(graph.transition_matrix(e, v))
     dense = graph.matrix_vector_product(cells, v.select("id", F.lit(1.0).alias("rank")))
     dense = v.join(dense, "id", "left").select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
@@ -213,19 +213,19 @@ def test_converged_pagerank_matches_linear_solve(spark):
 def test_restart_resumes_and_ignores_partial_steps(spark, scratch):
     pairs, ids = random_graph(10)
     e, v = edges_df(spark, pairs), ids_df(spark, ids)
-    whole = dict(graph.reference_pagerank(e, v).collect())
+    whole = dict(graph.damped_rank(e, v).collect())
     state = os.path.join(scratch, "state")
-    partial = dict(graph.reference_pagerank(e, v, store_path=state, stop_after=1).collect())
+    partial = dict(graph.damped_rank(e, v, store_path=state, stop_after=1).collect())
     assert partial != whole
     # A step whose write never committed: data folder without its marker.
     os.makedirs(os.path.join(state, "v0000000002-deadbeef", "ranks"))
-    resumed = dict(graph.reference_pagerank(e, v, store_path=state).collect())
+    resumed = dict(graph.damped_rank(e, v, store_path=state).collect())
     assert resumed.keys() == whole.keys()
     assert all(abs(resumed[k] - whole[k]) < 1e-12 for k in whole)
-    again = dict(graph.reference_pagerank(e, v, store_path=state).collect())
+    again = dict(graph.damped_rank(e, v, store_path=state).collect())
     assert all(abs(again[k] - whole[k]) < 1e-12 for k in whole)
     with pytest.raises(ValueError):
-        graph.reference_pagerank(e, v, damping=0.5, store_path=state).collect()
+        graph.damped_rank(e, v, damping=0.5, store_path=state).collect()
 
 
 def test_hot_key_split_join_equals_plain_join(spark):

@@ -110,11 +110,12 @@ def dense_index(ids: DataFrame, col: str = "id") -> DataFrame:
     )
 
 
-def dense_matrix_lines(edges: DataFrame, vertices: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """The damped matrix as text: one ``i<TAB>w1,...,wN`` line per source with out-links.
+def dense_matrix_arrays(edges: DataFrame, vertices: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """The damped matrix as ``i, weights``: one array of N weights per source with out-links.
 
-    Weights are in ascending vertex-id order.  Each line holds N numbers, so
-    this form suits graphs whose N weights fit in one record.
+    Weights are in ascending vertex-id order (position k holds the column of
+    the k-th smallest id).  Each row is one record of N numbers, so this form
+    suits graphs whose N weights fit in one record.
     """
     n = vertices.count()
     idx = dense_index(vertices)
@@ -128,10 +129,34 @@ def dense_matrix_lines(edges: DataFrame, vertices: DataFrame, damping: float = D
         F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")),
         lambda k: F.coalesce(F.try_element_at(F.col("m"), k), F.col("t")),
     )
-    text = F.array_join(F.transform(weights, lambda w: w.cast("string")), ",")
+    return rows.select("i", weights.alias("weights"))
+
+
+def dense_matrix_lines(edges: DataFrame, vertices: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """The damped matrix as text: one ``i<TAB>w1,...,wN`` line per source with out-links."""
+    rows = dense_matrix_arrays(edges, vertices, damping)
+    text = F.array_join(F.transform("weights", lambda w: w.cast("string")), ",")
     return rows.select("i", F.concat(F.col("i").cast("string"), F.lit("\t"), text).alias("value"))
 
 
+def dense_transposed_product(rows: DataFrame, vector: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``y[j] = sum_i M[i, j] * x[i]`` for dense rows ``i, weights`` and ``id, rank``.
+
+    Each row is scaled by its own vector entry before it is exploded, and the
+    products are summed per column position with partial aggregation, so no
+    join ever touches the N^2 cells.  Every row needs a vector entry, else the
+    job fails.  Returns ``id, rank`` for the columns (vertices) of the matrix.
+    """
+    x = vector.select(F.col("id").alias("i"), F.col("rank").alias("__x"))
+    joined = rows.join(x, "i", "left")
+    missing = F.concat(F.lit("no vector entry for row "), F.col("i").cast("string"))
+    checked = joined.where(F.when(F.col("__x").isNull(), F.raise_error(missing)).otherwise(F.lit(True)))
+    scaled = checked.select(F.posexplode(F.transform("weights", lambda w: w * F.col("__x"))).alias("pos", "p"))
+    sums = scaled.groupBy((F.col("pos") + 1).cast("bigint").alias("idx")).agg(F.sum("p").alias("rank"))
+    ids = dense_index(vertices)
+    return ids.join(sums, "idx").select("id", "rank")
+
+
 def transition_matrix(edges: DataFrame, vertices: DataFrame, damping: float = DAMPING) -> DataFrame:
     """All cells ``i, j, weight`` of the damped matrix: N per source with out-links.
 
@@ -139,10 +164,10 @@ def transition_matrix(edges: DataFrame, vertices: DataFrame, damping: float = DA
     is planned; the output is quadratic in the number of vertices by nature.
     """
     v = vertices.select("id").persist()
-    lines = dense_matrix_lines(edges, v, damping)
-    cells = lines.select(
-        "i", F.posexplode(F.split(F.element_at(F.split("value", "\t", 2), 2), ",")).alias("pos", "w")
-    ).select("i", (F.col("pos") + 1).cast("bigint").alias("j"), F.col("w").cast("double").alias("weight"))
+    rows = dense_matrix_arrays(edges, v, damping)
+    cells = rows.select("i", F.posexplode("weights").alias("pos", "weight")).select(
+        "i", (F.col("pos") + 1).cast("bigint").alias("j"), "weight"
+    )
     return matrix_cells_to_ids(cells, v)
 
 

@@ -486,15 +486,14 @@ def dense_matrix_rows(spark: SparkSession, root: str) -> DataFrame:
 def dense_rank_step(spark: SparkSession, root: str) -> DataFrame:
     """One rank step as a dense matrix-vector product, from 1.0 per page.
 
-    Multiplies the transposed dense damped matrix by the vector; equals the
-    sparse ``single_rank_step`` for every vertex, at quadratic cost.
+    Multiplies the transposed dense damped matrix by the vector, row by row;
+    equals the sparse ``single_rank_step`` for every vertex, at a cost
+    quadratic in the number of pages.
     """
     e, v = graph_inputs(spark, root)
-    v = v.persist()
-    cells = graph.transpose(graph.transition_matrix(e, v))
+    rows = graph.dense_matrix_arrays(e, v)
     ones = v.select("id", F.lit(1.0).alias("rank"))
-    product = graph.matrix_vector_product(cells, ones)
-    return v.join(product, "id", "left").select("id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"))
+    return graph.dense_transposed_product(rows, ones, v)
 
 
 # -- other graph algorithms --------------------------------------------------

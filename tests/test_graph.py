@@ -252,3 +252,14 @@ def test_lazy_skew_join_equals_plain_join(spark):
     assert sorted(map(tuple, got.select("src", "dst", "w").collect())) == sorted(
         map(tuple, want.select("src", "dst", "w").collect())
     )
+
+
+def test_dense_transposed_product_equals_sparse_step(spark):
+    pairs, ids = random_graph(11)
+    e, v = edges_df(spark, pairs), ids_df(spark, ids)
+    sparse = as_list(graph.damped_rank(e, v, iterations=1, normalize=False))
+    rows = graph.dense_matrix_arrays(e, v)
+    dense = graph.dense_transposed_product(rows, v.select("id", F.lit(1.0).alias("rank")), v)
+    assert np.allclose(as_list(dense), sparse, rtol=1e-12, atol=1e-12)
+    with pytest.raises(Exception, match="no vector entry for row"):
+        graph.dense_transposed_product(rows, v.limit(0).select("id", F.lit(1.0).alias("rank")), v).collect()

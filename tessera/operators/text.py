@@ -6,10 +6,10 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+import regex
 
 from tessera.functions.text import tokens
 from tessera.operators.joins import skew_join

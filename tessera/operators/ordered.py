@@ -52,20 +52,6 @@ def with_previous(
     return out
 
 
-def running_max(
-    df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the largest ``value`` over this row and all earlier rows of its key."""
-    b = df.withColumn(_B, bucket)
-    upto = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inside = b.withColumn("__in", F.max(value).over(upto))
-    per_bucket = b.groupBy(*keys, _B).agg(F.max(value).alias("__bmax"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select(*keys, _B, F.max("__bmax").over(before).alias("__prior"))
-    joined = inside.join(prior, keys + [_B], "left")
-    return joined.select(*df.columns, F.greatest("__in", "__prior").alias(name))
-
-
 def line_numbers(
     df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "line_number"
 ) -> DataFrame:

@@ -395,15 +395,6 @@ def pagerank_from_start_ranks(spark: SparkSession, root: str) -> DataFrame:
     return rank_job(spark, root, ranks=start)
 
 
-def run_resumable_pagerank(spark: SparkSession, root: str, state: str, stop_after: int | None = None) -> DataFrame:
-    """The rank job with every completed step committed under ``state``.
-
-    Started again with the same ``state`` it resumes after the last committed
-    step; once finished it returns the stored result.
-    """
-    return rank_job(spark, root, store_path=state, stop_after=stop_after)
-
-
 def pagerank_restart(spark: SparkSession, root: str) -> DataFrame:
     """The resumable rank job, keeping its step vectors below the checkpoint folder.
 

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from tessera.operators import sketches
 from tessera.operators.incremental import IncrementalTable, max_merge
-from tessera.operators.records import parse_weather, weather_rejects
+from tessera.operators.aggregates import max_by_key
+from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_key_value
 from tessera.sources.text import load_table, read_lines
@@ -79,8 +80,8 @@ SELECT year, max(reading) AS max_temperature FROM ({_READINGS}) WHERE valid GROU
 
 def yearly_maximum(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """``year, max_temperature`` over the valid readings of ``lines``."""
-    r = parse_weather(lines, on_error=on_error).where("valid")
-    return r.groupBy("year").agg(F.max("reading").alias("max_temperature"))
+    readings = filter_valid_readings(parse_weather(lines, on_error=on_error))
+    return max_by_key(readings, "year", "reading", "max_temperature")
 
 
 def run_max_temperature_job(lines: DataFrame, output: str, quarantine: str) -> dict:

@@ -108,8 +108,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Pairs of distinct values whose 3-shingle sets have Jaccard >= ``threshold``.
 
-    Values with the same shingle set are grouped first, so exact and
-    spacing-only variants never enter the candidate search more than once.
+    Values with the same shingle set share a group id first, so exact and
+    spacing-only variants enter the candidate search once per set; their
+    members are paired by equi-joins on that id, never gathered in one record.
     Each distinct shingle set gets a MinHash signature of
     ``bands * rows_per_band`` values; two sets become candidates when they
     agree on all rows of some band (probability ``1 - (1 - J^r)^b``, about
@@ -123,9 +124,12 @@ def near_duplicates(
     values = lines.select(col).distinct().select(col, tok.alias("__tok"))
     values = values.where(F.size("__tok") >= min_tokens)
     values = values.select(col, F.array_sort(shingles(F.col("__tok"))).alias("sh"))
-    # One group per distinct shingle set.
-    groups = values.groupBy("sh").agg(F.array_sort(F.collect_list(col)).alias("members"))
-    groups = groups.select(F.xxhash64("sh").alias("gid"), "sh", "members").persist()
+    # Lines with the same shingle set share a group id (two independent
+    # 64-bit hashes of the set).  Members stay one row each, so no group is
+    # ever gathered into a single record.
+    values = values.withColumn("gid", F.struct(F.xxhash64("sh").alias("h1"), F.hash("sh").alias("h2"))).persist()
+    members = values.select("gid", col)
+    groups = values.select("gid", "sh").dropDuplicates(["gid"])
 
     sig = groups.select("gid", minhash(F.col("sh"), bands * rows_per_band).alias("sig"))
     banded = sig.select(
@@ -140,21 +144,25 @@ def near_duplicates(
     left = banded.select("band", "bucket", F.col("gid").alias("g1"))
     right = banded.select("band", "bucket", F.col("gid").alias("g2"))
     candidates = left.join(right, ["band", "bucket"]).where(F.col("g1") < F.col("g2")).select("g1", "g2").distinct()
-    g1 = groups.select(F.col("gid").alias("g1"), F.col("sh").alias("sh1"), F.col("members").alias("m1"))
-    g2 = groups.select(F.col("gid").alias("g2"), F.col("sh").alias("sh2"), F.col("members").alias("m2"))
+    g1 = groups.select(F.col("gid").alias("g1"), F.col("sh").alias("sh1"))
+    g2 = groups.select(F.col("gid").alias("g2"), F.col("sh").alias("sh2"))
     scored = candidates.join(g1, "g1").join(g2, "g2").select(
-        "m1",
-        "m2",
+        "g1",
+        "g2",
         (F.size(F.array_intersect("sh1", "sh2")) / F.size(F.array_union("sh1", "sh2"))).alias("jaccard"),
     )
     similar = scored.where(F.col("jaccard") >= threshold)
-    across = similar.select(F.explode("m1").alias("x"), "m2", "jaccard").select(
-        "x", F.explode("m2").alias("y"), "jaccard"
+    across = (
+        similar.join(members.select(F.col("gid").alias("g1"), F.col(col).alias("x")), "g1")
+        .join(members.select(F.col("gid").alias("g2"), F.col(col).alias("y")), "g2")
+        .select("x", "y", "jaccard")
     )
     # Members of one group share their shingle set: Jaccard 1.
-    within = groups.where(F.size("members") > 1).select(F.col("members").alias("m"))
-    within = within.select(F.posexplode("m").alias("p", "x"), "m").select(
-        "x", F.explode(F.slice("m", F.col("p") + 2, F.size("m"))).alias("y"), F.lit(1.0).alias("jaccard")
+    within = (
+        members.select("gid", F.col(col).alias("x"))
+        .join(members.select("gid", F.col(col).alias("y")), "gid")
+        .where(F.col("x") < F.col("y"))
+        .select("x", "y", F.lit(1.0).alias("jaccard"))
     )
     pairs = across.unionByName(within)
     return pairs.select(

@@ -311,6 +311,9 @@ def damped_rank(
     model = RankModel(edges, vertices, damping)
     start = model.start(ranks)
     result = power_iterate(model, start, iterations, step_decimals, store_path, stop_after)
+    # The result is read from a checkpoint or the stored table, so the cached
+    # model inputs are no longer needed (with zero steps it is recomputed).
+    model.release()
     if normalize:
         out = normalize_sum(result, "rank")
         if step_decimals is not None:

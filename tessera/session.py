@@ -10,6 +10,7 @@ directory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,25 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is set."""
-    configured = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    When neither is set, a session in local mode (one machine, whose disk is
+    the shared storage) gets a fresh folder of its own; on a cluster this is
+    an error, since a machine-local folder would not survive losing a node.
+    """
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir()
     if configured:
         return configured
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a shared (reliable) path"
-    )
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir() or conf
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared (reliable) path")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:

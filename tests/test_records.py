@@ -1,9 +1,11 @@
 """Fixed-width weather lines, access-point log lines and call pairs."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tessera.functions.text import split_fields
+from tessera.functions.text import TAB_OR_COMMA, field_count, has_min_fields, split_fields
 from tessera.operators.aggregates import count_skipped
 from tessera.operators.records import parse_weather, weather_rejects
 from tessera.plans import aplogs, calls, weather
@@ -111,3 +113,17 @@ def test_inverted_index_golden(spark):
 def test_empty_separator_splits_characters(spark):
     df = spark.createDataFrame([("abc",)], "value string")
     assert df.select(split_fields(F.col("value"), "")).first()[0] == ["a", "b", "c"]
+
+
+line_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab ,\t\n")), max_size=10))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(line_text, min_size=1, max_size=12))
+def test_field_count_test_equals_split(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    for sep, literal in ((" ", True), (TAB_OR_COMMA, False)):
+        for n in (1, 2, 3, 7):
+            fast = has_min_fields(F.col("value"), n, sep, literal)
+            slow = field_count(split_fields(F.col("value"), sep, literal)) >= n
+            assert all(r[0] == r[1] for r in df.select(fast, slow).collect())

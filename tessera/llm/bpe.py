@@ -2,7 +2,7 @@
 
 A text is split by the tokenizer's pattern and every piece is merged on its
 own.  Pairs that can merge wait in one bucket per merge rank; a hierarchical
-bitmap over the ranks finds the lowest waiting rank with three find-first-set
+bitmap over the ranks finds the lowest waiting rank with two find-first-set
 steps, so a piece of n bytes takes O(n log n) time however long it is.
 """
 
@@ -26,57 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_PIECES = 200_000
 MEMO_CHARS = 48
 
-_WORD = 6  # a bitmap word holds 2**6 bits
-
-
-class RankQueue:
-    """Positions waiting at merge ranks; the lowest rank and position come first."""
-
-    def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._levels: list[list[int]] = []
-        while True:
-            ranks = (ranks >> _WORD) + 1
-            self._levels.append([0] * ranks)
-            if ranks == 1:
-                break
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        for level in self._levels:
-            bit = 1 << (rank & 63)
-            rank >>= _WORD
-            occupied = level[rank]
-            level[rank] = occupied | bit
-            if occupied:
-                return
-
-    def pop(self) -> tuple[int, int] | None:
-        """Remove and return the lowest ``(rank, position)``; None when empty."""
-        rank = 0
-        for level in reversed(self._levels):
-            word = level[rank]
-            if not word:
-                return None
-            rank = rank << _WORD | (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._clear(rank)
-        return rank, position
-
-    def _clear(self, rank: int) -> None:
-        for level in self._levels:
-            bit = 1 << (rank & 63)
-            rank >>= _WORD
-            level[rank] ^= bit
-            if level[rank]:
-                return
+_WORD = 8  # a word of the bitmap holds 2**8 ranks
+_MASK = (1 << _WORD) - 1
 
 
 class Codec:
@@ -85,42 +36,66 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._queue = RankQueue(max(ranks.values()) + 1)
+        # The lower level of the bitmap: one bit for each rank that has a bucket.
+        self._words = [0] * ((max(ranks.values(), default=0) >> _WORD) + 1)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: the lowest rank merges first, leftmost on ties."""
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        n, queue = len(piece), self._queue
+        n, rank_of, words = len(piece), ranks.get, self._words
         # Part i spans piece[i:after[i]]; waiting[i] is the rank at which it
-        # merges with the part behind it.  Queue entries that disagree are stale.
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        waiting = [-1] * n
-
-        def wait(i: int) -> None:
-            j = after[i]
-            rank = ranks.get(piece[i : after[j]], -1) if j < n else -1
-            waiting[i] = rank
-            if rank >= 0:
-                queue.push(rank, i)
-
-        for i in range(n):
-            wait(i)
-        while entry := queue.pop():
-            rank, i = entry
+        # merges with the part behind it.  Bucket entries that disagree are stale.
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        waiting = [rank_of(piece[i : i + 2], -1) for i in range(n)]
+        waiting[n - 1] = -1
+        buckets: dict[int, list[int]] = {}
+        occupied = 0  # the upper level: one bit for each word with a bit set
+        new = range(n - 1)
+        while True:
+            for i in new:
+                rank = waiting[i]
+                if rank < 0:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    words[rank >> _WORD] |= 1 << (rank & _MASK)
+                    occupied |= 1 << (rank >> _WORD)
+            if not occupied:
+                break
+            high = (occupied & -occupied).bit_length() - 1
+            word = words[high]
+            rank = high << _WORD | (word & -word).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[high] = word & (word - 1)
+                if not words[high]:
+                    occupied &= occupied - 1
             if waiting[i] != rank:
+                new = ()
                 continue
             gone = after[i]
             after[i] = following = after[gone]
             waiting[gone] = -1
             if following < n:
                 before[following] = i
-            wait(i)
-            if before[i] >= 0:
-                wait(before[i])
+                waiting[i] = rank_of(piece[i : after[following]], -1)
+            else:
+                waiting[i] = -1
+            previous = before[i]
+            if previous < 0:
+                new = (i,)
+            else:
+                waiting[previous] = rank_of(piece[previous:following], -1)
+                new = (previous, i)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
@@ -128,18 +103,18 @@ class Codec:
         return ids
 
     def _packed(self, piece: str) -> bytes:
-        ids = array("I", self.merge(piece.encode("utf-8")))
-        packed = ids.tobytes()
+        packed = self._older.get(piece) or array("I", self.merge(piece.encode("utf-8"))).tobytes()
         if len(piece) <= MEMO_CHARS:
             if len(self._memo) >= MEMO_PIECES:
-                self._memo.clear()
+                # Frequent pieces come back from the older half when next seen.
+                self._older, self._memo = self._memo, {}
             self._memo[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        known, packed = self._memo.get, self._packed
-        return b"".join([known(piece) or packed(piece) for piece in self._split(text)])
+        known, packed = self._memo, self._packed
+        return b"".join([known.get(piece) or packed(piece) for piece in self._split(text)])
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""

@@ -9,8 +9,9 @@ notice with different dates or numbers.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,17 @@ LEADING_WORDS = 3
 LEAST_WORDS = 4
 LEAST_DOCUMENTS = 5
 FIELD = "<*>"
-_DIGIT = regex.compile(r"\p{N}").search
-_VARIABLE = regex.compile(r"""\p{N}|@|://|^www\.|^["'<\[(].*["'>\])][.,;:]?$""").search
+_DIGIT = re.compile(r"\d").search
+_VARIABLE = re.compile(r"""\d|@|://|^["<\[(].*[">\])][.,;:]?$""").search
+# A line without any of these has no field to generalise.
+_HINT = re.compile(r"""[\d@/"<\[(]""").search
 
 
 def template(line: str, leading_words: int = LEADING_WORDS) -> tuple[int, tuple[str, ...], tuple[str, ...]]:
     """The path of a line in the tree: word count, leading words, other words."""
     words = line.split()
+    if not _HINT(line):
+        return len(words), tuple(words[:leading_words]), tuple(words[leading_words:])
     head = tuple(FIELD if _DIGIT(w) else w for w in words[:leading_words])
     return len(words), head, tuple(FIELD if _VARIABLE(w) else w for w in words[leading_words:])
 

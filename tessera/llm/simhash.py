@@ -24,7 +24,7 @@ from tessera.llm.components import component_roots
 SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
-TILE_ROWS = 32_768
+TILE_ROWS = 131_072
 _HASHES_AT_ONCE = 65_536
 
 

@@ -49,6 +49,9 @@ def parse(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     the bytes that all strings of the run share and of all that they cover.
     Only positions where a string of LENGTH bytes fits into the text count.
     """
+    n = len(data) - LENGTH + 1
+    if n <= 0:
+        return {k: np.zeros(0, np.int64) for k in ("start", "stop", "at", "core", "whole")}
     hashes, size = {1: _BYTES[data]}, 1
     while size < 128:
         h = hashes[size]
@@ -56,9 +59,6 @@ def parse(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
         if size not in (16, 64):
             del hashes[size]
         size *= 2
-    n = len(data) - LENGTH + 1
-    if n <= 0:
-        return {k: np.zeros(0, np.int64) for k in ("start", "stop", "at", "core", "whole")}
     grams = hashes[16]
     least = ((grams * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     size = 1

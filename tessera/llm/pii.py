@@ -124,7 +124,8 @@ def disclosing_terms(texts: DataFrame, near: DataFrame, least_together: int = LE
     entities = near.select(*owner, "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     wanted = together.select("term").distinct()
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_WORD})"), F.lit(1)))).alias("term"))
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(wanted, "term", "left_semi")
+    # Counted first and joined then: a semi join would run on every word of the corpus.
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(wanted, "term")
     total = texts.agg(F.count(F.lit(1)).alias("total"))
     counted = together.join(entities, "entity").join(terms, "term").crossJoin(F.broadcast(total))
     told = F.log(F.col("total") * F.col("both") / F.col("n_entity") / F.col("n_term"))

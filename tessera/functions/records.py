@@ -129,3 +129,15 @@ def rank_value(parts: Column) -> Column:
     """Field 2 as a DOUBLE when it is a decimal number, else NULL."""
     text = field(parts, 2)
     return F.when(F.coalesce(text.rlike(RANK_PATTERN), F.lit(False)), text.try_cast("double"))
+
+
+def wall_micros(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, whatever the session's time zone."""
+    days = F.unix_date(ntz.cast("date")).cast("bigint")
+    seconds = (days * 24 + F.hour(ntz)) * 3600 + F.minute(ntz) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("bigint")
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """Inverse of :func:`wall_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))

@@ -184,6 +184,13 @@ def matrix_cells_to_ids(cells: DataFrame, vertices: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def content_digest(df: DataFrame) -> str:
+    """A name for the rows of ``df``, repeats included, that their order does not change."""
+    columns = [F.col(c) for c in df.columns]
+    both = [F.sum(h.cast("decimal(20,0)")) for h in (F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns))]
+    return "|".join(str(x) for x in df.agg(F.count(F.lit(1)), *both).first())
+
+
 class RankModel:
     """Loop-invariant inputs of the rank step, built once and kept in memory."""
 
@@ -201,7 +208,12 @@ class RankModel:
             "src", "dst", (F.lit(damping) / F.col("degree")).alias("coef")
         )
         self.links: SplitSide = split_by_hot_keys(links, "src").persist()
-        self.edge_lines = edges.count()
+        self._edges = edges
+
+    @property
+    def digest(self) -> str:
+        """Names the graph by its vertices and edge lines, in any order."""
+        return f"{content_digest(self.vertices)}|{content_digest(self._edges.select('src', 'dst'))}"
 
     def step(self, ranks: DataFrame, decimals: int | None = None) -> DataFrame:
         """One damped step from ``id, rank`` (every vertex) to the next ``id, rank``."""
@@ -265,9 +277,10 @@ def power_iterate(
     """
     spark = ranks.sparkSession
     store = VersionedStore(spark, store_path) if store_path else None
-    fingerprint = hashlib.sha1(
-        f"{model.damping}|{iterations}|{step_decimals}|{model.vertex_count}|{model.edge_lines}".encode()
-    ).hexdigest()
+    fingerprint = ""
+    if store is not None:
+        content = f"{model.damping}|{iterations}|{step_decimals}|{model.digest}|{content_digest(ranks)}"
+        fingerprint = hashlib.sha1(content.encode()).hexdigest()
     done = 0
     current = ranks
     if store is not None and store.latest_version() is not None:
@@ -347,7 +360,8 @@ def pagerank(
     Stops when the largest relative change of a rank falls below
     ``tolerance``; the error is then below about ``tolerance * d / (1-d)``.
     Each iteration is one job: the new vector is checkpointed while the same
-    pass measures the change and the dangling mass the next step needs.
+    pass measures the change and the dangling mass the next step needs.  Raises
+    when ``max_iterations`` do not reach the tolerance.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outs = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
@@ -376,6 +390,8 @@ def pagerank(
         state = state.drop("__prev")
         if m["change"] is None or m["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {m.get('change')} after {max_iterations} iterations")
     side.unpersist()
     v.unpersist()
     return state.select("id", "rank")
@@ -418,7 +434,7 @@ def connected_components(
     Uses the alternating large-star / small-star rounds of Kiveris et al.
     (2014), which need O(log^2 n) rounds, each a few shuffles.  Link direction
     is ignored.  ``nodes`` (column ``id``) adds nodes that may lie on no edge.
-    Returns ``id, component``.
+    Returns ``id, component``; raises when ``max_rounds`` do not suffice.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
@@ -427,10 +443,13 @@ def connected_components(
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
         # Done when every node points at one root and no root points anywhere.
-        roots_point = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi").limit(1).count()
+        roots = e.select("v").distinct()
+        roots_point = roots.join(e.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count()
         multi = e.groupBy("u").count().where("count > 1").limit(1).count()
         if roots_point == 0 and multi == 0:
             break
+    else:
+        raise RuntimeError(f"components are not settled after {max_rounds} rounds")
     labels = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("id"), F.col("v").alias("component"))
     labelled = labels.unionByName(roots).distinct()

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.functions.records import wall_micros
+
 _B = "__bucket"
 
 
 def time_bucket(ts: str, seconds: int = 3600) -> Column:
     """Bucket number of a timestamp column, ``seconds`` wide (independent of time zone)."""
-    since = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
-    return F.floor(since / F.lit(seconds)).cast("bigint")
+    return F.floor(wall_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
 def offset_bucket(offset: str, width: int = 1 << 20) -> Column:
@@ -76,18 +77,17 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds:
     after the previous one ended.  A key has at most one partial session per
     bucket plus one per real session, and sessions are at least
     ``gap_seconds`` apart, so that second step sees a number of rows bounded
-    by the key's time span, never by its row count.  Timestamps have
-    microsecond precision, so "more than ``gap_seconds``" is a session gap of
-    ``gap_seconds`` plus one microsecond.
+    by the key's time span, never by its row count.  A row exactly
+    ``gap_seconds`` after the last one belongs to the same session.
     """
     gap_micros = gap_seconds * 1_000_000
     local = df.groupBy(
-        key, time_bucket(ts, bucket_seconds).alias(_B), F.session_window(F.col(ts), f"{gap_micros + 1} microseconds")
+        key, time_bucket(ts, bucket_seconds).alias(_B), F.session_window(F.col(ts), f"{gap_micros} microseconds")
     ).agg(F.min(ts).alias("__start"), F.max(ts).alias("__end"), F.count(F.lit(1)).alias("__lines"))
     in_order = Window.partitionBy(key).orderBy("__start")
     prev_end = F.lag("__end").over(in_order)
     opens = F.when(
-        prev_end.isNull() | (F.timestamp_diff("MICROSECOND", prev_end, F.col("__start")) > F.lit(gap_micros)), 1
+        prev_end.isNull() | (wall_micros(F.col("__start")) - wall_micros(prev_end) > F.lit(gap_micros)), 1
     ).otherwise(0)
     numbered = local.withColumn("__open", opens).withColumn(
         "__sid", F.sum("__open").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

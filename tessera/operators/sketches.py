@@ -82,11 +82,11 @@ def heavy_hitters(
 
 
 def shingles(tok: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive tokens, each an array of tokens."""
+    """Distinct runs of ``size`` consecutive tokens, joined by spaces (which no token holds)."""
     n = F.size(tok)
     starts = F.sequence(F.lit(1), n - size + 1)
-    runs = F.transform(starts, lambda i: F.slice(tok, i, size))
-    return F.when(n >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<array<string>>"))
+    runs = F.transform(starts, lambda i: F.array_join(F.slice(tok, i, size), " "))
+    return F.when(n >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
 def minhash(sh: Column, hashes: int) -> Column:

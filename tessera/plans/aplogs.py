@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.records import log_fields
+from tessera.functions.records import from_wall_micros, log_fields, wall_micros
 from tessera.functions.text import parent_dir
 from tessera.operators import ordered, sketches
 from tessera.operators.aggregates import count_skipped
 from tessera.operators.incremental import IncrementalTable, latest_merge
 from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines
 from tessera.session import scratch_path
-from tessera.sources.sinks import write_values
+from tessera.sources.sinks import write_counts, write_values
 from tessera.sources.text import load_table, read_lines
 
 TABLE = "ap_log_lines"
@@ -68,6 +68,7 @@ def run_log_field_extraction_job(lines: DataFrame, output: str) -> dict:
     """
     write_values(extract_log_fields(lines), output, ["month", "time", "mac"], " ")
     skipped = count_skipped(lines, log_fields(F.col("value")), LOG_MIN_FIELDS).first()["skipped"]
+    write_counts(lines.sparkSession, f"{output}-counts", skipped=skipped)
     return {"skipped": skipped}
 
 
@@ -186,15 +187,16 @@ FROM ap_log_lines GROUP BY 1, 2
 
 
 def _is_late(seconds: int = LATE_SECONDS):
-    delay = F.timestamp_diff("MICROSECOND", F.col("reported_at"), F.col("received_at"))
+    delay = wall_micros(F.col("received_at")) - wall_micros(F.col("reported_at"))
     return F.coalesce(delay >= F.lit(seconds * 1_000_000), F.lit(False))
 
 
 def ap_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct lines and late lines per log file folder and collector hour."""
+    hour = F.lit(3_600_000_000)
     df = log_lines(spark, root).select(
         parent_dir(F.col("source_file")).alias("ap"),
-        F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour"),
+        from_wall_micros(F.floor(wall_micros(F.col("received_at")) / hour) * hour).alias("hour"),
         "line_id",
         _is_late().alias("late"),
     )
@@ -217,8 +219,9 @@ FROM {_UNIQUE} WHERE reported_at IS NOT NULL AND received_at >= reported_at + IN
 
 def late_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines received at least an hour after their device time, with the delay."""
-    df = unique_lines(log_lines(spark, root)).where(_is_late())
-    delay = F.timestamp_diff("MICROSECOND", F.col("reported_at"), F.col("received_at")) / F.lit(1e6)
+    # Repeated rows are equal throughout, so the few late ones are kept first.
+    df = unique_lines(log_lines(spark, root).where(_is_late()))
+    delay = (wall_micros(F.col("received_at")) - wall_micros(F.col("reported_at"))) / F.lit(1e6)
     return df.select("line_id", "source_file", "reported_at", "received_at", delay.alias("delay_seconds"))
 
 

@@ -18,7 +18,7 @@ from tessera.operators.graph import connected_components
 from tessera.operators.incremental import IncrementalTable, concat_merge
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
 from tessera.session import scratch_path
-from tessera.sources.sinks import write_key_value
+from tessera.sources.sinks import write_counts, write_key_value
 from tessera.sources.text import load_table, read_lines
 
 TABLE = "call_pairs"
@@ -61,6 +61,7 @@ def run_call_inverted_index_job(lines: DataFrame, output: str) -> dict:
     """Write ``key<TAB>postings`` lines ordered by key and count skipped lines."""
     write_key_value(inverted_index(lines).orderBy("key"), output, "key", "postings")
     skipped = count_skipped(lines, split_fields(F.col("value"), " "), 2).first()["skipped"]
+    write_counts(lines.sparkSession, f"{output}-counts", skipped=skipped)
     return {"skipped": skipped}
 
 

@@ -27,7 +27,7 @@ from tessera.operators.records import (
     start_rank_rejects as start_rank_rejects_op,
     usable_start_ranks,
 )
-from tessera.session import checkpoint_dir, scratch_path
+from tessera.session import scratch_path, stable_dir
 from tessera.sources.sinks import ReplacingOutput, key_value_line, six_decimals, write_lines
 from tessera.sources.text import load_table, parse_matrix, read_lines, with_dataset
 
@@ -352,14 +352,21 @@ def rank_job(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     return graph.damped_rank(e, v, **kwargs)
 
 
-def run_pagerank_job(spark: SparkSession, root: str, output: str, quarantine: str, **kwargs) -> DataFrame:
+def run_pagerank_job(
+    spark: SparkSession, root: str, output: str, quarantine: str, from_start_ranks: bool = False, **kwargs
+) -> DataFrame:
     """The rank job, file to file.
 
-    Invalid edge lines go to ``quarantine`` (parquet); ranks are written as
+    Invalid edge lines go to ``quarantine/edges`` (parquet).  With
+    ``from_start_ranks`` the usable start-rank lines give the first vector and
+    the others go to ``quarantine/start_ranks``.  Ranks are written as
     ``id<TAB>rank`` lines with six decimals to ``output``, replacing the
     output of an earlier run (as a new committed version of the folder).
     """
-    edge_rejects(edge_lines(spark, root)).write.mode("errorifexists").parquet(quarantine)
+    edge_rejects(edge_lines(spark, root)).write.mode("errorifexists").parquet(f"{quarantine}/edges")
+    if from_start_ranks:
+        start_rank_rejects(spark, root).write.mode("errorifexists").parquet(f"{quarantine}/start_ranks")
+        kwargs["ranks"] = usable_start_ranks(load_table(spark, root, RANKS))
     ranks = rank_job(spark, root, **kwargs)
     ReplacingOutput(spark, output).write_text(
         ranks.orderBy("id").select(key_value_line("id", six_decimals("rank")).alias("value"))
@@ -375,8 +382,12 @@ def read_rank_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank_job(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised ranks after three damped steps (unrounded doubles)."""
-    return rank_job(spark, root)
+    """Normalised ranks after three damped steps (unrounded doubles).
+
+    Also writes them as text, replacing the last run's, and quarantines
+    invalid edge lines, both in the shared folder.
+    """
+    return run_pagerank_job(spark, root, f"{stable_dir(spark)}/pagerank/ranks", scratch_path(spark, "pagerank-rejects"))
 
 
 def pagerank_unnormalized(spark: SparkSession, root: str) -> DataFrame:
@@ -390,22 +401,26 @@ def single_rank_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pagerank_from_start_ranks(spark: SparkSession, root: str) -> DataFrame:
-    """The rank job started from the usable start-rank lines (1.0 elsewhere)."""
-    start = usable_start_ranks(load_table(spark, root, RANKS))
-    return rank_job(spark, root, ranks=start)
+    """The rank job started from the usable start-rank lines (1.0 elsewhere).
+
+    Writes and quarantines as :func:`pagerank_job` does, start-rank lines included.
+    """
+    output = f"{stable_dir(spark)}/pagerank/ranks-from-start"
+    return run_pagerank_job(spark, root, output, scratch_path(spark, "pagerank-rejects"), from_start_ranks=True)
 
 
 def pagerank_restart(spark: SparkSession, root: str) -> DataFrame:
     """The resumable rank job, keeping its step vectors below the checkpoint folder.
 
-    The state folder is named after the input folder, the graph's size and the
-    rank parameters, so a stopped run of the same input resumes where it left
-    off, a finished one is read back, and changed input starts afresh.
+    The state folder is named after the graph's content and the rank
+    parameters, so a stopped run of the same input resumes where it left off,
+    in a new session too, a finished one is read back, and changed input
+    starts afresh.
     """
     e, v = graph_inputs(spark, root)
-    shape = f"{root}|{v.count()}|{e.count()}|{graph.DAMPING}|{graph.ITERATIONS}"
-    key = hashlib.sha1(shape.encode()).hexdigest()[:16]
-    state = f"{checkpoint_dir(spark).rstrip('/')}/tessera-pagerank-state-{key}"
+    content = f"{graph.content_digest(v)}|{graph.content_digest(e)}|{graph.DAMPING}|{graph.ITERATIONS}"
+    key = hashlib.sha1(content.encode()).hexdigest()[:16]
+    state = f"{stable_dir(spark)}/tessera-pagerank-state-{key}"
     return graph.damped_rank(e, v, store_path=state)
 
 
@@ -424,9 +439,11 @@ FROM r LEFT JOIN page_catalog c ON c.page_id = r.rid ORDER BY position LIMIT 100
 
 def top_ranked_pages(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` highest-ranked pages with their URLs."""
-    ranks = pagerank_job(spark, root)
+    ranks = rank_job(spark, root)
     best = top_n(ranks, [F.col("rank").desc(), F.col("id").asc()], n, "position")
+    # The catalog meets the n ids first, so only their rows move.
     urls = catalog(spark, root).select(F.col("page_id").alias("id"), "url")
+    urls = urls.join(F.broadcast(best.select("id")), "id", "left_semi")
     return best.join(urls, "id", "left").select("position", "id", "rank", "url")
 
 
@@ -439,7 +456,7 @@ FROM r LEFT JOIN page_catalog c ON c.page_id = r.rid GROUP BY 1
 
 def host_rank_totals(spark: SparkSession, root: str) -> DataFrame:
     """Sum of normalised ranks and page count per lower-cased host."""
-    ranks = pagerank_job(spark, root)
+    ranks = rank_job(spark, root)
     hosts = catalog(spark, root).select(F.col("page_id").alias("id"), F.lower("host").alias("host"))
     j = ranks.join(hosts, "id", "left")
     return j.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_total"))

@@ -50,11 +50,12 @@ def log_extraction_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_windowed_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Ten-minute distinct-line counts per access point, emitted when final."""
+    """Ten-minute distinct-line counts per access point; each batch publishes the counts it changed."""
     run = scratch_path(spark, "log-windows-stream")
     lines = jobs.read_stream(spark, _table(root, "ap_log_lines"))
     query = jobs.run_windowed_counts(lines, f"{run}/checkpoint", f"{run}/windows")
     jobs.drain(query)
+    jobs.check_none_dropped(query)
     return jobs.windowed_counts_published(spark, f"{run}/windows")
 
 

@@ -18,14 +18,11 @@ from tessera.operators.incremental import IncrementalTable, max_merge
 from tessera.operators.aggregates import max_by_key
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
 from tessera.session import scratch_path
-from tessera.sources.sinks import write_key_value
+from tessera.sources.sinks import write_counts, write_key_value
 from tessera.sources.text import load_table, read_lines
 
 TABLE = "weather_lines"
 STATIONS = "weather_stations"
-# The station list is small by nature (tens of thousands of stations at most);
-# it is broadcast only while it stays below this many rows.
-STATION_BROADCAST_ROWS = 1_000_000
 
 
 def weather(spark: SparkSession, root: str) -> DataFrame:
@@ -38,19 +35,14 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
 
 def readings(spark: SparkSession, root: str, distinct_lines: bool = False) -> DataFrame:
     """Typed fields of the well-formed lines; malformed lines are left out."""
-    lines = weather(spark, root)
-    if distinct_lines:
-        lines = lines.dropDuplicates(["source_file", "line_offset"])
-    return parse_weather(lines, on_error="skip")
+    parsed = parse_weather(weather(spark, root), on_error="skip")
+    # After parsing, so that the few fields in use are shuffled and not the lines.
+    return parsed.dropDuplicates(["source_file", "line_offset"]) if distinct_lines else parsed
 
 
 def valid_readings(spark: SparkSession, root: str, distinct_lines: bool = False) -> DataFrame:
-    return readings(spark, root, distinct_lines).where("valid")
-
-
-def _broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small, else leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    valid = readings(spark, root).where("valid")
+    return valid.dropDuplicates(["source_file", "line_offset"]) if distinct_lines else valid
 
 
 # SQL pieces shared by the expected-result queries.
@@ -96,6 +88,7 @@ def run_max_temperature_job(lines: DataFrame, output: str, quarantine: str) -> d
     malformed = lines.sparkSession.read.parquet(quarantine).count()
     result = yearly_maximum(lines, "skip")
     write_key_value(result.orderBy("year"), output, "year", "max_temperature")
+    write_counts(lines.sparkSession, f"{output}-counts", malformed=malformed)
     return {"result": result, "malformed": malformed}
 
 
@@ -281,7 +274,7 @@ def max_temperature_by_country_year(spark: SparkSession, root: str) -> DataFrame
     """Highest valid reading per station country and year (NULL country for unlisted)."""
     per_station = max_temperature_per_station_year(spark, root)
     st = stations(spark, root).select("station_key", "country")
-    joined = per_station.join(_broadcast_bounded(st, STATION_BROADCAST_ROWS), "station_key", "left")
+    joined = per_station.join(st, "station_key", "left")
     return joined.groupBy("country", "year").agg(F.max("max_temperature").alias("max_temperature"))
 
 
@@ -394,7 +387,7 @@ def temperature_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     scored = valid.join(model, ["station_key", "month"])
     z = F.when(F.col("mad") > 0, F.lit(MAD_SCALE) * (F.col("reading") - F.col("median")) / F.col("mad"))
     st = stations(spark, root).select("station_key", "name", "country")
-    out = scored.join(_broadcast_bounded(st, STATION_BROADCAST_ROWS), "station_key", "left").select(
+    out = scored.join(st, "station_key", "left").select(
         "source_file",
         "line_offset",
         "station_key",

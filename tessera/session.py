@@ -49,6 +49,15 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
         return checkpoint_dir(spark)
 
 
+def stable_dir(spark: SparkSession) -> str:
+    """The shared folder that later sessions with the same setting find again.
+
+    Spark gives each session a folder of its own below the configured one.
+    """
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return (conf or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder name below the shared checkpoint folder."""
     root = checkpoint_dir(spark).rstrip("/")

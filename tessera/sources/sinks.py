@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.storage import VersionedStore
@@ -81,6 +81,12 @@ def write_matrix(cells: DataFrame, path: str, mode: str = "errorifexists") -> No
     write_key_value(packed.orderBy("i"), path, "i", "w", mode)
 
 
+def write_counts(spark: SparkSession, path: str, **counts: int) -> None:
+    """Write a job's counters, such as skipped lines, as one JSON record."""
+    row = spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
+    row.coalesce(1).write.mode("errorifexists").json(path)
+
+
 class ReplacingOutput:
     """A text output folder whose runs replace each other without deleting.
 

@@ -5,13 +5,16 @@ more parquet tables (for example the merged counts and the list of files
 already applied).  A version becomes visible only when its commit marker is
 created, after every table of the version has been written, so a batch that
 fails part-way leaves the previous version as the current one.  Old versions
-are kept; nothing is ever deleted.  One writer at a time is assumed.
+are kept; nothing is ever deleted.  A marker is named by its version alone
+and holds the attempt it commits, so of two writers of one version the second
+fails.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,8 +47,24 @@ class _FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 
-    def create_marker(self, p: str) -> bool:
-        return bool(self._fs.createNewFile(self.path(p)))
+    def create_marker(self, p: str, text: str = "") -> bool:
+        """Create file ``p`` holding ``text``; False if it exists already."""
+        try:
+            out = self._fs.create(self.path(p), False)
+        except Py4JJavaError:
+            if self.exists(p):
+                return False
+            raise
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        return True
+
+    def read_marker(self, p: str) -> str:
+        stream = self._fs.open(self.path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
 
 
 class VersionedStore:
@@ -56,27 +75,24 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark, self.root)
 
-    def _commits(self) -> dict[int, str]:
-        found: dict[int, str] = {}
-        for name in self._fs.list_names(f"{self.root}/{COMMITS}"):
-            version, _, attempt = name.partition("-")
-            if version.isdigit() and attempt:
-                found[int(version)] = attempt
-        return found
+    def _markers(self) -> list[str]:
+        """Names of the commit markers, newest first."""
+        names = self._fs.list_names(f"{self.root}/{COMMITS}")
+        return sorted((n for n in names if n.isdigit()), reverse=True)
 
     def latest_version(self) -> int | None:
-        commits = self._commits()
-        return max(commits) if commits else None
+        markers = self._markers()
+        return int(markers[0]) if markers else None
 
     def _folder(self, version: int, attempt: str) -> str:
         return f"{self.root}/v{version:010d}-{attempt}"
 
     def current_folder(self) -> str | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        v = max(commits)
-        return self._folder(v, commits[v])
+        for marker in self._markers():
+            attempt = self._fs.read_marker(f"{self.root}/{COMMITS}/{marker}")
+            if attempt:  # an empty marker is left by a writer that died creating it
+                return self._folder(int(marker), attempt)
+        return None
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Table ``name`` of the current version, or an empty one with ``schema``."""
@@ -103,7 +119,7 @@ class VersionedStore:
             else:
                 writer.parquet(f"{folder}/{name}")
         self._fs.mkdirs(f"{self.root}/{COMMITS}")
-        if not self._fs.create_marker(f"{self.root}/{COMMITS}/{version:010d}-{attempt}"):
+        if not self._fs.create_marker(f"{self.root}/{COMMITS}/{version:010d}", attempt):
             raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
         return version
 
@@ -142,9 +158,8 @@ class BatchLog:
     def _committed(self) -> dict[int, str]:
         found: dict[int, str] = {}
         for name in self._fs.list_names(f"{self.root}/{COMMITS}"):
-            batch, _, attempt = name.partition("-")
-            if batch.isdigit() and attempt:
-                found[int(batch)] = attempt
+            if name.isdigit() and (attempt := self._fs.read_marker(f"{self.root}/{COMMITS}/{name}")):
+                found[int(name)] = attempt
         return found
 
     def write(self, batch_id: int, df: DataFrame) -> bool:
@@ -153,7 +168,7 @@ class BatchLog:
         attempt = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.root}/batch={int(batch_id)}-{attempt}")
         self._fs.mkdirs(f"{self.root}/{COMMITS}")
-        return self._fs.create_marker(f"{self.root}/{COMMITS}/{int(batch_id):012d}-{attempt}")
+        return self._fs.create_marker(f"{self.root}/{COMMITS}/{int(batch_id):012d}", attempt)
 
     def read(self, schema: T.StructType) -> DataFrame:
         """All committed rows with their ``batch_id``."""

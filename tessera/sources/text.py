@@ -58,7 +58,9 @@ def read_tagged(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     holds the line's file.
     """
     df = spark.read.option("lineSep", "\n").text(_paths(paths))
-    return df.select(parent_dir(F.col("_metadata.file_path")).alias("dataset"), "value")
+    # The path is percent-encoded, except that a plus sign stands for itself.
+    folder = F.url_decode(F.replace(parent_dir(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B")))
+    return df.select(folder.alias("dataset"), "value")
 
 
 def with_dataset(df: DataFrame, path_col: str = "source_file") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.records import log_fields
+from tessera.functions.records import from_wall_micros, log_fields, wall_micros
 from tessera.functions.text import field, field_count, parent_dir, tokens
 from tessera.operators.records import parse_weather, weather_rejects
 from tessera.sources.storage import BatchLog, is_dir, path_exists
@@ -202,21 +202,18 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _as_instant(ntz):
     """A device wall-clock time as an instant, read as UTC (independent of session zone)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ntz))
+    return F.timestamp_micros(wall_micros(ntz))
 
 
 def _from_instant(ts):
     """Inverse of ``_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+    return from_wall_micros(F.unix_micros(ts))
 
 
-def _windowed_rows(lines: DataFrame, window: str, allowed_lateness_seconds: int) -> DataFrame:
-    """Rows with device time, their window and whether they arrived in time."""
+def _rows_in_time(lines: DataFrame, window: str, allowed_lateness_seconds: int) -> DataFrame:
+    """Line id, device time and access point of the rows that arrived in time for their window."""
     rows = lines.where(F.col("reported_at").isNotNull()).select(
         "line_id",
         _as_instant(F.col("reported_at")).alias("event_time"),
@@ -224,10 +221,9 @@ def _windowed_rows(lines: DataFrame, window: str, allowed_lateness_seconds: int)
         parent_dir(F.col("source_file")).alias("ap"),
     )
     rows = rows.withColumn("w", F.window("event_time", window))
-    too_late = F.timestamp_diff("MICROSECOND", F.col("w.end"), F.col("arrival_time")) > F.lit(
-        allowed_lateness_seconds * 1_000_000
-    )
-    return rows.where(~too_late).drop("arrival_time")
+    late = F.unix_micros("arrival_time") - F.unix_micros("w.end")
+    too_late = late > F.lit(allowed_lateness_seconds * 1_000_000)
+    return rows.where(~too_late).drop("arrival_time", "w")
 
 
 def run_windowed_counts(
@@ -237,20 +233,25 @@ def run_windowed_counts(
     window: str = "10 minutes",
     allowed_lateness_seconds: int = 7200,
     final_only: bool = False,
+    disorder_seconds: int = 7200,
 ) -> StreamingQuery:
     """Distinct lines per access point and window of device time.
 
     A row counts unless it reached the collector more than
     ``allowed_lateness_seconds`` after its window closed.  The event-time
-    watermark (same delay) lets Spark drop the state of closed windows and of
-    seen line ids.  By default each micro-batch publishes the windows whose
+    watermark lets Spark drop the state of closed windows and of seen line
+    ids.  It waits for the window, the allowed lateness and
+    ``disorder_seconds``: how far lines may reach the stream out of their
+    arrival order and device clocks may run ahead, taken together.  By default each micro-batch publishes the windows whose
     count changed to a ``BatchLog`` at ``output``; with ``final_only`` each
     window is appended once to a parquet folder when the watermark passes it.
     """
-    rows = _windowed_rows(lines, window, allowed_lateness_seconds)
-    rows = rows.withWatermark("event_time", f"{allowed_lateness_seconds} seconds")
+    length = lines.sparkSession.sql(f"SELECT unix_seconds(TIMESTAMP_SECONDS(0) + INTERVAL '{window}') AS s").first()["s"]
+    watermark = f"{length + allowed_lateness_seconds + disorder_seconds} seconds"
+    rows = _rows_in_time(lines, window, allowed_lateness_seconds).withWatermark("event_time", watermark)
     unique = rows.dropDuplicates(["line_id", "event_time"])
-    counts = unique.groupBy("ap", "w").agg(F.count(F.lit(1)).alias("lines"))
+    # The window is made after the watermark is set, so that it carries it too.
+    counts = unique.groupBy("ap", F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("lines"))
     out = counts.select("ap", _from_instant(F.col("w.start")).alias("window_start"), "lines")
     if final_only:
         return (
@@ -268,6 +269,14 @@ def run_windowed_counts(
     return out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).start()
 
 
+def check_none_dropped(query: StreamingQuery) -> None:
+    """Raise if the watermark dropped rows: their disorder was above the stated bound."""
+    for progress in query.recentProgress:
+        dropped = sum(op["numRowsDroppedByWatermark"] for op in progress["stateOperators"])
+        if dropped:
+            raise RuntimeError(f"batch {progress['batchId']}: the watermark dropped {dropped} rows that were on time")
+
+
 def windowed_counts_published(spark: SparkSession, output: str) -> DataFrame:
     """Latest published count of every (access point, window)."""
     log = BatchLog(spark, output).read(WINDOW_COUNT_SCHEMA)
@@ -276,12 +285,13 @@ def windowed_counts_published(spark: SparkSession, output: str) -> DataFrame:
 
 def windowed_counts_batch(lines: DataFrame, window: str = "10 minutes", allowed_lateness_seconds: int = 7200) -> DataFrame:
     """The same counts computed over a whole table at once."""
-    rows = _windowed_rows(lines, window, allowed_lateness_seconds)
+    rows = _rows_in_time(lines, window, allowed_lateness_seconds).withColumn("w", F.window("event_time", window))
     kept = rows.select("ap", _from_instant(F.col("w.start")).alias("window_start"), "line_id").distinct()
     return kept.groupBy("ap", "window_start").agg(F.count(F.lit(1)).alias("lines"))
 
 
 __all__ = [
+    "check_none_dropped",
     "drain",
     "max_temperatures_published",
     "read_stream",

@@ -21,8 +21,9 @@ cost of O(edges + vertices) per step instead of O(N^2).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -34,8 +35,8 @@ from tessera.sources.storage import VersionedStore
 
 DAMPING = 0.85
 ITERATIONS = 3
-# A frontier up to this many vertices is broadcast in a traversal step.
-FRONTIER_BROADCAST_ROWS = 100_000
+# Levels of a traversal kept apart before they are written as one table.
+LEVELS_APART = 16
 
 
 # --------------------------------------------------------------------------
@@ -71,7 +72,7 @@ def transition_weights(
     """
     teleport = (1.0 - damping) / vertex_count
     deg = out_degree(edges)
-    cells = adjacency(edges).join(deg, "src")
+    cells = join_split(split_by_hot_keys(adjacency(edges), "src"), deg)
     return cells.select(
         F.col("src").alias("i"),
         F.col("dst").alias("j"),
@@ -100,7 +101,7 @@ def dense_index(ids: DataFrame, col: str = "id") -> DataFrame:
     rows and adds the row count of the tasks before it (a table with one row
     per partition), so no single task sees all ids.
     """
-    ranged = ids.select(col).repartitionByRange(col).withColumn("__pid", F.spark_partition_id()).persist()
+    ranged = cut_lineage(ids.select(col).repartitionByRange(col).withColumn("__pid", F.spark_partition_id()))
     local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(col)))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -163,7 +164,7 @@ def transition_matrix(edges: DataFrame, vertices: DataFrame, damping: float = DA
     Each row is built as one array of N weights and exploded, so no cross join
     is planned; the output is quadratic in the number of vertices by nature.
     """
-    v = vertices.select("id").persist()
+    v = cut_lineage(vertices.select("id"))
     rows = dense_matrix_arrays(edges, v, damping)
     cells = rows.select("i", F.posexplode("weights").alias("pos", "weight")).select(
         "i", (F.col("pos") + 1).cast("bigint").alias("j"), "weight"
@@ -204,10 +205,8 @@ class RankModel:
             raise ValueError("the graph has no vertices")
         deg = out_degree(edges)
         self.sources = deg.select(F.col("src").alias("id")).persist()
-        links = adjacency(edges).join(deg, "src").select(
-            "src", "dst", (F.lit(damping) / F.col("degree")).alias("coef")
-        )
-        self.links: SplitSide = split_by_hot_keys(links, "src").persist()
+        coef = deg.select("src", (F.lit(damping) / F.col("degree")).alias("coef"))
+        self.links: SplitSide = split_by_hot_keys(adjacency(edges), "src").attach(coef).persist()
         self._edges = edges
 
     @property
@@ -340,11 +339,14 @@ def damped_rank(
 # --------------------------------------------------------------------------
 
 
-def _checkpoint_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and, in the same job, compute one-row ``metrics`` over it."""
-    obs = Observation(name)
-    saved = cut_lineage(df.observe(obs, *metrics))
-    return saved, obs.get
+def _checkpoint_measured(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and compute one-row ``metrics`` over the saved rows.
+
+    Measuring what was saved counts every row once, also when Spark had to
+    compute some of them again.
+    """
+    saved = cut_lineage(df)
+    return saved, saved.agg(*metrics).first().asDict()
 
 
 def pagerank(
@@ -359,8 +361,8 @@ def pagerank(
     Rank of dangling pages is spread evenly over all pages, so ranks sum to 1.
     Stops when the largest relative change of a rank falls below
     ``tolerance``; the error is then below about ``tolerance * d / (1-d)``.
-    Each iteration is one job: the new vector is checkpointed while the same
-    pass measures the change and the dangling mass the next step needs.  Raises
+    Each iteration checkpoints the new vector and reads from it the change and
+    the dangling mass that the next step needs.  Raises
     when ``max_iterations`` do not reach the tolerance.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
@@ -368,12 +370,12 @@ def pagerank(
     v = vertices.select("id").join(outs.withColumnRenamed("src", "id"), "id", "left")
     v = v.select("id", (F.col("out").isNull()).alias("dangling")).repartition("id").persist()
     n = v.count()
-    coef = links.join(outs, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("coef"))
-    side = split_by_hot_keys(coef, "src").persist()
+    coef = outs.select("src", (F.lit(1.0) / F.col("out")).alias("coef"))
+    side = split_by_hot_keys(links, "src").attach(coef).persist()
     dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")
-    state, m = _checkpoint_observed(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")), "start", dangling_mass)
+    state, m = _checkpoint_measured(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")), dangling_mass)
     base = (1.0 - damping) / n
-    for it in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         r = state.select(F.col("id").alias("src"), "rank")
         contrib = join_split(side, r).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("coef") * F.col("rank")).alias("__c")
@@ -386,7 +388,7 @@ def pagerank(
             F.col("rank").alias("__prev"),
         )
         change = F.max(F.abs(F.col("rank") - F.col("__prev")) / F.col("rank")).alias("change")
-        state, m = _checkpoint_observed(nxt, f"step{it}", change, dangling_mass)
+        state, m = _checkpoint_measured(nxt, change, dangling_mass)
         state = state.drop("__prev")
         if m["change"] is None or m["change"] < tolerance:
             break
@@ -468,30 +470,24 @@ def connected_components(
 def hop_distance(spark: SparkSession, edges: DataFrame, start: int, max_hops: int | None = None) -> DataFrame:
     """Fewest directed hops from ``start`` to every reachable vertex: ``id, hops``.
 
-    A breadth-first search, one join per level.  A frontier of at most
-    ``FRONTIER_BROADCAST_ROWS`` vertices is broadcast; a larger one is joined
-    through the hot-key split of the adjacency.
+    A breadth-first search, one join per level.  Each level is written once
+    and again only when ``LEVELS_APART`` of them become one table.
     """
-    links = adjacency(edges)
-    side = split_by_hot_keys(links, "src").persist()
-    visited = cut_lineage(spark.range(1).select(F.lit(start).cast("bigint").alias("id"), F.lit(0).alias("hops")))
-    frontier = visited
+    side = split_by_hot_keys(adjacency(edges), "src").persist()
+    frontier = cut_lineage(spark.range(1).select(F.lit(start).cast("bigint").alias("id"), F.lit(0).alias("hops")))
+    levels = [frontier]
     hops = 0
     while max_hops is None or hops < max_hops:
-        size = frontier.count()
-        if size == 0:
-            break
-        f = frontier.select(F.col("id").alias("src"))
-        if size <= FRONTIER_BROADCAST_ROWS:
-            reached = side.hot.unionByName(side.cold).join(F.broadcast(f), "src")
-        else:
-            reached = join_split(side, f)
         hops += 1
+        visited = reduce(DataFrame.unionByName, levels)
+        reached = join_split(side, frontier.select(F.col("id").alias("src")))
         nxt = reached.select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti")
         frontier = cut_lineage(nxt.select("id", F.lit(hops).alias("hops")))
-        visited = cut_lineage(visited.unionByName(frontier))
+        if frontier.isEmpty():
+            break
+        levels = [*levels, frontier] if len(levels) < LEVELS_APART else [cut_lineage(visited), frontier]
     side.unpersist()
-    return visited
+    return reduce(DataFrame.unionByName, levels)
 
 
 # --------------------------------------------------------------------------
@@ -509,25 +505,24 @@ def hits(edges: DataFrame, vertices: DataFrame, rounds: int = 20) -> DataFrame:
     Links are distinct pairs (self-loops kept).  Each round sets
     ``a[j] = sum of h[i] over links i->j`` and then ``h[i] = sum of a[j]``,
     each divided by its Euclidean norm (a zero vector stays zero).  Every
-    half-round is one job: the unnormalised scores of linked pages are
-    checkpointed while the same pass measures their norm, which the next
-    half-round applies.  Pages without links score 0 and join in at the end.
+    half-round checkpoints the unnormalised scores of linked pages and reads
+    their norm from there, which the next half-round applies.  Pages without links score 0 and join in at the end.
     """
     links = adjacency(edges)
     by_src = split_by_hot_keys(links, "src").persist()
     by_dst = split_by_hot_keys(links, "dst").persist()
-    h = by_src.cold.unionByName(by_src.hot).select(F.col("src").alias("id")).distinct()
+    h = by_src.rows().select(F.col("src").alias("id")).distinct()
     h = h.select("id", F.lit(1.0).alias("hub"))
     h_scale = 1.0
     a, a_scale = None, 1.0
-    for k in range(rounds):
+    for _ in range(rounds):
         hub = h.select(F.col("id").alias("src"), (F.col("hub") * F.lit(h_scale)).alias("hub"))
         a = join_split(by_src, hub).groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("authority"))
-        a, m = _checkpoint_observed(a, f"auth{k}", _norm("authority"))
+        a, m = _checkpoint_measured(a, _norm("authority"))
         a_scale = 1.0 / m["norm"] if m["norm"] else 0.0
         auth = a.select(F.col("id").alias("dst"), (F.col("authority") * F.lit(a_scale)).alias("authority"))
         h = join_split(by_dst, auth).groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("hub"))
-        h, m = _checkpoint_observed(h, f"hub{k}", _norm("hub"))
+        h, m = _checkpoint_measured(h, _norm("hub"))
         h_scale = 1.0 / m["norm"] if m["norm"] else 0.0
     by_src.unpersist()
     by_dst.unpersist()

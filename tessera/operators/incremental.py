@@ -1,16 +1,14 @@
 """Stored tables kept up to date as whole input files arrive in batches.
 
-Each stored table is a ``VersionedStore`` with two parquet tables per version:
-the merged result and ``applied``, the list of source files already merged.
-A batch drops the files already applied (so a file delivered again changes
-nothing), merges the rest into the current result, and commits both tables
-as one new version.  A batch that fails before its commit leaves the
-previous version current, so every batch is all or nothing.
-
-The merge is a keyed full outer join of the stored rows with the batch's
-partial result, then one rewrite of the table; both sides are shuffled on the
-key, so the cost per batch grows with the stored table and the batch, never
-with the history of batches.
+Each stored table is a ``VersionedStore`` to which every batch adds one part:
+its own summary, and ``applied``, the source files it read.  A batch drops the
+files already applied (so a file delivered again changes nothing) and commits
+the rest, so it writes an amount set by the batch, not by the table.  A batch
+that fails before its commit leaves nothing behind, so every batch is all or
+nothing.
+
+Reading combines the parts by key.  ``compact`` replaces them by one whole
+version; run it now and then, between batches, to keep reads short.
 """
 
 from __future__ import annotations
@@ -27,7 +25,11 @@ APPLIED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType(), Fals
 
 
 class IncrementalTable:
-    """A stored result table merged batch by batch, keyed by ``keys``."""
+    """A stored result to which each batch of files adds its ``summarize`` rows.
+
+    ``combine`` turns the rows of all batches into the result; it must give
+    the same for any grouping of the files into batches.
+    """
 
     def __init__(
         self,
@@ -35,19 +37,18 @@ class IncrementalTable:
         path: str,
         schema: T.StructType,
         summarize: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
         side_outputs: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]] | None = None,
     ):
-        self.spark = spark
         self.store = VersionedStore(spark, path)
         self.schema = schema
         self.summarize = summarize
-        self.merge = merge
+        self.combine = combine
         # Tables that accumulate rows per batch, e.g. a quarantine of bad lines.
         self.side_outputs = side_outputs or {}
 
     def current(self) -> DataFrame:
-        return self.store.read("result", self.schema)
+        return self.combine(self.store.read("result", self.schema)).select(*self.schema.names)
 
     def applied(self) -> DataFrame:
         return self.store.read("applied", APPLIED_SCHEMA)
@@ -56,82 +57,31 @@ class IncrementalTable:
         return self.store.read(name, self.side_outputs[name][0])
 
     def apply(self, batch: DataFrame) -> int | None:
-        """Merge the rows of not-yet-applied files of ``batch``; returns the new version.
+        """Add the rows of not-yet-applied files of ``batch``; returns the new version.
 
         ``batch`` must have a ``source_file`` column.  When every file of the
         batch was already applied nothing is written and None is returned.
+        Fails when another batch was committed in the meantime.
         """
-        applied = self.applied()
-        fresh = batch.join(applied, "source_file", "left_anti")
+        version = self.store.latest_version() or 0
+        fresh = batch.join(self.applied(), "source_file", "left_anti")
         files = fresh.select("source_file").distinct()
-        if files.limit(1).count() == 0:
+        if files.isEmpty():
             return None
-        merged = self.merge(self.current(), self.summarize(fresh))
-        tables = {"result": merged.select(*self.schema.names), "applied": applied.unionByName(files)}
+        tables = {"result": self.summarize(fresh).select(*self.schema.names), "applied": files}
         for name, (schema, rows) in self.side_outputs.items():
-            tables[name] = self.side_output(name).unionByName(rows(fresh).select(*schema.names))
-        return self.store.commit(tables)
-
-
-def sum_merge(keys: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge by adding ``value`` per key."""
-
-    def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        j = stored.alias("s").join(delta.alias("d"), keys, "full_outer")
-        total = F.coalesce(F.col(f"s.{value}"), F.lit(0)) + F.coalesce(F.col(f"d.{value}"), F.lit(0))
-        return j.select(*keys, total.cast("bigint").alias(value))
-
-    return merge
-
-
-def max_merge(keys: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge keeping the larger ``value`` per key (a stored value is only raised)."""
-
-    def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        j = stored.alias("s").join(delta.alias("d"), keys, "full_outer")
-        return j.select(*keys, F.greatest(F.col(f"s.{value}"), F.col(f"d.{value}")).alias(value))
-
-    return merge
-
-
-def insert_new_merge(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge adding only keys not stored yet."""
-
-    def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        return stored.unionByName(delta.select(*keys).distinct().join(stored, keys, "left_anti"))
-
-    return merge
-
-
-def concat_merge(key: str, value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge array values per key, keeping them sorted (duplicates kept)."""
-
-    def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        j = stored.alias("s").join(delta.alias("d"), key, "full_outer")
-        empty = F.array().cast("array<string>")
-        both = F.concat(F.coalesce(F.col(f"s.{value}"), empty), F.coalesce(F.col(f"d.{value}"), empty))
-        return j.select(key, F.array_sort(both).alias(value))
-
-    return merge
-
+            tables[name] = rows(fresh).select(*schema.names)
+        return self.store.commit(tables, part=True, after=version)
 
-def latest_merge(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge device sightings: latest time (then largest line id) wins; counts add."""
+    def compact(self) -> int:
+        """Write the combined result as one whole version; returns that version."""
+        version = self.store.latest_version() or 0
+        tables = {"result": self.current(), "applied": self.applied()}
+        tables |= {name: self.side_output(name) for name in self.side_outputs}
+        return self.store.commit(tables, after=version)
 
-    def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        j = stored.alias("s").join(delta.alias("d"), key, "full_outer")
-        s_last = F.struct(F.col("s.last_seen"), F.col("s.last_line_id"), F.col("s.last_ap"))
-        d_last = F.struct(F.col("d.last_seen"), F.col("d.last_line_id"), F.col("d.last_ap"))
-        best = F.when(F.col("s.last_seen").isNull(), d_last).when(
-            F.col("d.last_seen").isNull(), s_last
-        ).otherwise(F.greatest(s_last, d_last))
-        lines = F.coalesce(F.col("s.lines"), F.lit(0)) + F.coalesce(F.col("d.lines"), F.lit(0))
-        return j.select(
-            key,
-            best["last_seen"].alias("last_seen"),
-            best["last_line_id"].alias("last_line_id"),
-            best["last_ap"].alias("last_ap"),
-            lines.cast("bigint").alias("lines"),
-        )
 
-    return merge
+def latest_sighting(parts: DataFrame) -> DataFrame:
+    """Per device the sighting with the latest time (then largest line id); lines add up."""
+    last = F.max(F.struct("last_seen", "last_line_id", "last_ap")).alias("last")
+    return parts.groupBy("mac").agg(last, F.sum("lines").alias("lines")).select("mac", "last.*", "lines")

@@ -2,11 +2,11 @@
 
 A shuffle join sends every row of a key to one task.  When one page or phone
 number holds a third of all edges that task does a third of the work.  The
-join here first finds the hot keys of the large side: keys with at least
-``total / max_hot`` rows.  There can be at most ``max_hot`` of them, so the
-matching rows of the small side (one per key) have a proven size bound and
-are broadcast; the hot part of the large side is then joined in place, with
-no shuffle, and only the cold part goes through an ordinary shuffle join.
+join here first finds the hot keys of the large side: the most frequent ones
+that hold enough rows to matter, at most ``max_hot``.  The matching rows of
+the small side (one per key) so have a proven size bound and are broadcast;
+the hot part of the large side is then joined in place, with no shuffle, and
+only the cold part goes through an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -40,28 +40,30 @@ class SplitSide:
         here, so each later sort-merge join only moves and sorts the other
         (one row per key) side.
         """
-        self.hot_keys = self.hot_keys.persist()
         self.hot = self.hot.persist()
         self.cold = self.cold.repartition(self.key).sortWithinPartitions(self.key).persist()
         return self
 
     def unpersist(self) -> None:
-        for df in (self.hot_keys, self.hot, self.cold):
-            df.unpersist()
+        self.hot.unpersist()
+        self.cold.unpersist()
+
+    def rows(self) -> DataFrame:
+        return self.hot.unionByName(self.cold) if self.has_hot else self.cold
+
+    def attach(self, small: DataFrame) -> "SplitSide":
+        """Both parts joined with ``small``, which has one row per key."""
+        hot_small = small.join(F.broadcast(self.hot_keys), self.key, "left_semi")
+        hot = self.hot.join(F.broadcast(hot_small), self.key)
+        return SplitSide(self.key, self.hot_keys, hot, self.cold.join(small, self.key), self.has_hot)
 
 
 def hot_keys(
     df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT, min_rows: int = DEFAULT_MIN_HOT_ROWS
 ) -> DataFrame:
-    """Keys holding at least ``rows / max_hot`` and ``min_rows`` rows.
-
-    There can never be more than ``max_hot`` of them.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("__t"))
-    threshold = F.greatest(F.ceil(F.col("__t") / F.lit(max_hot)), F.lit(max(1, min_rows)))
-    hot = counts.crossJoin(F.broadcast(total)).where(F.col("__n") >= threshold)
-    return hot.select(key)
+    """The ``max_hot`` keys with the most rows, of those with at least ``min_rows``."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_rows)
+    return counts.orderBy(F.desc("__n")).limit(max_hot).select(key)
 
 
 def split_by_hot_keys(
@@ -69,56 +71,37 @@ def split_by_hot_keys(
 ) -> SplitSide:
     """Split ``df`` on ``key`` into rows of hot keys and the rest.
 
-    The hot-key table is computed once (one small job); when it is empty the
-    split is skipped and joins fall back to Spark's own plan.
+    One small job finds the hot keys, of which at most ``max_hot`` reach the
+    driver; without any, joins are left to Spark's own plan.
     """
-    hk = hot_keys(df, key, max_hot, min_rows).persist()
-    if hk.limit(1).count() == 0:
-        return SplitSide(key, hk, df.limit(0), df, has_hot=False)
-    hot = df.join(F.broadcast(hk), key, "left_semi")
-    cold = df.join(F.broadcast(hk), key, "left_anti")
-    return SplitSide(key, hk, hot, cold)
+    found = hot_keys(df, key, max_hot, min_rows).collect()
+    keys = df.sparkSession.createDataFrame(found, df.select(key).schema)
+    if not found:
+        return SplitSide(key, keys, df.limit(0), df, has_hot=False)
+    hot = df.join(F.broadcast(keys), key, "left_semi")
+    cold = df.join(F.broadcast(keys), key, "left_anti")
+    return SplitSide(key, keys, hot, cold)
 
 
-def join_split(side: SplitSide, small: DataFrame, small_key: str | None = None) -> DataFrame:
+def join_split(side: SplitSide, small: DataFrame) -> DataFrame:
     """``side ⋈ small`` on the side's key; ``small`` has one row per key.
 
     Rows of hot keys meet a broadcast of the (at most ``max_hot``) matching
     rows of ``small``; the rest use a shuffle join chosen by Spark.
     """
-    small_key = small_key or side.key
-    small = small if small_key == side.key else small.withColumnRenamed(small_key, side.key)
-    if not side.has_hot:
-        return side.cold.join(small, side.key)
-    hot_small = small.join(F.broadcast(side.hot_keys), side.key, "left_semi")
-    hot_part = side.hot.join(F.broadcast(hot_small), side.key)
-    cold_part = side.cold.join(small, side.key)
-    return hot_part.unionByName(cold_part)
+    return side.attach(small).rows()
 
 
 def skew_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    counts: DataFrame,
-    count_col: str,
     max_hot: int = DEFAULT_MAX_HOT,
     min_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """``big ⋈ small`` on ``key`` (inner), with hot keys joined by broadcast.
 
-    ``counts`` holds, per key, the number of ``big`` rows (``count_col``).
-    Keys with at least ``total / max_hot`` and ``min_rows`` rows are hot: at
-    most ``max_hot`` exist, so their ``small`` rows are broadcast and the hot
-    ``big`` rows are joined where they are.  The other ``big`` rows drop the
-    hot keys through a broadcast anti join before they are shuffled, so no
-    hot key ever reaches a single shuffle partition.  Nothing is computed
-    ahead: the whole join is one lazy plan.
+    ``big`` is read once to find its hot keys and again to join, so pass it
+    checkpointed when it is costly to compute.
     """
-    total = counts.agg(F.sum(count_col).alias("__t"))
-    threshold = F.greatest(F.ceil(F.col("__t") / F.lit(max_hot)), F.lit(max(1, min_rows)))
-    hot = counts.crossJoin(F.broadcast(total)).where(F.col(count_col) >= threshold).select(key)
-    hot_small = small.join(F.broadcast(hot), key, "left_semi")
-    hot_part = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_small), key)
-    cold_part = big.join(F.broadcast(hot), key, "left_anti").join(small, key)
-    return hot_part.unionByName(cold_part)
+    return join_split(split_by_hot_keys(big, key, max_hot, min_rows), small)

@@ -3,12 +3,13 @@ near-duplicate detection."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 # log2 of the HLL sketch's bucket count; 2^16 buckets give a relative
 # standard error of about 0.4%.  Small groups stay in the sketch's compact
 # list form, so a group costs memory in proportion to its own size.
@@ -26,53 +27,25 @@ def approx_quantiles(col: str, probabilities: list[float], accuracy: int = 2000)
     return F.percentile_approx(col, probabilities, accuracy)
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            local = batch["word"].value_counts()
-            counts = local if counts is None else counts.add(local, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, capacity)
-            yield pd.DataFrame({"word": counts.index.astype(object), "count": counts.to_numpy("int64")})
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, each lowered by the (capacity+1)-th count."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(
-    words: DataFrame, support: float = 0.001, lower: float = 0.0005, capacity: int = 20_000
+    words: DataFrame, support: float = 0.001, lower: float = 0.0005, capacity: int = 100_000
 ) -> DataFrame:
     """Tokens occurring in at least ``support`` of all tokens, with estimated counts.
 
-    Each task folds its tokens into a Misra-Gries summary of at most
-    ``capacity`` counters; summaries are mergeable, so adding them up per word
-    undercounts any word by at most ``T / (capacity + 1)`` for ``T`` tokens.
-    Only ``capacity`` rows per task are shuffled, whatever the vocabulary.
-    Words whose estimate reaches the midpoint of ``lower`` and ``support``
-    are reported, which keeps every word at ``support`` and none below
-    ``lower`` while ``1 / (capacity + 1)`` is below half their gap.
-    Returns ``word, count_estimate``.
+    Each task folds its tokens into a frequency sketch of about ``capacity``
+    counters, whatever the vocabulary, and the sketches are merged.  An
+    estimate is off by at most ``3.5 / capacity`` of all tokens.  Words whose
+    estimate reaches the midpoint of ``lower`` and ``support`` are reported,
+    which keeps every word at ``support`` and none below ``lower`` while that
+    error is below half their gap.  Returns ``word, count_estimate``.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count_estimate"))
-    total = words.agg(F.count(F.lit(1)).alias("__t"))
     cut = (support + lower) / 2.0
-    return (
-        merged.crossJoin(F.broadcast(total))
-        .where(F.col("count_estimate") >= F.lit(cut) * F.col("__t"))
-        .select("word", F.col("count_estimate").cast("double").alias("count_estimate"))
+    # No more words than this can reach the cut, but for the sketch's error.
+    most = min(capacity, ceil(2 / cut))
+    top = F.expr(f"approx_top_k(word, {most}, {capacity})")
+    found = words.agg(F.count("word").alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(cut) * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("count_estimate")
     )
 
 
@@ -127,7 +100,8 @@ def near_duplicates(
     # Lines with the same shingle set share a group id (two independent
     # 64-bit hashes of the set).  Members stay one row each, so no group is
     # ever gathered into a single record.
-    values = values.withColumn("gid", F.struct(F.xxhash64("sh").alias("h1"), F.hash("sh").alias("h2"))).persist()
+    values = values.withColumn("gid", F.struct(F.xxhash64("sh").alias("h1"), F.hash("sh").alias("h2")))
+    values = cut_lineage(values)
     members = values.select("gid", col)
     groups = values.select("gid", "sh").dropDuplicates(["gid"])
 

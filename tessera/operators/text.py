@@ -13,6 +13,7 @@ import regex
 
 from tessera.functions.text import tokens
 from tessera.operators.joins import skew_join
+from tessera.session import cut_lineage
 
 
 def tokenize(df: DataFrame, col: str = "value", word: str = "word") -> DataFrame:
@@ -68,12 +69,12 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 
 def tfidf(df: DataFrame, doc: str = "source_file", col: str = "value") -> DataFrame:
     """tf * ln(F / df) of every token in every document."""
-    tf = term_frequencies(df, doc, col)
+    tf = cut_lineage(term_frequencies(df, doc, col))
     dfreq = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     docs = df.agg(F.countDistinct(doc).alias("__docs"))
     # A word found in most documents has one tf row per document: such hot
     # words meet a broadcast of their (bounded) document-frequency rows.
-    scored = skew_join(tf, dfreq, "word", dfreq, "df").crossJoin(F.broadcast(docs))
+    scored = skew_join(tf, dfreq, "word").crossJoin(F.broadcast(docs))
     return scored.select(
         doc,
         "word",

@@ -17,7 +17,7 @@ from tessera.functions.records import from_wall_micros, log_fields, wall_micros
 from tessera.functions.text import parent_dir
 from tessera.operators import ordered, sketches
 from tessera.operators.aggregates import count_skipped
-from tessera.operators.incremental import IncrementalTable, latest_merge
+from tessera.operators.incremental import IncrementalTable, latest_sighting
 from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_counts, write_values
@@ -330,7 +330,7 @@ def device_registry_store(spark: SparkSession, path: str) -> IncrementalTable:
             T.StructField("lines", T.LongType()),
         ]
     )
-    return IncrementalTable(spark, path, schema, device_summary, latest_merge("mac"))
+    return IncrementalTable(spark, path, schema, device_summary, latest_sighting)
 
 
 ORACLES = {

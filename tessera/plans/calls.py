@@ -15,7 +15,7 @@ from tessera.functions.text import split_fields
 from tessera.operators import sketches
 from tessera.operators.aggregates import concat_by_key, count_skipped, top_n
 from tessera.operators.graph import connected_components
-from tessera.operators.incremental import IncrementalTable, concat_merge
+from tessera.operators.incremental import IncrementalTable
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
@@ -219,23 +219,17 @@ def call_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return comp.select(F.col("id").alias("number"), "component")
 
 
-def call_index_summary(batch: DataFrame) -> DataFrame:
-    """Per callee in a batch: its callers as a sorted array (duplicates kept)."""
-    c = parse_call_pairs(batch)
-    return c.groupBy(F.col("callee").alias("key")).agg(F.array_sort(F.collect_list("caller")).alias("callers"))
-
+def call_index_store(spark: SparkSession, path: str) -> IncrementalTable:
+    """A stored inverted index with one row ``key, value`` (callee, caller) per posting.
 
-def postings_from_callers(index: DataFrame) -> DataFrame:
-    """Bar-terminated posting strings from ``key, callers`` arrays."""
-    return index.select("key", F.concat(F.array_join("callers", "|"), F.lit("|")).alias("postings"))
+    ``concat_by_key`` builds the posting strings when the index is read.
+    """
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
+    def postings(batch: DataFrame) -> DataFrame:
+        return reverse_pairs(parse_call_pairs(batch), "caller", "callee")
 
-def call_index_store(spark: SparkSession, path: str) -> IncrementalTable:
-    """A stored inverted index ``key, callers``; each batch of files merges its postings."""
-    schema = T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("callers", T.ArrayType(T.StringType()))]
-    )
-    return IncrementalTable(spark, path, schema, call_index_summary, concat_merge("key", "callers"))
+    return IncrementalTable(spark, path, schema, postings, lambda parts: parts)
 
 
 ORACLES = {

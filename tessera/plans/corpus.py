@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from tessera.operators import ordered, sketches
 from tessera.operators import text as textops
-from tessera.operators.aggregates import top_n
-from tessera.operators.incremental import IncrementalTable, insert_new_merge, sum_merge
+from tessera.operators.aggregates import distinct_rows, sum_by_key, top_n
+from tessera.operators.incremental import IncrementalTable
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_key_value, write_lines
 from tessera.sources.text import load_table, read_lines
@@ -282,13 +282,13 @@ __all__ = [
 def word_count_store(spark: SparkSession, path: str) -> IncrementalTable:
     """A stored ``word, count`` table; each batch of whole files adds its counts."""
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    return IncrementalTable(spark, path, schema, textops.word_count, sum_merge(["word"], "count"))
+    return IncrementalTable(spark, path, schema, textops.word_count, lambda parts: sum_by_key(parts, "word", "count", "count"))
 
 
 def distinct_line_store(spark: SparkSession, path: str) -> IncrementalTable:
-    """A stored set of distinct lines; each batch inserts only unseen lines."""
+    """A stored set of distinct lines; each batch adds its own."""
     schema = T.StructType([T.StructField("value", T.StringType())])
-    return IncrementalTable(spark, path, schema, textops.dedup_lines, insert_new_merge(["value"]))
+    return IncrementalTable(spark, path, schema, textops.dedup_lines, distinct_rows)
 
 
 # Reference SQL for DuckDB, keyed by query name, for the tests.

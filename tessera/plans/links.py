@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
@@ -27,7 +26,7 @@ from tessera.operators.records import (
     start_rank_rejects as start_rank_rejects_op,
     usable_start_ranks,
 )
-from tessera.session import scratch_path, stable_dir
+from tessera.session import cut_lineage, scratch_path, stable_dir
 from tessera.sources.sinks import ReplacingOutput, key_value_line, six_decimals, write_lines
 from tessera.sources.text import load_table, parse_matrix, read_lines, with_dataset
 
@@ -178,19 +177,23 @@ FROM v WHERE v.id NOT IN (SELECT src FROM e)
 """
 
 
+def page_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of V: ``id, in_catalog, out_links, in_links`` (valid lines), in one aggregation."""
+
+    def seen(page: str, listed: bool, outs: int, ins: int) -> Column:
+        columns = [F.col(page).alias("id"), F.lit(listed).alias("listed"), F.lit(outs).alias("outs"), F.lit(ins).alias("ins")]
+        return F.struct(*columns)
+
+    ends = edges(spark, root).select(F.inline(F.array(seen("src", False, 1, 0), seen("dst", False, 0, 1))))
+    listed = catalog(spark, root).where(F.col("page_id").isNotNull()).select(F.inline(F.array(seen("page_id", True, 0, 0))))
+    return ends.unionByName(listed).groupBy("id").agg(
+        F.max("listed").alias("in_catalog"), F.sum("outs").alias("out_links"), F.sum("ins").alias("in_links")
+    )
+
+
 def dangling_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages of V that are the source of no valid line."""
-    e = edges(spark, root)
-    v = vertices(spark, root, e)
-    srcs = e.select(F.col("src").alias("id")).distinct()
-    ins = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
-    cat = catalog(spark, root).select(F.col("page_id").alias("id"), F.lit(True).alias("__cat")).distinct()
-    d = v.join(srcs, "id", "left_anti").join(cat, "id", "left").join(ins, "id", "left")
-    return d.select(
-        "id",
-        F.coalesce(F.col("__cat"), F.lit(False)).alias("in_catalog"),
-        F.coalesce(F.col("in_links"), F.lit(0)).cast("bigint").alias("in_links"),
-    )
+    return page_links(spark, root).where(F.col("out_links") == 0).select("id", "in_catalog", "in_links")
 
 
 GRAPH_STATS_SQL = f"""
@@ -207,24 +210,14 @@ SELECT CAST((SELECT count(*) FROM v) AS BIGINT) AS vertices,
 
 def link_graph_stats(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary: vertices, valid and rejected lines, links, loops, dangling, isolated."""
-    lines = edge_lines(spark, root)
-    e = parse_edges(lines).persist()
-    v = vertices(spark, root, e)
-    links = graph.adjacency(e)
-    srcs = e.select(F.col("src").alias("id")).distinct()
-    dsts = e.select(F.col("dst").alias("id")).distinct()
-    flags = v.join(srcs.withColumn("__out", F.lit(True)), "id", "left").join(
-        dsts.withColumn("__in", F.lit(True)), "id", "left"
-    )
-    per_vertex = flags.agg(
+    per_vertex = page_links(spark, root).agg(
         F.count(F.lit(1)).alias("vertices"),
-        F.count_if(F.col("__out").isNull()).cast("bigint").alias("dangling"),
-        F.count_if(F.col("__out").isNull() & F.col("__in").isNull()).cast("bigint").alias("isolated"),
-    )
-    per_line = lines.agg(F.count(F.lit(1)).alias("__all")).crossJoin(
-        e.agg(F.count(F.lit(1)).alias("valid_lines"))
+        F.coalesce(F.sum("out_links"), F.lit(0)).alias("valid_lines"),
+        F.count_if(F.col("out_links") == 0).cast("bigint").alias("dangling"),
+        F.count_if((F.col("out_links") == 0) & (F.col("in_links") == 0)).cast("bigint").alias("isolated"),
     )
-    per_link = links.agg(
+    per_line = edge_lines(spark, root).agg(F.count(F.lit(1)).alias("__all"))
+    per_link = graph.adjacency(edges(spark, root)).agg(
         F.count(F.lit(1)).alias("distinct_links"),
         F.count_if(F.col("src") == F.col("dst")).cast("bigint").alias("self_loops"),
     )
@@ -289,9 +282,8 @@ def host_link_graph(spark: SparkSession, root: str) -> DataFrame:
     # Hub pages receive a large share of the links: the join on the target
     # page splits those hot keys off and broadcasts their host rows.
     with_from = pairs.join(hosts.select(F.col("page_id").alias("src"), F.col("host").alias("from_host")), "src")
-    fan_in = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("__pairs"))
     to_hosts = hosts.select(F.col("page_id").alias("dst"), F.col("host").alias("to_host"))
-    j = skew_join(with_from, to_hosts, "dst", fan_in, "__pairs")
+    j = skew_join(cut_lineage(with_from), to_hosts, "dst")
     return j.groupBy("from_host", "to_host").agg(
         F.sum("__n").cast("bigint").alias("links"), F.count(F.lit(1)).alias("page_pairs")
     )
@@ -337,14 +329,14 @@ PAGERANK_FROM_START_SQL = rank_steps_sql(
 
 
 def graph_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Valid edges (``src, dst``) and V, kept in executor memory (spilling to disk).
+    """Valid edges (``src, dst``) and V, checkpointed.
 
     The iterative jobs read the edge list many times; parsing the text lines
     once and keeping 16 bytes per edge avoids re-reading and re-parsing the
     input on every pass.
     """
-    e = edges(spark, root).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    return e, vertices(spark, root, e).persist(StorageLevel.MEMORY_AND_DISK)
+    e = cut_lineage(edges(spark, root).select("src", "dst"))
+    return e, cut_lineage(vertices(spark, root, e))
 
 
 def rank_job(spark: SparkSession, root: str, **kwargs) -> DataFrame:
@@ -484,7 +476,6 @@ def dense_matrix_rows(spark: SparkSession, root: str) -> DataFrame:
     in the number of pages by nature.
     """
     e, v = graph_inputs(spark, root)
-    v = v.persist()
     out = scratch_path(spark, "dense-matrix")
     write_lines(graph.dense_matrix_lines(e, v).orderBy("i"), out, F.col("value"))
     cells = parse_matrix(read_lines(spark, out))
@@ -515,8 +506,7 @@ def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
 
 def hop_distance_from_hub(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     """Fewest directed hops from page ``start`` to every page it reaches."""
-    e = edges(spark, root).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    return graph.hop_distance(spark, e, start).select("id", F.col("hops").cast("int"))
+    return graph.hop_distance(spark, edges(spark, root), start).select("id", F.col("hops").cast("int"))
 
 
 def hits_scores(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import sketches
-from tessera.operators.incremental import IncrementalTable, max_merge
+from tessera.operators.incremental import IncrementalTable
 from tessera.operators.aggregates import max_by_key
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
 from tessera.session import scratch_path
@@ -418,7 +418,7 @@ REJECT_SCHEMA = T.StructType(
 
 
 def max_temperature_store(spark: SparkSession, path: str) -> IncrementalTable:
-    """Stored yearly maxima, raised only when a batch beats them; bad lines quarantined."""
+    """Stored yearly maxima over all batches; bad lines quarantined."""
     schema = T.StructType(
         [T.StructField("year", T.StringType()), T.StructField("max_temperature", T.IntegerType())]
     )
@@ -427,7 +427,7 @@ def max_temperature_store(spark: SparkSession, path: str) -> IncrementalTable:
         path,
         schema,
         lambda batch: yearly_maximum(batch, "skip"),
-        max_merge(["year"], "max_temperature"),
+        lambda parts: max_by_key(parts, "year", "max_temperature", "max_temperature"),
         side_outputs={"quarantine": (REJECT_SCHEMA, weather_rejects)},
     )
 

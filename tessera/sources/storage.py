@@ -1,8 +1,9 @@
 """Durable, all-or-nothing stored tables on any Hadoop-compatible file system.
 
 A stored table is a folder of immutable versions.  Each version holds one or
-more parquet tables (for example the merged counts and the list of files
-already applied).  A version becomes visible only when its commit marker is
+more parquet tables (for example a batch's counts and the list of files it
+read).  A version is either whole, or a part that adds its rows to those of
+the version before it.  A version becomes visible only when its commit marker is
 created, after every table of the version has been written, so a batch that
 fails part-way leaves the previous version as the current one.  Old versions
 are kept; nothing is ever deleted.  A marker is named by its version alone
@@ -87,29 +88,41 @@ class VersionedStore:
     def _folder(self, version: int, attempt: str) -> str:
         return f"{self.root}/v{version:010d}-{attempt}"
 
-    def current_folder(self) -> str | None:
+    def _current_folders(self) -> list[str]:
+        """The newest whole version and the parts added since, newest first."""
+        folders = []
         for marker in self._markers():
-            attempt = self._fs.read_marker(f"{self.root}/{COMMITS}/{marker}")
+            attempt, _, part = self._fs.read_marker(f"{self.root}/{COMMITS}/{marker}").partition(" ")
             if attempt:  # an empty marker is left by a writer that died creating it
-                return self._folder(int(marker), attempt)
-        return None
+                folders.append(self._folder(int(marker), attempt))
+                if not part:
+                    break
+        return folders
+
+    def current_folder(self) -> str | None:
+        folders = self._current_folders()
+        return folders[0] if folders else None
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Table ``name`` of the current version, or an empty one with ``schema``."""
-        folder = self.current_folder()
-        if folder is None:
+        """Table ``name`` of the current version with its parts, or an empty one with ``schema``."""
+        folders = self._current_folders()
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{folder}/{name}")
+        return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
 
-    def commit(self, tables: dict[str, DataFrame], text: bool = False) -> int:
+    def commit(
+        self, tables: dict[str, DataFrame], text: bool = False, part: bool = False, after: int | None = None
+    ) -> int:
         """Write ``tables`` as the next version and make it current.
 
         The data is written first into a fresh attempt folder; the commit
         marker is created last, so readers never see a partial version.  With
         ``text=True`` each table must have one string column, written as lines.
+        With ``part=True`` the rows add to the current ones.  ``after`` is the
+        version (0 for none) that ``tables`` were computed from: the commit
+        fails if there is a later one.
         """
-        previous = self.latest_version()
-        version = 1 if previous is None else previous + 1
+        version = 1 + ((self.latest_version() or 0) if after is None else after)
         attempt = uuid.uuid4().hex
         folder = self._folder(version, attempt)
         for name, df in tables.items():
@@ -119,7 +132,7 @@ class VersionedStore:
             else:
                 writer.parquet(f"{folder}/{name}")
         self._fs.mkdirs(f"{self.root}/{COMMITS}")
-        if not self._fs.create_marker(f"{self.root}/{COMMITS}/{version:010d}", attempt):
+        if not self._fs.create_marker(f"{self.root}/{COMMITS}/{version:010d}", attempt + " part" * part):
             raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
         return version
 

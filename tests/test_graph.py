@@ -239,13 +239,12 @@ def test_hot_key_split_join_equals_plain_join(spark):
     assert got == want
 
 
-def test_lazy_skew_join_equals_plain_join(spark):
+def test_skew_join_equals_plain_join(spark):
     from tessera.operators.joins import skew_join
 
     big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)], "src bigint, dst bigint")
     small = spark.createDataFrame([(k, float(k)) for k in range(1, 45)], "src bigint, w double")
-    counts = big.groupBy("src").count()
-    got = skew_join(big, small, "src", counts, "count", max_hot=10, min_rows=50)
+    got = skew_join(big, small, "src", max_hot=10, min_rows=50)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     want = big.join(small, "src")

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import text as textops
-from tessera.plans import corpus, weather
+from tessera.operators.aggregates import concat_by_key
+from tessera.plans import calls, corpus, weather
 
 
 def lines(spark, rows):
@@ -52,3 +52,37 @@ def test_distinct_lines_and_maxima_stores(spark, scratch):
     mt.apply(lines(spark, [("w2", 0, line("1950", "+0005")), ("w2", 1, line("1951", "-0003"))]))
     assert dict(mt.current().collect()) == {"1950": 10, "1951": -3}
     assert [r.reason for r in mt.side_output("quarantine").collect()] == ["short"]
+
+
+def test_a_batch_writes_its_own_rows_only(spark, scratch):
+    store = corpus.word_count_store(spark, os.path.join(scratch, "wc"))
+    store.apply(lines(spark, [("f1", i, f"w{i} again") for i in range(500)]))
+    store.apply(lines(spark, [("f2", 0, "w1 new")]))
+    newest = store.store.current_folder()
+    assert sorted(map(tuple, spark.read.parquet(f"{newest}/result").collect())) == [("new", 1), ("w1", 1)]
+    before = sorted(map(tuple, store.current().collect()))
+    assert dict(before)["w1"] == 2 and len(before) == 502
+    store.compact()
+    assert sorted(map(tuple, store.current().collect())) == before
+    assert store.apply(lines(spark, [("f1", 0, "w0 again")])) is None
+    store.apply(lines(spark, [("f3", 0, "w1")]))
+    assert dict(store.current().collect())["w1"] == 3
+
+
+def test_a_batch_fails_when_another_was_committed_meanwhile(spark, scratch):
+    one, two = (corpus.word_count_store(spark, os.path.join(scratch, "wc")) for _ in range(2))
+    batch = lines(spark, [("f1", 0, "a")])
+    summarize = two.summarize
+    # The other writer applies the same file after this one has looked.
+    two.summarize = lambda fresh: one.apply(batch) and summarize(fresh)
+    with pytest.raises(RuntimeError):
+        two.apply(batch)
+    assert dict(one.current().collect()) == {"a": 1}
+
+
+def test_call_index_keeps_one_row_per_posting(spark, scratch):
+    store = calls.call_index_store(spark, os.path.join(scratch, "ix"))
+    store.apply(lines(spark, [("f1", 0, "b x"), ("f1", 4, "a x"), ("f1", 8, "alone")]))
+    store.apply(lines(spark, [("f2", 0, "a x"), ("f2", 4, " y")]))
+    assert store.current().count() == 4
+    assert dict(concat_by_key(store.current(), "key", "value").collect()) == {"x": "a|a|b|", "y": "|"}

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import map_slices, stored
@@ -49,16 +49,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _text_key(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint`` (as a signed 64-bit integer) of every row of ``docs``."""
+    """``id, key, fingerprint`` of every row of ``docs``: its text's hash and SimHash, both as signed 64-bit integers."""
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
-        prints = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-        return pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+        prints = np.array([fingerprint(t, shingle_words) for t in batch.column(2).to_pylist()], np.uint64)
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], ["id", "key", "fingerprint"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    return map_slices(rows, compute, f"id {kind}, fingerprint bigint")
+    rows = docs.select(F.col(id_column).alias("id"), _text_key(text).alias("key"), F.col(text).alias("text"))
+    return map_slices(rows, compute, f"id {kind}, key bigint, fingerprint bigint")
 
 
 def _quarters(prints: np.ndarray) -> np.ndarray:
@@ -151,6 +155,17 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_RO
     return pairs.groupBy("low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
+def _first_rows(rows: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    """``fingerprint, first``: the row (``id, key``) with the smallest id in each fingerprint's component."""
+    first = F.struct(F.col("id").isNull().alias("nameless"), "id", "key")
+    distinct = rows.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    roots = component_roots(near_links(distinct.select("fingerprint"), radius, tile_rows))
+    member = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    member = member.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    least = member.groupBy("root").agg(F.min("first").alias("first"))
+    return member.select("fingerprint", "root").join(least, "root").select("fingerprint", "first")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -168,12 +183,7 @@ def near_duplicates(
     often as given.  Other columns are not read.
     """
     rows = stored(fingerprints(docs, id_column, text, shingle_words), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = component_roots(near_links(distinct.select("fingerprint"), radius, tile_rows))
-    member = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    member = member.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = member.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = member.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id")
+    labels = _first_rows(rows, radius, tile_rows).select("fingerprint", F.col("first.id").alias("component_id"))
     return rows.join(labels, "fingerprint").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -182,9 +192,11 @@ def near_duplicates(
 def keep_one(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the smallest id.
 
-    Rows that repeat that id count as one document, and one of them stays.
+    Rows that repeat id and text count as one document, and one of them stays;
+    different texts under one id are judged apart.
     """
-    groups = near_duplicates(docs, id_column, text)
-    keep = groups.select(F.col("component_id").alias("__keep")).distinct()
-    stay = docs.join(keep, F.col(id_column).eqNullSafe(F.col("__keep")), "left_semi")
-    return stay.dropDuplicates([id_column])
+    rows = stored(fingerprints(docs, id_column, text), "fingerprints")
+    keep = _first_rows(rows, RADIUS, TILE_ROWS).select(F.col("first.id").alias("__id"), F.col("first.key").alias("__key")).distinct()
+    named = docs.withColumn("__text_key", _text_key(text))
+    stay = named.join(keep, F.col(id_column).eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left_semi")
+    return stay.dropDuplicates([id_column, "__text_key"]).select(*docs.columns)

@@ -160,6 +160,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd, tile_rows):
     assert Counter(tuple(r) for r in simhash.near_duplicates(df, tile_rows=tile_rows).collect()) == want
 
 
+def test_one_text_of_each_group_stays_even_under_a_shared_id(spark):
+    a, b = prose(21, 200), prose(22, 200)
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, b), (None, b), (4, None), (5, "")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (4, None)])
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in component_roots(links).collect()} == {(i, 0) for i in range(1, 61)}

@@ -18,6 +18,7 @@ WEATHER_LAYOUT = {
     "observed_at": (16, 12),
     "reading": (88, 5),
     "quality": (93, 1),
+    "dew_point": (94, 5),
 }
 # A line shorter than this cannot hold the reading and its quality code.
 WEATHER_MIN_LENGTH = 93
@@ -96,6 +97,14 @@ def weather_observed_at(value: Column | str) -> Column:
     )
 
 
+def weather_day(value: Column | str) -> Column:
+    """The yyyyMMdd date as DATE, NULL when not a real one."""
+    text = weather_part(value, "date")
+    year, month, day = (F.substring(text, start, n).cast("int") for start, n in ((1, 4), (5, 2), (7, 2)))
+    real = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike("^[0-9]{8}\\z"), real.cast("date"))
+
+
 def log_fields(value: Column | str) -> Column:
     """Fields of an access-point log line, split at single spaces."""
     return split_fields(_col(value), " ")

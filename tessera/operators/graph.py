@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tessera.operators.aggregates import normalize_sum, out_degree
-from tessera.operators.joins import SplitSide, join_split, split_by_hot_keys
+from tessera.operators.joins import SplitSide, join_split, skew_join, split_by_hot_keys
 from tessera.session import cut_lineage
 from tessera.sources.storage import VersionedStore
 
@@ -370,6 +370,8 @@ def pagerank(
     v = vertices.select("id").join(outs.withColumnRenamed("src", "id"), "id", "left")
     v = v.select("id", (F.col("out").isNull()).alias("dangling")).repartition("id").persist()
     n = v.count()
+    if not n:
+        return v.select("id", F.lit(0.0).alias("rank"))
     coef = outs.select("src", (F.lit(1.0) / F.col("out")).alias("coef"))
     side = split_by_hot_keys(links, "src").attach(coef).persist()
     dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")
@@ -462,6 +464,72 @@ def connected_components(
     )
 
 
+# --------------------------------------------------------------------------
+# Strongly connected components
+# --------------------------------------------------------------------------
+
+
+def _least_reaching(links: DataFrame) -> tuple[DataFrame, SplitSide, SplitSide]:
+    """For each end of ``links``: the least id that reaches it (``up``) and that it reaches (``down``).
+
+    Each step passes both along every link, until none changes.  Also returns
+    the links split by source and by target.
+    """
+    by_src, by_dst = split_by_hot_keys(links, "src").persist(), split_by_hot_keys(links, "dst").persist()
+    state = cut_lineage(vertex_table(links).select("id", F.col("id").alias("up"), F.col("id").alias("down")))
+    changed = 1
+    while changed:
+        up = join_split(by_src, state.select(F.col("id").alias("src"), "up"))
+        down = join_split(by_dst, state.select(F.col("id").alias("dst"), "down"))
+        up = up.groupBy(F.col("dst").alias("id")).agg(F.min("up").alias("__up"))
+        down = down.groupBy(F.col("src").alias("id")).agg(F.min("down").alias("__down"))
+        moved = F.coalesce(F.col("__up") < F.col("up"), F.lit(False)) | F.coalesce(F.col("__down") < F.col("down"), F.lit(False))
+        step = state.join(up, "id", "left").join(down, "id", "left").select(
+            "id", F.least("up", "__up").alias("up"), F.least("down", "__down").alias("down"), moved.alias("moved")
+        )
+        state, m = _checkpoint_measured(step, F.count_if("moved").alias("moved"))
+        state, changed = state.drop("moved"), m["moved"]
+    return state, by_src, by_dst
+
+
+def strongly_connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Groups of vertices that reach each other: ``id, component, closed``.
+
+    The component is its smallest id; it is closed when no link leaves it.
+    A vertex whose least ancestor is also its least descendant shares a cycle
+    with it, and so belongs to that vertex's component.  The members of any
+    other component agree in both, so links between vertices that differ are
+    dropped and the rest is searched again.  Steps per search grow with the
+    number of links on the longest shortest path.
+    """
+    links = cut_lineage(adjacency(edges))
+    open_links = links.where(F.col("src") != F.col("dst"))
+    found: list[DataFrame] = []
+    while not open_links.isEmpty():
+        state, by_src, by_dst = _least_reaching(open_links)
+        found.append(state.where(F.col("up") == F.col("down")).select("id", F.col("up").alias("component")))
+        unsettled = state.where(F.col("up") != F.col("down")).withColumn("part", F.struct("up", "down")).drop("up", "down")
+        from_open = cut_lineage(join_split(by_src, unsettled.withColumnsRenamed({"id": "src", "part": "from_part"})))
+        both = skew_join(from_open, unsettled.withColumnsRenamed({"id": "dst", "part": "to_part"}), "dst")
+        open_links = cut_lineage(both.where(F.col("from_part") == F.col("to_part")).select("src", "dst"))
+        by_src.unpersist()
+        by_dst.unpersist()
+    labels = vertices.select("id").distinct()
+    if found:
+        labels = labels.join(reduce(DataFrame.unionByName, found), "id", "left")
+        labels = labels.select("id", F.coalesce("component", "id").alias("component"))
+    else:
+        labels = labels.withColumn("component", F.col("id"))
+    labels = cut_lineage(labels)
+    from_label = cut_lineage(skew_join(links, labels.withColumnsRenamed({"id": "src", "component": "from_component"}), "src"))
+    ends = skew_join(from_label, labels.withColumnsRenamed({"id": "dst", "component": "to_component"}), "dst")
+    leaving = ends.where(F.col("from_component") != F.col("to_component")).select(F.col("from_component").alias("component"))
+    components = labels.select("component").distinct().join(leaving.distinct().withColumn("leaves", F.lit(True)), "component", "left")
+    return skew_join(labels, components.select("component", F.col("leaves").isNull().alias("closed")), "component").select(
+        "id", "component", "closed"
+    )
+
+
 # --------------------------------------------------------------------------
 # Traversal
 # --------------------------------------------------------------------------

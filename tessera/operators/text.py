@@ -3,6 +3,7 @@ document statistics and folding."""
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 import regex
 
-from tessera.functions.text import tokens
+from tessera.functions.text import TOKEN_SEPARATORS, tokens
+from tessera.operators.aggregates import top_n
 from tessera.operators.joins import skew_join
 from tessera.session import cut_lineage
 
@@ -117,6 +119,38 @@ def folded_word_count(counts: DataFrame) -> DataFrame:
     return folded.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+# The usual BM25 constants: how fast repeats of a word stop counting, and how
+# much a document's length matters.
+BM25_K1 = 1.2
+BM25_B = 0.75
+
+
+def search(df: DataFrame, query: str, n: int = 10, col: str = "value", doc: str = "source_file") -> DataFrame:
+    """The ``n`` documents that match ``query`` best by BM25: ``rank, <doc>, score``.
+
+    Words match when they fold alike; a repeated query word counts once.  One
+    aggregate per document holds its length and the count of each query word,
+    so no posting list is built.
+    """
+    words = sorted({fold_word(w) for w in re.split(TOKEN_SEPARATORS, query)} - {""})
+    counts = df.select(doc, F.explode(tokens(F.col(col))).alias("word")).groupBy(doc, "word").count()
+    folded = counts.select(doc, _fold("word").alias("word"), "count").where(F.col("word") != "")
+    names = [f"tf{i}" for i in range(len(words))]
+    hits = [F.sum(F.when(F.col("word") == w, F.col("count"))).alias(c) for w, c in zip(words, names, strict=True)]
+    documents = cut_lineage(folded.groupBy(doc).agg(F.sum("count").alias("length"), *hits))
+    totals = documents.agg(
+        F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean"), *[F.count(c).alias(f"d{c}") for c in names]
+    )
+    matching = documents.where(F.coalesce(*names, F.lit(0)) > 0).crossJoin(F.broadcast(totals))
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.col("mean"))
+    score = F.lit(0.0)
+    for c in names:
+        rarity = F.log(1 + (F.col("documents") - F.col(f"d{c}") + 0.5) / (F.col(f"d{c}") + 0.5))
+        score = score + F.coalesce(rarity * (BM25_K1 + 1) * F.col(c) / (F.col(c) + damping), F.lit(0.0))
+    scored = matching.select(doc, score.alias("score"))
+    return top_n(scored, [F.col("score").desc(), F.col(doc).asc()], n).select("rank", doc, "score")
+
+
 def line_frequency(df: DataFrame, col: str = "value", doc: str = "source_file") -> DataFrame:
     """Each distinct line with its number of rows and of distinct documents."""
     per_doc = df.groupBy(col, doc).agg(F.count(F.lit(1)).alias("n"))

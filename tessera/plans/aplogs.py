@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.records import from_wall_micros, log_fields, wall_micros
-from tessera.functions.text import parent_dir
+from tessera.functions.records import from_wall_micros, log_fields, normalized_mac, wall_micros
+from tessera.functions.text import field, parent_dir
 from tessera.operators import ordered, sketches
 from tessera.operators.aggregates import count_skipped
 from tessera.operators.incremental import IncrementalTable, latest_sighting
-from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines
+from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines, skip_malformed
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_counts, write_values
+from tessera.sources.storage import VersionedStore
 from tessera.sources.text import load_table, read_lines
 
 TABLE = "ap_log_lines"
@@ -333,7 +334,107 @@ def device_registry_store(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, schema, device_summary, latest_sighting)
 
 
+# -- radios -------------------------------------------------------------------
+
+CHANNEL_USAGE_SQL = f"""
+SELECT CASE WHEN contains(source_file, '/') THEN regexp_extract(source_file, '([^/]*)/[^/]*$', 1) ELSE '' END AS ap,
+       p[5] AS interface, CAST(reported_at AS DATE) AS day, CAST(count(DISTINCT line_id) AS BIGINT) AS lines
+FROM ({_KEPT}) GROUP BY 1, 2, 3
+"""
+
+
+def ap_channel_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per access point, radio interface and device day, each line id once."""
+    kept = skip_malformed(log_lines(spark, root), LOG_MIN_FIELDS).select(
+        "line_id",
+        parent_dir("source_file").alias("ap"),
+        field(log_fields("value"), 5).alias("interface"),
+        F.col("reported_at").cast("date").alias("day"),
+    )
+    once = kept.dropDuplicates(["line_id"])
+    return once.groupBy("ap", "interface", "day").agg(F.count(F.lit(1)).alias("lines"))
+
+
+# -- the typed archive --------------------------------------------------------
+
+LOG_ARCHIVE_SQL = f"""
+SELECT line_id, CAST(received_at AS DATE) AS day, reported_at, received_at, ap, p[4] AS subsystem, p[5] AS interface, mac,
+       CASE WHEN len(p) >= 8 THEN array_to_string(p[8:], ' ') END AS event
+FROM (SELECT DISTINCT ON (line_id) * FROM ({_KEPT}))
+"""
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        *[T.StructField(c, T.StringType()) for c in ("ap", "subsystem", "interface", "mac", "event")],
+    ]
+)
+ARCHIVE_REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_offset", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def typed_log_lines(lines: DataFrame) -> DataFrame:
+    """The columns of ``ARCHIVE_SCHEMA`` for every well-formed line."""
+    parts = log_fields("value")
+    event = F.when(F.size(parts) >= 8, F.array_join(F.slice(parts, 8, F.greatest(F.size(parts), F.lit(8))), " "))
+    return skip_malformed(lines, LOG_MIN_FIELDS).select(
+        "line_id",
+        F.col("received_at").cast("date").alias("day"),
+        "reported_at",
+        "received_at",
+        field(parts, 3).alias("ap"),
+        field(parts, 4).alias("subsystem"),
+        field(parts, 5).alias("interface"),
+        normalized_mac(parts).alias("mac"),
+        event.alias("event"),
+    )
+
+
+def run_log_archive_job(lines: DataFrame, archive: str) -> DataFrame:
+    """Add ``lines`` to the stored archive and return it; a line id enters once.
+
+    Typed lines are laid out by day, unreadable ones go to the archive's
+    ``rejects`` table with file and offset; both become visible together.  A
+    repeated run finds all its lines there and adds none.
+    """
+    store = VersionedStore(lines.sparkSession, archive)
+    version = store.latest_version()
+
+    def new(rows: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+        rows = rows.select(schema.names)
+        if version is not None:
+            known = store.read(table, schema, partitioned=table == "lines").select("line_id")
+            rows = rows.join(known, "line_id", "left_anti").select(schema.names)
+        return unique_lines(rows)
+
+    typed = new(typed_log_lines(lines), "lines", ARCHIVE_SCHEMA)
+    rejects = new(malformed(lines, LOG_MIN_FIELDS), "rejects", ARCHIVE_REJECT_SCHEMA)
+    # Rebalancing gives a day few files, and a busy day more than one task.
+    store.commit(
+        {"lines": typed.hint("rebalance", "day"), "rejects": rejects},
+        part=version is not None,
+        after=version or 0,
+        partition_by={"lines": "day"},
+    )
+    return store.read("lines", ARCHIVE_SCHEMA, partitioned=True)
+
+
+def log_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log lines as a typed archive partitioned by day, written and read back."""
+    return run_log_archive_job(log_lines(spark, root), scratch_path(spark, "log-archive"))
+
+
 ORACLES = {
+    "ap_channel_usage": (ap_channel_usage, CHANNEL_USAGE_SQL),
+    "log_archive_job": (log_archive_job, LOG_ARCHIVE_SQL),
     "log_field_extraction_job": (log_field_extraction_job, LOG_FIELDS_SQL),
     "log_skipped_count": (log_skipped_count, LOG_SKIPPED_SQL),
     "log_line_rejects": (log_line_rejects, LOG_REJECTS_SQL),

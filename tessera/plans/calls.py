@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import split_fields
+from tessera.functions.text import field, split_fields
 from tessera.operators import sketches
 from tessera.operators.aggregates import concat_by_key, count_skipped, top_n
 from tessera.operators.graph import connected_components
@@ -232,7 +232,75 @@ def call_index_store(spark: SparkSession, path: str) -> IncrementalTable:
     return IncrementalTable(spark, path, schema, postings, lambda parts: parts)
 
 
+# -- durations and repaired records -------------------------------------------
+
+CALL_DURATION_SQL = f"""
+SELECT callee, CAST(count(*) AS BIGINT) AS timed_calls, CAST(sum(CAST(seconds AS BIGINT)) AS BIGINT) AS total_seconds,
+       sum(CAST(seconds AS BIGINT)) / count(*) AS mean_seconds
+FROM (SELECT p[2] AS callee, p[3] AS seconds FROM (SELECT {_PARTS} AS p FROM call_pairs))
+WHERE callee <> '' AND regexp_full_match(seconds, '[0-9]{{1,9}}') GROUP BY callee
+"""
+SECONDS_PATTERN = "^[0-9]{1,9}\\z"
+
+
+def call_duration_by_callee(spark: SparkSession, root: str) -> DataFrame:
+    """Timed calls of every callee with their total and mean seconds."""
+    parts = split_fields("value", " ")
+    timed = call_lines(spark, root).select(field(parts, 2).alias("callee"), field(parts, 3).alias("seconds"))
+    timed = timed.where((F.col("callee") != "") & F.col("seconds").rlike(SECONDS_PATTERN))
+    totals = timed.groupBy("callee").agg(
+        F.count(F.lit(1)).alias("timed_calls"), F.sum(F.col("seconds").cast("bigint")).alias("total_seconds")
+    )
+    return totals.withColumn("mean_seconds", F.col("total_seconds") / F.col("timed_calls"))
+
+
+# Characters that part the fields of a call line in any of its styles: space, tab and full-width comma.
+CALL_SEPARATORS = " \t\uff0c"
+NUMBER_PATTERN = "^(?:\\+86)?[0-9]+\\z"
+CALL_RECORDS_SQL = f"""
+SELECT source_file, line_offset, regexp_replace(p[1], '^[+]86', '') AS caller, regexp_replace(p[2], '^[+]86', '') AS callee,
+       CASE WHEN regexp_full_match(p[3], '[0-9]{{1,9}}') THEN CAST(p[3] AS INTEGER) END AS seconds
+FROM (SELECT *, regexp_split_to_array(rtrim(value, '{CALL_SEPARATORS}'), '[{CALL_SEPARATORS}]+') AS p FROM call_pairs)
+WHERE regexp_full_match(p[1], '([+]86)?[0-9]+') AND regexp_full_match(p[2], '([+]86)?[0-9]+')
+"""
+
+
+def split_call_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed call records of the readable lines, and the unreadable lines.
+
+    Any run of separators parts two fields, and a number may carry the prefix
+    +86, which is removed.  A line is readable when it begins with two numbers.
+    """
+    parts = F.split(F.rtrim("value", F.lit(CALL_SEPARATORS)), f"[{CALL_SEPARATORS}]+", -1)
+    caller, callee, seconds = (F.get(parts, i) for i in range(3))
+    readable = F.coalesce(caller.rlike(NUMBER_PATTERN) & callee.rlike(NUMBER_PATTERN), F.lit(False))
+    records = lines.where(readable).select(
+        "source_file",
+        "line_offset",
+        F.regexp_replace(caller, "^\\+86", "").alias("caller"),
+        F.regexp_replace(callee, "^\\+86", "").alias("callee"),
+        F.when(seconds.rlike(SECONDS_PATTERN), seconds.try_cast("int")).alias("seconds"),
+    )
+    return records, lines.where(~readable).select("source_file", "line_offset", "value")
+
+
+def run_call_records_job(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
+    """Write the call records to ``output`` and the unreadable lines to ``quarantine``, both as parquet."""
+    records, rejects = split_call_records(lines)
+    rejects.write.mode("errorifexists").parquet(quarantine)
+    records.write.mode("errorifexists").parquet(output)
+    return lines.sparkSession.read.schema(records.schema).parquet(output)
+
+
+def call_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Call records of every separator and prefix style, written and read back."""
+    out = scratch_path(spark, "call-records")
+    return run_call_records_job(call_lines(spark, root), f"{out}/records", f"{out}/quarantine")
+
+
 ORACLES = {
+    "call_duration_by_callee": (call_duration_by_callee, CALL_DURATION_SQL),
+    "call_records_job": (call_records_job, CALL_RECORDS_SQL),
     "call_inverted_index_job": (call_inverted_index_job, INVERTED_INDEX_SQL),
     "call_pairs_skipped_count": (call_pairs_skipped_count, CALL_SKIPPED_SQL),
     "call_pair_rejects": (call_pair_rejects, CALL_REJECTS_SQL),

@@ -250,6 +250,11 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitters(textops.tokenize(corpus(spark, root)))
 
 
+def corpus_search(spark: SparkSession, root: str, query: str = "kel mar tor") -> DataFrame:
+    """The ten corpus files that match ``query`` best."""
+    return textops.search(corpus(spark, root), query)
+
+
 def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of distinct lines whose word 3-shingles have Jaccard >= 0.8."""
     return sketches.near_duplicates(corpus(spark, root))
@@ -259,6 +264,7 @@ __all__ = [
     "approx_distinct_words",
     "approx_top_words",
     "bigram_count",
+    "corpus_search",
     "file_line_numbers",
     "file_line_stats",
     "line_dedup_job",

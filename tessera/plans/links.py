@@ -289,6 +289,36 @@ def host_link_graph(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def host_pagerank_converged(spark: SparkSession, root: str) -> DataFrame:
+    """Textbook PageRank of hosts: each pair of linked hosts is one link."""
+    hosts = catalog(spark, root).where(F.col("host").isNotNull()).select(F.lower("host").alias("id")).distinct()
+    pairs = host_link_graph(spark, root).select(F.col("from_host").alias("src"), F.col("to_host").alias("dst"))
+    return graph.pagerank(cut_lineage(pairs), hosts).select(F.col("id").alias("host"), "rank")
+
+
+BROKEN_LINKS_SQL = f"""
+SELECT e.src, e.dst, s.url AS src_url, t.url AS dst_url, t.http_status, CAST(count(*) AS BIGINT) AS lines
+FROM ({_EDGES}) e JOIN page_catalog t ON t.page_id = e.dst LEFT JOIN page_catalog s ON s.page_id = e.src
+WHERE t.http_status BETWEEN 400 AND 599 GROUP BY ALL
+"""
+
+
+def broken_link_report(spark: SparkSession, root: str) -> DataFrame:
+    """Links to pages whose last fetch failed, with both URLs.
+
+    Lines are counted per page pair before the catalog joins; a failed page
+    that very many pages link to is joined by broadcast.
+    """
+    pages = catalog(spark, root)
+    failed = pages.where(F.col("http_status").between(400, 599)).select(
+        F.col("page_id").alias("dst"), F.col("url").alias("dst_url"), "http_status"
+    )
+    pairs = edges(spark, root).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
+    broken = skew_join(cut_lineage(pairs), failed, "dst")
+    sources = pages.select(F.col("page_id").alias("src"), F.col("url").alias("src_url"))
+    return broken.join(sources, "src", "left").select("src", "dst", "src_url", "dst_url", "http_status", "lines")
+
+
 # -- the damped rank job ------------------------------------------------------
 
 
@@ -504,6 +534,12 @@ def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(e, v)
 
 
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of pages that reach each other along links, and whether links leave them."""
+    e, v = graph_inputs(spark, root)
+    return graph.strongly_connected_components(e, v)
+
+
 def hop_distance_from_hub(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     """Fewest directed hops from page ``start`` to every page it reaches."""
     return graph.hop_distance(spark, edges(spark, root), start).select("id", F.col("hops").cast("int"))
@@ -529,6 +565,7 @@ ORACLES = {
     "url_aliases": (url_aliases, URL_ALIASES_SQL),
     "reciprocal_links": (reciprocal_links, RECIPROCAL_SQL),
     "host_link_graph": (host_link_graph, HOST_LINKS_SQL),
+    "broken_link_report": (broken_link_report, BROKEN_LINKS_SQL),
     "pagerank_job": (pagerank_job, PAGERANK_SQL),
     "pagerank_unnormalized": (pagerank_unnormalized, PAGERANK_UNNORMALIZED_SQL),
     "single_rank_step": (single_rank_step, SINGLE_RANK_STEP_SQL),

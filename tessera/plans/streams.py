@@ -50,13 +50,19 @@ def log_extraction_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_windowed_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Ten-minute distinct-line counts per access point; each batch publishes the counts it changed."""
+    """Ten-minute distinct-line counts per access point, each written once it is final.
+
+    The end of the table makes the windows that are still open final.
+    """
     run = scratch_path(spark, "log-windows-stream")
     lines = jobs.read_stream(spark, _table(root, "ap_log_lines"))
-    query = jobs.run_windowed_counts(lines, f"{run}/checkpoint", f"{run}/windows")
+    ending = f"{run}/ending"
+    query = jobs.run_windowed_counts(lines, f"{run}/checkpoint", f"{run}/windows", final_only=True, ending=ending)
+    query.processAllAvailable()
+    jobs.end_windows(spark, ending)
     jobs.drain(query)
     jobs.check_none_dropped(query)
-    return jobs.windowed_counts_published(spark, f"{run}/windows")
+    return spark.read.schema(jobs.WINDOW_COUNT_SCHEMA).parquet(f"{run}/windows")
 
 
 WINDOWED_COUNTS_SQL = """

@@ -9,10 +9,11 @@ count or average readings treat rows with the same file and offset as one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.records import MISSING_READING, READING_PATTERN, weather_day, weather_part
 from tessera.operators import sketches
 from tessera.operators.incremental import IncrementalTable
 from tessera.operators.aggregates import max_by_key
@@ -21,6 +22,10 @@ from tessera.session import scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
 from tessera.sources.text import load_table, read_lines
 
+# A reading from which a day is hot, in tenths of a degree, and the days that make a heat wave.
+HOT_READING = 300
+HEAT_WAVE_DAYS = 3
+
 TABLE = "weather_lines"
 STATIONS = "weather_stations"
 
@@ -432,7 +437,86 @@ def max_temperature_store(spark: SparkSession, path: str) -> IncrementalTable:
     )
 
 
+# -- dry air and heat ---------------------------------------------------------
+
+DEW_POINT_SPREAD_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (source_file, line_offset) substr(value, 5, 6) || '-' || substr(value, 11, 5) AS station_key,
+         substr(value, 16, 8) AS day,
+         CAST(substr(value, 88, 5) AS INTEGER) AS air, CAST(substr(value, 94, 5) AS INTEGER) AS dew
+  FROM weather_lines
+  WHERE length(value) >= 98 AND substr(value, 93, 1) IN ('0', '1', '4', '5', '9')
+    AND regexp_full_match(substr(value, 88, 5), '[+-][0-9]{4}|[0-9]{5}')
+    AND regexp_full_match(substr(value, 94, 5), '[+-][0-9]{4}|[0-9]{5}')
+)
+SELECT station_key, day, CAST(count(*) AS BIGINT) AS readings, min(air - dew) AS min_spread,
+       max(air - dew) AS max_spread, avg(air - dew) AS mean_spread
+FROM r WHERE air <> 9999 AND dew <> 9999 GROUP BY station_key, day
+"""
+
+
+def station_dew_point_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How far the dew point lies below the air temperature, per station and day.
+
+    Counts lines whose air temperature is valid and whose dew point is
+    readable and not missing; spreads are in tenths of a degree.
+    """
+    dew_point = weather_part("value", "dew_point")
+    lines = weather(spark, root).where((F.length("value") >= 98) & dew_point.rlike(READING_PATTERN))
+    counted = parse_weather(lines.withColumn("dew_point", dew_point.cast("int")), on_error="skip").where(
+        F.col("valid") & (F.col("dew_point") != MISSING_READING)
+    )
+    spread = (F.col("reading") - F.col("dew_point")).alias("spread")
+    once = counted.select("source_file", "line_offset", "station_key", "day", spread).dropDuplicates(
+        ["source_file", "line_offset"]
+    )
+    return once.groupBy("station_key", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("spread").alias("min_spread"),
+        F.max("spread").alias("max_spread"),
+        F.avg("spread").alias("mean_spread"),
+    )
+
+
+HEAT_WAVES_SQL = f"""
+WITH hot AS (
+  SELECT station_key, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS date, max(reading) AS peak
+  FROM ({_READINGS}) WHERE valid AND reading >= 300 AND regexp_full_match(day, '[0-9]{{8}}')
+  GROUP BY 1, 2 HAVING date IS NOT NULL
+), runs AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY station_key ORDER BY date) AS INTEGER) AS run FROM hot
+)
+SELECT station_key, min(date) AS first_day, max(date) AS last_day, CAST(count(*) AS INTEGER) AS days,
+       max(peak) AS peak_temperature
+FROM runs GROUP BY station_key, run HAVING count(*) >= 3
+"""
+
+
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of at least three hot days in a row at each station.
+
+    Readings are reduced to one row per station and hot day first, so the
+    window that numbers a station's days never holds more than its calendar.
+    """
+    lines = weather(spark, root).withColumn("date", weather_day("value"))
+    hot = parse_weather(lines, on_error="skip").where(
+        F.col("valid") & (F.col("reading") >= HOT_READING) & F.col("date").isNotNull()
+    )
+    days = hot.groupBy("station_key", "date").agg(F.max("reading").alias("peak"))
+    place = F.row_number().over(Window.partitionBy("station_key").orderBy("date"))
+    # Days in a row keep the same distance to their place in the station's list.
+    runs = days.withColumn("run", F.date_sub("date", place)).groupBy("station_key", "run").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.max("peak").alias("peak_temperature"),
+    )
+    return runs.where(F.col("days") >= HEAT_WAVE_DAYS).drop("run")
+
+
 ORACLES = {
+    "station_dew_point_spread": (station_dew_point_spread, DEW_POINT_SPREAD_SQL),
+    "heat_waves": (heat_waves, HEAT_WAVES_SQL),
     "max_temperature_job": (max_temperature_job, MAX_TEMPERATURE_SQL),
     "weather_readings": (weather_readings, WEATHER_READINGS_SQL),
     "weather_line_rejects": (weather_line_rejects, WEATHER_LINE_REJECTS_SQL),

@@ -14,6 +14,7 @@ fails.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -103,15 +104,28 @@ class VersionedStore:
         folders = self._current_folders()
         return folders[0] if folders else None
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Table ``name`` of the current version with its parts, or an empty one with ``schema``."""
+    def read(self, name: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
+        """Table ``name`` of the current version with its parts, or an empty one with ``schema``.
+
+        A ``partitioned`` table is one laid out in folders by a column.
+        """
         folders = self._current_folders()
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
+        paths = [f"{folder}/{name}" for folder in folders]
+        if partitioned:
+            # Spark finds the column's folders below one path at a time only.
+            parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in paths]
+            return reduce(DataFrame.unionByName, parts)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(
-        self, tables: dict[str, DataFrame], text: bool = False, part: bool = False, after: int | None = None
+        self,
+        tables: dict[str, DataFrame],
+        text: bool = False,
+        part: bool = False,
+        after: int | None = None,
+        partition_by: dict[str, str] | None = None,
     ) -> int:
         """Write ``tables`` as the next version and make it current.
 
@@ -120,13 +134,16 @@ class VersionedStore:
         ``text=True`` each table must have one string column, written as lines.
         With ``part=True`` the rows add to the current ones.  ``after`` is the
         version (0 for none) that ``tables`` were computed from: the commit
-        fails if there is a later one.
+        fails if there is a later one.  ``partition_by`` names the column by
+        whose values a table's files are laid out in folders.
         """
         version = 1 + ((self.latest_version() or 0) if after is None else after)
         attempt = uuid.uuid4().hex
         folder = self._folder(version, attempt)
         for name, df in tables.items():
             writer = df.write.mode("errorifexists")
+            if name in (partition_by or {}):
+                writer = writer.partitionBy(partition_by[name])
             if text:
                 writer.option("lineSep", "\n").text(f"{folder}/{name}")
             else:

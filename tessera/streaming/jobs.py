@@ -226,6 +226,22 @@ def _rows_in_time(lines: DataFrame, window: str, allowed_lateness_seconds: int)
     return rows.where(~too_late).drop("arrival_time", "w")
 
 
+def _closing_row(spark: SparkSession) -> DataFrame:
+    """A row without line or access point, in a window that never closes."""
+    return spark.sql(
+        "SELECT CAST(NULL AS BIGINT) AS line_id, TIMESTAMP_SECONDS(221845392000) AS event_time, CAST(NULL AS STRING) AS ap"
+    )
+
+
+def end_windows(spark: SparkSession, ending: str) -> None:
+    """Tell the stream that watches folder ``ending`` that no more lines follow.
+
+    A row from the far future moves the watermark past every window, so all
+    that remain are final and are written out.
+    """
+    _closing_row(spark).write.mode("append").parquet(ending)
+
+
 def run_windowed_counts(
     lines: DataFrame,
     checkpoint: str,
@@ -234,6 +250,7 @@ def run_windowed_counts(
     allowed_lateness_seconds: int = 7200,
     final_only: bool = False,
     disorder_seconds: int = 7200,
+    ending: str | None = None,
 ) -> StreamingQuery:
     """Distinct lines per access point and window of device time.
 
@@ -245,10 +262,17 @@ def run_windowed_counts(
     arrival order and device clocks may run ahead, taken together.  By default each micro-batch publishes the windows whose
     count changed to a ``BatchLog`` at ``output``; with ``final_only`` each
     window is appended once to a parquet folder when the watermark passes it.
+    The last windows of a table that has an end need :func:`end_windows`, in
+    the folder that ``ending`` names.
     """
     length = lines.sparkSession.sql(f"SELECT unix_seconds(TIMESTAMP_SECONDS(0) + INTERVAL '{window}') AS s").first()["s"]
     watermark = f"{length + allowed_lateness_seconds + disorder_seconds} seconds"
-    rows = _rows_in_time(lines, window, allowed_lateness_seconds).withWatermark("event_time", watermark)
+    rows = _rows_in_time(lines, window, allowed_lateness_seconds)
+    if ending is not None:
+        none = _closing_row(lines.sparkSession).limit(0)
+        none.write.mode("append").parquet(ending)
+        rows = rows.unionByName(read_stream(lines.sparkSession, ending, none.schema))
+    rows = rows.withWatermark("event_time", watermark)
     unique = rows.dropDuplicates(["line_id", "event_time"])
     # The window is made after the watermark is set, so that it carries it too.
     counts = unique.groupBy("ap", F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("lines"))
@@ -293,6 +317,7 @@ def windowed_counts_batch(lines: DataFrame, window: str = "10 minutes", allowed_
 __all__ = [
     "check_none_dropped",
     "drain",
+    "end_windows",
     "max_temperatures_published",
     "read_stream",
     "run_log_extraction",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -25,6 +26,8 @@ def _canon(v, digits: int):
         return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     return v
 
 

@@ -262,3 +262,27 @@ def test_dense_transposed_product_equals_sparse_step(spark):
     assert np.allclose(as_list(dense), sparse, rtol=1e-12, atol=1e-12)
     with pytest.raises(Exception, match="no vector entry for row"):
         graph.dense_transposed_product(rows, v.limit(0).select("id", F.lit(1.0).alias("rank")), v).collect()
+
+
+def test_strongly_connected_components(spark):
+    draw = random.Random(4)
+    chain = [(i, i + 1) for i in range(200, 212)] + [(i + 1, i) for i in range(300, 312)]
+    pairs = [(draw.randrange(1, 90), draw.randrange(1, 90)) for _ in range(110)] + chain + [(312, 300), (400, 400)]
+    nodes = {x for p in pairs for x in p} | {500}
+    reach = {}
+    for x in nodes:
+        seen, todo = {x}, [x]
+        while todo:
+            y = todo.pop()
+            new = {b for a, b in pairs if a == y} - seen
+            seen |= new
+            todo += new
+        reach[x] = seen
+    group = {x: min(y for y in reach[x] if x in reach[y]) for x in nodes}
+    leaves = {group[a] for a, b in pairs if group[a] != group[b]}
+    edges = spark.createDataFrame(pairs + pairs[:5], "src long, dst long")
+    vertices = spark.createDataFrame([(x,) for x in nodes], "id long")
+    got = {tuple(r) for r in graph.strongly_connected_components(edges, vertices).collect()}
+    assert got == {(x, group[x], group[x] not in leaves) for x in nodes}
+    none = graph.strongly_connected_components(edges.limit(0), vertices.limit(0))
+    assert none.count() == 0 and graph.pagerank(edges.limit(0), vertices.limit(0)).count() == 0

@@ -1,12 +1,14 @@
 """File-to-file jobs: outputs, counters, quarantines and plan shape."""
 
 import os
+from datetime import date, datetime
 
 import pytest
 
 from tessera.operators.records import parse_fixed_width
 from tessera.plans import aplogs, calls, links, weather
 from tessera.sources.sinks import ReplacingOutput
+from tessera.sources.storage import VersionedStore
 from tessera.sources.text import read_lines
 
 
@@ -81,3 +83,44 @@ def test_no_python_in_core_plans(spark, data_dir):
                weather.temperature_stats_per_year(spark, root)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_repeated_archive_run_adds_nothing(spark, scratch):
+    line = "Apr 1 ap1 radio wifi0 STA AA:BB:CC:00:11:22 joined  twice"
+    at = datetime(2026, 4, 1, 23, 59)
+    rows = [(1, "d/a", 0, None, at, line), (1, "d/a", 0, None, at, line), (2, "d/a", 60, at, at, "short"), (3, "d/b", 0, at, at, None)]
+    schema = "line_id long, source_file string, line_offset long, reported_at timestamp_ntz, received_at timestamp_ntz, value string"
+    lines = spark.createDataFrame(rows, schema)
+    want = [(1, at.date(), None, at, "ap1", "radio", "wifi0", "aa:bb:cc:00:11:22", "joined  twice")]
+    for _ in range(2):
+        assert [tuple(r) for r in aplogs.run_log_archive_job(lines, f"{scratch}/archive").collect()] == want
+    rejects = VersionedStore(spark, f"{scratch}/archive").read("rejects", aplogs.ARCHIVE_REJECT_SCHEMA)
+    assert sorted(r["line_id"] for r in rejects.collect()) == [2, 3]
+    more = spark.createDataFrame([(9, "d/c", 0, at, at, line)], schema)
+    assert aplogs.run_log_archive_job(more, f"{scratch}/archive").count() == 2
+
+
+def test_call_records_of_every_style(spark, scratch):
+    values = ["13 +8610086 007", "13\t \uff0c14", "+8613 14 x 9  ", " 13 14", "13", "13 +14", "13 14 1234567890", None, ""]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "source_file string, line_offset long, value string")
+    got = calls.run_call_records_job(lines, f"{scratch}/records", f"{scratch}/rejects").collect()
+    found = {r["line_offset"]: (r["caller"], r["callee"], r["seconds"]) for r in got}
+    assert found == {0: ("13", "10086", 7), 1: ("13", "14", None), 2: ("13", "14", None), 6: ("13", "14", None)}
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 5
+
+
+def weather_line(day, reading, dew="+0100", quality="1"):
+    """A made-up weather line with only the fields in use filled in."""
+    return f"0000123456{'99999'}{day}".ljust(87, "0") + f"{reading:+05d}{quality}{dew}"
+
+
+def test_heat_waves_and_dew_point_spread(spark, scratch):
+    days = ["20011230", "20011231", "20020101", "20020103", "20020104", "20020230"]
+    values = [weather_line(d, 300 + i) for i, d in enumerate(days)] + [weather_line("20020105", 299), weather_line("20020102", 9999)]
+    values.append(weather_line("20011230", 280, dew="-0020"))
+    rows = [("f", i, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows + rows[:3], "source_file string, line_offset long, value string").write.parquet(f"{scratch}/weather_lines.parquet")
+    station = "123456-99999"
+    assert [tuple(r) for r in weather.heat_waves(spark, scratch).collect()] == [(station, date(2001, 12, 30), date(2002, 1, 1), 3, 302)]
+    spread = {r["day"]: tuple(r)[2:] for r in weather.station_dew_point_spread(spark, scratch).collect()}
+    assert spread["20011230"] == (2, 200, 300, 250.0) and "20020102" not in spread and len(spread) == 7

@@ -75,3 +75,25 @@ def test_word_count_stream_on_table(spark, data_dir):
     got = sorted(map(tuple, streams.word_count_stream(spark, root).collect()))
     want = sorted(map(tuple, textops.word_count(spark.read.parquet(f"{root}/corpus_lines.parquet")).collect()))
     assert got == want
+
+
+def test_final_windows_survive_a_restart_and_end_with_the_table(spark, scratch, data_dir):
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "ap_log_lines.parquet"))
+    src, out, ck, ending = (os.path.join(scratch, x) for x in ("in", "w", "ck", "ending"))
+    half = table.approxQuantile("line_offset", [0.5], 0.0)[0]
+
+    def start():
+        lines = jobs.read_stream(spark, src, table.schema)
+        # Files hold lines in any order here, so the stream may run long behind the latest one.
+        return jobs.run_windowed_counts(lines, ck, out, final_only=True, disorder_seconds=40_000_000, ending=ending)
+
+    table.where(table.line_offset <= half).write.parquet(src)
+    jobs.drain(start())
+    table.where(table.line_offset > half).write.mode("append").parquet(src)
+    query = start()
+    query.processAllAvailable()
+    jobs.end_windows(spark, ending)
+    jobs.drain(query)
+    jobs.check_none_dropped(query)
+    got = sorted(map(tuple, spark.read.schema(jobs.WINDOW_COUNT_SCHEMA).parquet(out).collect()))
+    assert got == sorted(map(tuple, jobs.windowed_counts_batch(table).collect()))

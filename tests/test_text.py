@@ -161,3 +161,19 @@ def test_sessions_across_buckets_match_brute_force(spark):
             prev = t
         want.append((key, start, prev, n))
     assert got == sorted(want)
+
+
+def test_search_ranks_by_relevance(spark):
+    docs = {"a": "Kel, mar! tor", "b": "kel kel other words here", "c": "nothing of it", "d": "\uff2bel mar tor", "e": "..."}
+    df = spark.createDataFrame(list(docs.items()), "source_file string, value string")
+    words = {"a": ["kel", "mar", "tor"], "b": docs["b"].split(), "c": docs["c"].split(), "d": ["kel", "mar", "tor"]}
+    mean = sum(map(len, words.values())) / 4
+    scores = {}
+    for d, found in words.items():
+        for w in ("kel", "mar"):
+            n, tf = sum(w in x for x in words.values()), found.count(w)
+            scores[d] = scores.get(d, 0) + math.log(1 + (4.5 - n) / (n + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len(found) / mean))
+    got = [tuple(r) for r in textops.search(df, "KEL mar kel").collect()]
+    assert [r[:2] for r in got] == [(1, "a"), (2, "d"), (3, "b")]
+    assert all(abs(s - scores[d]) < 1e-12 for _, d, s in got)
+    assert textops.search(df, "missing").count() == textops.search(df, "").count() == 0

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import map_slices
+from tessera.llm.common import map_slices, stored
 
 LEADING_WORDS = 3
 LEAST_WORDS = 4
 LEAST_DOCUMENTS = 5
+BROADCAST_LEAVES = 1_000
 FIELD = "<*>"
 _DIGIT = re.compile(r"\d").search
 _VARIABLE = re.compile(r"""\d|@|://|^["<\[(].*[">\])][.,;:]?$""").search
@@ -75,12 +76,16 @@ def drop_recurring_lines(
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text).alias("text"))
-    filed = map_slices(rows, leaves, f"id {kind}, key bigint, leaves array<binary>")
+    filed = stored(map_slices(rows, leaves, f"id {kind}, key bigint, leaves array<binary>"), "line-leaves")
     filed = filed.select("id", "key", F.explode("leaves").alias("leaf"))
     owner = F.struct("id", "key")
     holders = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min(owner).alias("first"))
-    recurring = holders.where(F.col("n") >= least_documents).select("leaf", "first")
-    gone = filed.join(recurring, "leaf").where(~owner.eqNullSafe(F.col("first")))
+    recurring = stored(holders.where(F.col("n") >= least_documents), "recurring-leaves")
+    # The most frequent templates meet their lines where these are; of the rest,
+    # none holds more than a small share of all lines.
+    frequent = F.broadcast(recurring.orderBy(F.desc("n"), "leaf").limit(BROADCAST_LEAVES).select("leaf", "first"))
+    rest = filed.join(frequent, "leaf", "left_anti").join(recurring.select("leaf", "first"), "leaf")
+    gone = filed.join(frequent, "leaf").unionByName(rest).where(~owner.eqNullSafe(F.col("first")))
     gone = gone.groupBy(F.col("id").alias("__id"), F.col("key").alias("__key")).agg(F.collect_set("leaf").alias("__gone"))
     marked = docs.select(*columns, key.alias("__text_key")).join(
         gone, F.col(id_column).eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left"

@@ -137,7 +137,9 @@ def test_quality_model_tells_held_out_junk(spark):
     assert (empty.predict(np.zeros((2, len(quality.STATISTICS)))) >= 0.7).all()
 
 
-def test_recurring_templates_stay_in_one_document(spark, odd):
+@pytest.mark.parametrize("broadcast_leaves", [line_dedup.BROADCAST_LEAVES, 0])
+def test_recurring_templates_stay_in_one_document(spark, odd, monkeypatch, broadcast_leaves):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LEAVES", broadcast_leaves)
     rows = [(i, f"own words of text {chr(97 + i) * 4}\nPrinted on {i} May 20{i} by hand") for i in range(6)] + [(9, None)]
     got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_documents=5).collect()
     texts = {r["doc_id"]: r["text"] for r in got}

@@ -196,6 +196,20 @@ def test_pagerank_converged_and_hits(spark, root):
     assert max(max(abs(got[x][0] - h[idx[x]]), abs(got[x][1] - a[idx[x]])) for x in ids) < 1e-9
 
 
+def test_host_ranks_solve_their_equation(spark, root):
+    pairs = {(a, b) for a, b in links.host_link_graph(spark, root).select("from_host", "to_host").collect() if a != b}
+    hosts = sorted({h.lower() for (h,) in table(root, "page_catalog", "SELECT host FROM t WHERE host IS NOT NULL")})
+    at = {h: i for i, h in enumerate(hosts)}
+    m, n = np.zeros((len(hosts), len(hosts))), len(hosts)
+    for a, b in pairs:
+        m[at[b], at[a]] = 1
+    out = m.sum(axis=0)
+    m = np.where(out > 0, m / np.maximum(out, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
+    got = dict(links.host_pagerank_converged(spark, root).collect())
+    assert got.keys() == at.keys() and all(abs(got[h] / exact[i] - 1) < 1e-6 for h, i in at.items())
+
+
 def test_dense_matrix_rows(spark, root):
     cells = links.dense_matrix_rows(spark, root)
     sparse = {(r.i, r.j): r.weight for r in links.link_transition_weights(spark, root).collect()}

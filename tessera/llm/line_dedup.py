@@ -4,7 +4,8 @@ A line is filed in a tree of fixed depth: by its number of words, then by its
 leading words, then by the rest.  Fields that vary are generalised on the way
 down: a leading word with a digit, and in the rest also addresses, links and
 quoted values.  Lines that end in the same leaf share a template, such as one
-notice with different dates or numbers.
+notice with different dates or numbers.  Lines that are equal word for word need
+no such evidence: they recur from the second document on.
 """
 
 from __future__ import annotations
@@ -39,12 +40,21 @@ def template(line: str, leading_words: int = LEADING_WORDS) -> tuple[int, tuple[
     return len(words), head, tuple(FIELD if _VARIABLE(w) else w for w in words[leading_words:])
 
 
-def leaf(line: str, leading_words: int = LEADING_WORDS, least_words: int = LEAST_WORDS) -> bytes | None:
-    """A 128-bit name of the line's template; None for lines of too few words."""
+def leaves(line: str, leading_words: int = LEADING_WORDS, least_words: int = LEAST_WORDS) -> tuple[bytes | None, bytes | None]:
+    """128-bit names of the line's words and of its template.
+
+    Both are None for lines of too few words, the second also for lines without fields.
+    """
+    words = line.split()
+    if len(words) < least_words:
+        return None, None
+    exact = xxhash.xxh3_128_digest("\n".join(words).encode("utf-8"))
+    if not _HINT(line):
+        return exact, None
     count, head, rest = template(line, leading_words)
-    if count < least_words:
-        return None
-    return xxhash.xxh3_128_digest("\n".join((str(count), *head, *rest)).encode("utf-8"))
+    if [*head, *rest] == words:
+        return exact, None
+    return exact, xxhash.xxh3_128_digest("\n".join((str(count), *head, *rest)).encode("utf-8"))
 
 
 def drop_recurring_lines(
@@ -57,8 +67,9 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``.
 
-    A template recurs when at least ``least_documents`` documents hold it; its
-    lines stay in the document with the smallest id and go from all others.
+    A line recurs when two documents hold the same words, or at least
+    ``least_documents`` documents its template; it stays in the document with
+    the smallest id and goes from all others.
     Lines of fewer than ``least_words`` words always stay.  Adds ``n_lines``
     and ``n_dropped`` (any columns of those names are replaced) and keeps all
     other columns.  A null text stays null with no lines; documents that
@@ -67,20 +78,20 @@ def drop_recurring_lines(
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
-    def leaves(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [
-            list({x for line in t.split("\n") if (x := leaf(line, leading_words, least_words))}) if t else []
-            for t in batch.column(2).to_pylist()
-        ]
-        return pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.binary()))], ["id", "key", "leaves"])
+    def file(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [{leaves(line, leading_words, least_words) for line in t.split("\n")} if t else () for t in batch.column(2).to_pylist()]
+        names = [pa.array([list({x[k] for x in f} - {None}) for f in found], pa.list_(pa.binary())) for k in (0, 1)]
+        return pa.record_batch([batch.column(0), batch.column(1), *names], ["id", "key", "exact", "general"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text).alias("text"))
-    filed = stored(map_slices(rows, leaves, f"id {kind}, key bigint, leaves array<binary>"), "line-leaves")
-    filed = filed.select("id", "key", F.explode("leaves").alias("leaf"))
+    filed = stored(map_slices(rows, file, f"id {kind}, key bigint, exact array<binary>, general array<binary>"), "line-leaves")
+    exact = F.transform("exact", lambda x: F.struct(x.alias("leaf"), F.lit(2).alias("least")))
+    general = F.transform("general", lambda x: F.struct(x.alias("leaf"), F.lit(least_documents).alias("least")))
+    filed = filed.select("id", "key", F.inline(F.concat(exact, general)))
     owner = F.struct("id", "key")
-    holders = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min(owner).alias("first"))
-    recurring = stored(holders.where(F.col("n") >= least_documents), "recurring-leaves")
+    holders = filed.groupBy("leaf", "least").agg(F.count(F.lit(1)).alias("n"), F.min(owner).alias("first"))
+    recurring = stored(holders.where(F.col("n") >= F.col("least")), "recurring-leaves")
     # The most frequent templates meet their lines where these are; of the rest,
     # none holds more than a small share of all lines.
     frequent = F.broadcast(recurring.orderBy(F.desc("n"), "leaf").limit(BROADCAST_LEAVES).select("leaf", "first"))
@@ -101,7 +112,7 @@ def drop_recurring_lines(
             kept = parts
             if out:
                 out = set(out)
-                kept = [x for x in parts if leaf(x, leading_words, least_words) not in out]
+                kept = [x for x in parts if out.isdisjoint(leaves(x, leading_words, least_words))]
             texts.append(None if t is None else "\n".join(kept))
             lines.append(len(parts))
             dropped.append(len(parts) - len(kept))

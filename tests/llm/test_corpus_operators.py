@@ -148,6 +148,16 @@ def test_recurring_templates_stay_in_one_document(spark, odd, monkeypatch, broad
     assert line_dedup.drop_recurring_lines(odd).count() == odd.count()
 
 
+def lines_left(spark, texts):
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r["text"] for r in sorted(got)]
+
+
+def test_equal_lines_go_from_the_second_document_on(spark):
+    shared = prose(31, 60)
+    assert lines_left(spark, [f"{prose(i, 50)}\n{shared}" for i in (32, 33, 34)]) == [f"{prose(32, 50)}\n{shared}", prose(33, 50), prose(34, 50)]
+
+
 @pytest.mark.parametrize("tile_rows", [simhash.TILE_ROWS, 4])
 def test_near_duplicates_equal_all_pairs(spark, odd, tile_rows):
     near = [(100 + i, prose(7, 300) + " end" * (i % 3), None, None, None, None, None) for i in range(12)]

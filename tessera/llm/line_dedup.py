@@ -43,13 +43,14 @@ def template(line: str, leading_words: int = LEADING_WORDS) -> tuple[int, tuple[
 def leaves(line: str, leading_words: int = LEADING_WORDS, least_words: int = LEAST_WORDS) -> tuple[bytes | None, bytes | None]:
     """128-bit names of the line's words and of its template.
 
-    Both are None for lines of too few words, the second also for lines without fields.
+    Both are None for blank lines, the second also for lines of fewer than
+    ``least_words`` words and for those without fields.
     """
     words = line.split()
-    if len(words) < least_words:
+    if not words:
         return None, None
     exact = xxhash.xxh3_128_digest("\n".join(words).encode("utf-8"))
-    if not _HINT(line):
+    if len(words) < least_words or not _HINT(line):
         return exact, None
     count, head, rest = template(line, leading_words)
     if [*head, *rest] == words:
@@ -70,7 +71,8 @@ def drop_recurring_lines(
     A line recurs when two documents hold the same words, or at least
     ``least_documents`` documents its template; it stays in the document with
     the smallest id and goes from all others.
-    Lines of fewer than ``least_words`` words always stay.  Adds ``n_lines``
+    Lines of fewer than ``least_words`` words have no template, and blank lines
+    always stay.  Adds ``n_lines``
     and ``n_dropped`` (any columns of those names are replaced) and keeps all
     other columns.  A null text stays null with no lines; documents that
     repeat id and text are one document and change alike.

@@ -158,6 +158,11 @@ def test_equal_lines_go_from_the_second_document_on(spark):
     assert lines_left(spark, [f"{prose(i, 50)}\n{shared}" for i in (32, 33, 34)]) == [f"{prose(32, 50)}\n{shared}", prose(33, 50), prose(34, 50)]
 
 
+def test_short_equal_lines_go_and_blank_lines_stay(spark):
+    texts = [f"{prose(i, 50)}\n\nAll rights reserved.\n版权所有，未经许可不得转载。\n" for i in range(41, 47)]
+    assert lines_left(spark, texts) == [texts[0], *(f"{prose(i, 50)}\n\n" for i in range(42, 47))]
+
+
 @pytest.mark.parametrize("tile_rows", [simhash.TILE_ROWS, 4])
 def test_near_duplicates_equal_all_pairs(spark, odd, tile_rows):
     near = [(100 + i, prose(7, 300) + " end" * (i % 3), None, None, None, None, None) for i in range(12)]

@@ -22,6 +22,7 @@ from tessera.llm.common import map_slices, stored
 
 LEADING_WORDS = 3
 LEAST_WORDS = 4
+LEAST_CONSTANT_WORDS = 3
 LEAST_DOCUMENTS = 5
 BROADCAST_LEAVES = 1_000
 FIELD = "<*>"
@@ -29,6 +30,7 @@ _DIGIT = re.compile(r"\d").search
 _VARIABLE = re.compile(r"""\d|@|://|^["<\[(].*[">\])][.,;:]?$""").search
 # A line without any of these has no field to generalise.
 _HINT = re.compile(r"""[\d@/"<\[(]""").search
+_LETTER = re.compile(r"[^\W\d_]").search
 
 
 def template(line: str, leading_words: int = LEADING_WORDS) -> tuple[int, tuple[str, ...], tuple[str, ...]]:
@@ -44,7 +46,8 @@ def leaves(line: str, leading_words: int = LEADING_WORDS, least_words: int = LEA
     """128-bit names of the line's words and of its template.
 
     Both are None for blank lines, the second also for lines of fewer than
-    ``least_words`` words and for those without fields.
+    ``least_words`` words, for those without fields and for those that are
+    little else, such as rows of a table: their template would say nothing.
     """
     words = line.split()
     if not words:
@@ -53,7 +56,8 @@ def leaves(line: str, leading_words: int = LEADING_WORDS, least_words: int = LEA
     if len(words) < least_words or not _HINT(line):
         return exact, None
     count, head, rest = template(line, leading_words)
-    if [*head, *rest] == words:
+    constant = [w for w in (*head, *rest) if w != FIELD and _LETTER(w)]
+    if [*head, *rest] == words or len(set(constant)) < LEAST_CONSTANT_WORDS or 2 * len(constant) < count:
         return exact, None
     return exact, xxhash.xxh3_128_digest("\n".join((str(count), *head, *rest)).encode("utf-8"))
 

@@ -163,6 +163,11 @@ def test_short_equal_lines_go_and_blank_lines_stay(spark):
     assert lines_left(spark, texts) == [texts[0], *(f"{prose(i, 50)}\n\n" for i in range(42, 47))]
 
 
+def test_different_table_rows_stay(spark):
+    texts = [f"{1900 + i} {i * 7} {i} 3\n| {i} | {i + 50} | {i * 3} |\n{i} kg {i + 9} kg {i * 2} kg" for i in range(1, 9)]
+    assert lines_left(spark, texts) == texts
+
+
 @pytest.mark.parametrize("tile_rows", [simhash.TILE_ROWS, 4])
 def test_near_duplicates_equal_all_pairs(spark, odd, tile_rows):
     near = [(100 + i, prose(7, 300) + " end" * (i % 3), None, None, None, None, None) for i in range(12)]

@@ -4,20 +4,20 @@ Rules name a host and a path.  URLs that a rule decides are the examples from
 which two variable-order Markov models learn, one for allowed and one for
 blocked URLs.  A URL without a rule is judged by the difference of its
 log-likelihoods per character, against a threshold calibrated on the examples.
+The models are a stored table of exact string counts that grows with the
+examples; URLs are scored by joining their strings to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ascii_lower
+from tessera.llm.common import ascii_lower, stored
 
 RULES = (
     ("allow", "com/"),
@@ -27,10 +27,12 @@ RULES = (
     ("block", "net/fr/"),
 )
 ORDER = 5  # characters of context, at most
-SLOTS = 1 << 18  # counters of each model; strings that share one are counted together
 SMOOTHING = 4.0
+BROADCAST_STRINGS = 1_000
 _CALIBRATION_STEPS = 400
 _ROWS = 2_000
+_SYMBOLS = 257  # 0 stands before a URL begins, 1 to 256 for its bytes
+_SIZE = _SYMBOLS ** (ORDER + 1)  # a string's name is its symbols as one number, plus this for each of them
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -52,108 +54,128 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return rule, verdict
 
 
-def _grams(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counter slots of the strings of 0 to ORDER + 1 bytes that end at each byte.
+def _strings(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the strings of 0 to ORDER + 1 symbols that end at each byte.
 
-    Returns the slots (length x bytes), the URL of each byte and whether the
-    byte is one of the URL's own.  Each URL begins behind ``ORDER + 1`` zero
-    bytes, so its first strings show that they come first.
+    Returns the names (length x bytes), the URL of each byte and whether the
+    byte is one of the URL's own.  Each URL begins behind ``ORDER + 1`` empty
+    symbols, so its first strings show that they come first.
     """
     data = [u.encode("utf-8") if u else b"" for u in urls]
     lengths = np.array([len(d) for d in data], np.int64)
-    padded = np.frombuffer(b"".join(b"\0" * (ORDER + 1) + d for d in data), np.uint8).astype(np.uint64)
+    padded = np.frombuffer(b"".join(b"\0" * (ORDER + 1) + d for d in data), np.uint8).astype(np.int64)
     ends = np.cumsum(lengths + ORDER + 1)
     owner = np.repeat(np.arange(len(data)), lengths + ORDER + 1)
     real = np.arange(len(padded)) >= (ends - lengths)[owner] if len(data) else np.zeros(0, bool)
-    name = np.zeros(len(padded), np.uint64)
-    slots = []
-    for size in range(ORDER + 2):
-        if size:
-            name = np.concatenate([np.zeros(1, np.uint64), name[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + padded + np.uint64(size)
-        mixed = (name ^ (name >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        slots.append((mixed >> np.uint64(40)).astype(np.int64) % SLOTS)
-    return np.stack(slots), owner, real
-
-
-@dataclass
-class UrlModel:
-    """Counts of short strings in allowed and blocked URLs, and the verdict's threshold."""
-
-    counts: np.ndarray  # 2 x SLOTS: allowed, blocked
-    threshold: float = 0.0
-
-    def scores(self, urls: list[str | None], own: int | None = None) -> np.ndarray:
-        """Log-likelihood of allowed less blocked, per byte; 0 for an empty URL.
-
-        With ``own`` the URLs' own strings are first taken out of that model,
-        as if it had been learned from all other URLs.
-        """
-        slots, owner, real = _grams(urls)
-        before, slots, owner = np.roll(slots, 1, axis=1)[:, real], slots[:, real], owner[real]
-        difference = np.zeros(slots.shape[1])
-        for model, sign in ((0, 1.0), (1, -1.0)):
-            table, less = self.counts[model], 1.0 if own == model else 0.0
-            chance = np.full(slots.shape[1], 1 / 256)
-            for size in range(1, ORDER + 2):
-                seen = np.maximum(table[slots[size]] - less, 0)
-                context = np.maximum(table[before[size - 1]] - less, seen)
-                chance = (seen + SMOOTHING * chance) / (context + SMOOTHING)
-            difference += sign * np.log(chance)
-        total = np.bincount(owner, difference, len(urls))
-        return total / np.maximum(1, np.bincount(owner, minlength=len(urls)))
-
-
-def learn(examples: DataFrame) -> UrlModel:
-    """Count the strings of all ``examples`` (``url``, ``verdict``) and calibrate the threshold.
-
-    Tasks add up their counts in tables of fixed size, so what reaches the
-    driver has a bound that the number of URLs does not change.
-    """
+    symbols = np.where(real, padded + 1, 0)
+    name = np.zeros(len(padded), np.int64)
+    names = [name]
+    for size in range(1, ORDER + 2):
+        name = np.concatenate([np.zeros(1, np.int64), name])[: len(name)] * _SYMBOLS + symbols
+        names.append(name + size * _SIZE)
+    return np.stack(names), owner, real
+
+
+def count_strings(examples: DataFrame) -> DataFrame:
+    """``string, allow, block``: how often each string stands in the ``examples`` (``url``, ``decided``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS).to_pandas()
                 for model, verdict in enumerate(("allow", "block")):
-                    slots, _, real = _grams(part["url"][part["verdict"] == verdict].tolist())
+                    names, _, real = _strings(part["url"][part["decided"] == verdict].tolist())
                     # The byte before a URL counts too: it ends the context of the first one.
                     real[:-1] |= real[1:]
-                    counts[model] += np.bincount(slots[:, real].ravel(), minlength=SLOTS)
-        model, slot = np.nonzero(counts)
-        yield pa.record_batch([pa.array(model * SLOTS + slot), pa.array(counts[model, slot])], ["slot", "n"])
+                    found, n = np.unique(names[:, real], return_counts=True)
+                    yield pa.record_batch([pa.array(found), pa.array(n * (1 - model)), pa.array(n * model)], ["string", "allow", "block"])
+
+    counts = examples.select("url", "decided").mapInArrow(count, "string bigint, allow bigint, block bigint")
+    return stored(counts.groupBy("string").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")), "url-strings")
+
 
-    totals = examples.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * SLOTS)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    model = UrlModel(counts.reshape(2, SLOTS))
+def _chance(model: str, less: int) -> Column:
+    """Chance of a string's last byte after the others, with ``less`` taken off each count."""
+    chance = F.lit(1 / 256)
+    for size in range(1, ORDER + 2):
+        seen = F.greatest(F.coalesce(F.col(f"{model}_{size}_seen"), F.lit(0)) - less, F.lit(0))
+        context = F.greatest(F.coalesce(F.col(f"{model}_{size}_context"), F.lit(0)) - less, seen)
+        chance = (seen + SMOOTHING * chance) / (context + SMOOTHING)
+    return chance
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, _CALIBRATION_STEPS), np.int64)
+
+def _differences(longest: DataFrame, counts: DataFrame) -> DataFrame:
+    """What each of the ``longest`` strings adds to a URL's score.
+
+    ``free`` holds for any URL; ``allow`` and ``block`` for an example of that
+    kind, as if the model had been learned from all other URLs.
+    """
+    parts = []
+    for size in range(1, ORDER + 2):
+        seen = F.expr(f"longest % {_SYMBOLS**size} + {size * _SIZE}")
+        context = F.expr(f"(longest div {_SYMBOLS}) % {_SYMBOLS ** (size - 1)} + {(size - 1) * _SIZE}")
+        parts += [F.struct(F.lit(f"{size}_{k}").alias("part"), x.cast("bigint").alias("string")) for k, x in (("seen", seen), ("context", context))]
+    wanted = longest.select("longest", "times", F.inline(F.array(*parts)))
+    # Strings of up to two symbols are few whatever the input, and each is part of many others.
+    short = F.col("string") < 3 * _SIZE
+    found = wanted.where(short).join(F.broadcast(counts.where(short)), "string", "left").unionByName(wanted.where(~short).join(counts.where(~short), "string"))
+    names = [f"{size}_{k}" for size in range(1, ORDER + 2) for k in ("seen", "context")]
+    sums = [F.sum(F.when(F.col("part") == n, F.col(m))).alias(f"{m}_{n}") for m in ("allow", "block") for n in names]
+    table = found.groupBy("longest", "times").agg(*sums)
+    logs = {(m, less): F.log(_chance(m, less)) for m in ("allow", "block") for less in (0, 1)}
+    kinds = {"free": (0, 0), "allow": (1, 0), "block": (0, 1)}
+    # Decimals add up to the same sum in any order.
+    return table.select("longest", "times", *((logs["allow", a] - logs["block", b]).cast("decimal(18,9)").alias(k) for k, (a, b) in kinds.items()))
+
+
+def score_urls(pages: DataFrame) -> DataFrame:
+    """``pages`` (``url``, ``decided`` and others) with ``score`` and ``own``.
+
+    ``score`` is the log-likelihood of allowed less blocked, per byte, and 0
+    for an empty URL.  The models learn from pages with a ``decided`` verdict;
+    ``own`` is the score of such a page without its own strings.
+    """
+    pages = stored(pages.withColumn("number", F.monotonically_increasing_id()), "url-pages")
+    counts = count_strings(pages.where("decided is not null"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS).to_pandas()
-                for own, verdict in enumerate(("allow", "block")):
-                    scores = model.scores(part["url"][part["verdict"] == verdict].tolist(), own)
-                    found[own] += np.bincount(_step(scores), minlength=_CALIBRATION_STEPS)
-        own, step = np.nonzero(found)
-        yield pa.record_batch([pa.array(own), pa.array(step), pa.array(found[own, step])], ["own", "step", "n"])
-
-    steps = examples.mapInArrow(judge, "own bigint, step bigint, n bigint").groupBy("own", "step").agg(F.sum("n").alias("n")).toArrow()
+                part = batch.slice(start, _ROWS)
+                names, owner, real = _strings(part.column(1).to_pylist())
+                number = part.column(0).to_numpy()[owner[real]]
+                yield pa.record_batch([pa.array(number), pa.array(names[-1, real] - (ORDER + 1) * _SIZE)], ["number", "longest"])
+
+    strings = stored(pages.select("number", "url").mapInArrow(split, "number bigint, longest bigint"), "url-bytes")
+    scored = stored(_differences(strings.groupBy("longest").agg(F.count(F.lit(1)).alias("times")), counts), "url-differences")
+    # The most frequent strings meet their URLs where these are.
+    frequent = F.broadcast(scored.orderBy(F.desc("times"), "longest").limit(BROADCAST_STRINGS))
+    rest = strings.join(frequent.select("longest"), "longest", "left_anti").join(scored, "longest")
+    sums = strings.join(frequent, "longest").unionByName(rest).groupBy("number").agg(*(F.sum(k).cast("double").alias(f"__{k}") for k in ("free", "allow", "block")))
+    length = F.greatest(F.octet_length("url"), F.lit(1))
+    own = F.when(F.col("decided") == "allow", F.col("__allow")).when(F.col("decided") == "block", F.col("__block"))
+    score, own = (F.coalesce(x / length, F.lit(0.0)) for x in (F.col("__free"), own))
+    joined = pages.join(sums, "number", "left").withColumns({"score": score, "own": own})
+    return stored(joined.drop("number", "__free", "__allow", "__block"), "url-scores")
+
+
+def calibrate(scored: DataFrame) -> float:
+    """The threshold that parts the examples in ``scored`` (``decided``, ``own``) best; 0 without examples of both kinds.
+
+    Steps part the scores from -4 to 4 evenly; only their counts reach the driver.
+    """
+    step = F.floor((F.col("own") + 4) / 8 * _CALIBRATION_STEPS)
+    step = F.greatest(F.least(step, F.lit(_CALIBRATION_STEPS - 1)), F.lit(0)).cast("int")
+    steps = scored.where("decided is not null").groupBy((F.col("decided") == "block").cast("int").alias("kind"), step.alias("step")).count().toArrow()
     found = np.zeros((2, _CALIBRATION_STEPS))
-    found[steps["own"].to_numpy(), steps["step"].to_numpy()] = steps["n"].to_numpy()
-    share = found / np.maximum(1, found.sum(axis=1, keepdims=True))
+    found[steps["kind"].to_numpy(), steps["step"].to_numpy()] = steps["count"].to_numpy()
+    if not found.sum(axis=1).all():
+        return 0.0
+    share = found / found.sum(axis=1, keepdims=True)
     # Below step k: allowed URLs lost; from it on: blocked URLs let through.
     wrong = np.concatenate([[0], share[0].cumsum()]) + 1 - np.concatenate([[0], share[1].cumsum()])
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-    if found.sum(axis=1).all():
-        model.threshold = float(best[len(best) // 2] / _CALIBRATION_STEPS * 8 - 4)
-    return model
-
-
-def _step(scores: np.ndarray) -> np.ndarray:
-    """The calibration step of each score; steps part the scores from -4 to 4 evenly."""
-    return np.clip((scores + 4) / 8 * _CALIBRATION_STEPS, 0, _CALIBRATION_STEPS - 1).astype(np.int64)
+    return float(best[len(best) // 2] / _CALIBRATION_STEPS * 8 - 4)
 
 
 def judge_urls(pages: DataFrame, id_column: str = "page_id", url: str = "url", rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -169,13 +191,6 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url: str = "url", r
     rows = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumn("rule", rule).withColumn("decided", verdict)
-    model = learn(rows.where("decided is not null").select("url", F.col("decided").alias("verdict")))
-
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        parts = [urls.iloc[i : i + _ROWS].tolist() for i in range(0, len(urls), _ROWS)]
-        return pd.Series(np.concatenate([model.scores(p) for p in parts]) if parts else [], dtype=float)
-
-    judged = rows.withColumn("score", score("url"))
-    own = F.when(F.col("score") >= model.threshold, F.lit("allow")).otherwise(F.lit("block"))
+    judged = score_urls(rows)
+    own = F.when(F.col("score") >= calibrate(judged), F.lit("allow")).otherwise(F.lit("block"))
     return judged.select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("decided", own).alias("verdict"), "score")

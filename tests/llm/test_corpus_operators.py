@@ -228,13 +228,41 @@ def test_urls(spark):
     assert all(r["verdict"] in ("allow", "block") for r in got.values())
 
 
-def test_url_model_separates_unseen_urls():
-    grams = [url_filter._grams([f"http://{w}{i}.net/{k}/" for i in range(200)]) for w, k in (("good", "docs"), ("spam", "win"))]
-    counts = np.stack([np.bincount(slots.ravel(), minlength=url_filter.SLOTS) for slots, _, _ in grams]).astype(float)
-    scores = url_filter.UrlModel(counts).scores(["http://good999.net/docs/a", "http://spam999.net/win/a", None])
+def url_scores(spark, examples, urls):
+    df = spark.createDataFrame([*examples, *((u, None) for u in urls)], "url string, decided string")
+    got = {r["url"]: r["score"] for r in url_filter.score_urls(df).where("decided is null").collect()}
+    return [got[u] for u in urls]
+
+
+def test_url_model_separates_unseen_urls(spark):
+    examples = [(f"http://{w}{i}.net/{k}/", v) for w, k, v in (("good", "docs", "allow"), ("spam", "win", "block")) for i in range(200)]
+    scores = url_scores(spark, examples, ["http://good999.net/docs/a", "http://spam999.net/win/a", None])
     assert scores[0] > 0 > scores[1] and scores[2] == 0
 
 
+def test_url_scores_count_every_string_apart(spark):
+    pick, size = random.Random(8), url_filter.ORDER + 1
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789é"
+    urls = ["".join(pick.choices(letters, k=60)) for _ in range(6000)]
+    examples, others = [(u, "allow" if i % 3 else "block") for i, u in enumerate(urls[20:])], urls[:20]
+    counts = {"allow": Counter(), "block": Counter()}
+    for u, verdict in examples:
+        symbols = (-1,) * size + tuple(u.encode())
+        counts[verdict].update(symbols[i - k : i] for i in range(size, len(symbols) + 1) for k in range(size + 1))
+    want = []
+    for u in others:
+        symbols, total = (-1,) * size + tuple(u.encode()), 0.0
+        for i in range(size + 1, len(symbols) + 1):
+            for verdict, sign in (("allow", 1), ("block", -1)):
+                chance = 1 / 256
+                for k in range(1, size + 1):
+                    seen, context = counts[verdict][symbols[i - k : i]], counts[verdict][symbols[i - k : i - 1]]
+                    chance = (seen + url_filter.SMOOTHING * chance) / (max(context, seen) + url_filter.SMOOTHING)
+                total += sign * np.log(chance)
+        want.append(total / len(u.encode()))
+    assert url_scores(spark, examples, others) == pytest.approx(want, abs=1e-7)
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

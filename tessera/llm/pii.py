@@ -1,10 +1,10 @@
 """Find personal data and the terms that give protected entities away.
 
-Patterns find e-mail and IP addresses, card and phone numbers.  Words near a
-find can reveal it even when it is masked, so the whole corpus is counted: a
-term discloses an entity by the share of the entity's information content that
+Patterns find e-mail and IP addresses, card and phone numbers.  Other words of
+a text can reveal a find even when it is masked, so the whole corpus is counted:
+a term discloses an entity by the share of the entity's information content that
 their pointwise mutual information covers.  Terms at or above the threshold
-are masked too.  Everything runs as built-in DataFrame functions.
+are masked too, wherever they stand.  Everything runs as built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _PATTERNS = {
 KINDS = tuple(_PATTERNS)
 TERM = "term"
 
-CONTEXT_CHARACTERS = 64
+TERM_BUCKETS = 1 << 20
 LEAST_TOGETHER = 3
 DISCLOSURE = 0.8
 _WORD = r"[\p{L}\p{N}]{3,}"
@@ -98,66 +98,87 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _nearby_terms(found: DataFrame, context: int) -> DataFrame:
-    """Words within ``context`` characters of each find, with their places in the text."""
-    entity = found.select("id", "key", "text", F.explode("base").alias("b"), "base")
-    begin = F.greatest(F.col("b.start") - context, F.lit(0))
-    window = F.substring(F.col("text"), begin + 1, F.col("b.end") - begin + context)
-    near = entity.select("id", "key", "base", F.concat_ws(":", "b.kind", F.lower("b.value")).alias("entity"), begin.alias("begin"), F.explode(matches(window, _WORD)).alias("m"))
-    start, end = F.col("begin") + F.col("m.start"), F.col("begin") + F.col("m.end")
-    terms = near.select("id", "key", "base", "entity", F.lower("m.value").alias("term"), start.alias("start"), end.alias("end"))
-    apart = ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
-    return terms.where(apart).drop("base")
+def _terms(text: Column) -> Column:
+    """The different words of a text, lower-cased."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(f"({_WORD})"), F.lit(1)), F.lower))
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, least_together: int = LEAST_TOGETHER, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``entity, term`` pairs whose mutual information reaches the threshold.
+def _places(text: Column, terms: Column, base: Column) -> Column:
+    """Spans of every occurrence of ``terms`` in a text that is apart from the finds in ``base``."""
+    words = F.regexp_extract_all(text, F.lit(f"({_WORD})"), F.lit(1))
+    gaps = F.slice(F.split(text, _WORD, -1), 1, F.size(words))
+    steps = F.zip_with(gaps, words, lambda gap, word: F.struct(F.length(gap).alias("gap"), F.length(word).alias("length"), F.lower(word).alias("term")))
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string>>")
+
+    def step(state: Column, x: Column) -> Column:
+        start = state["at"] + x["gap"]
+        end = start + x["length"]
+        span = F.struct(start.alias("start"), F.lit(len(KINDS)).alias("order"), end.alias("end"), F.lit(TERM).alias("kind"), x["term"].alias("value"))
+        found = F.when(F.array_contains(terms, x["term"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
+    return F.filter(placed, lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+
+
+def disclosing_terms(found: DataFrame, least_together: int = LEAST_TOGETHER, disclosure: float = DISCLOSURE) -> DataFrame:
+    """Each ``term`` whose mutual information with an entity reaches the threshold.
 
     With N texts, of which n(e) have the entity, n(t) the term and n(e, t)
     both, the term tells ``log(N n(e,t) / (n(e) n(t)))`` of the entity's
     ``log(N / n(e))``.  Pairs in fewer than ``least_together`` texts are no
-    evidence.  Terms are counted in every text.
+    evidence.  Terms are counted in every text, wherever they stand in it.
     """
-    owner = ["id", "key"]
-    together = near.select(*owner, "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    together = stored(together.where(F.col("both") >= least_together), "term-pairs")
-    entities = near.select(*owner, "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    wanted = together.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({_WORD})"), F.lit(1)))).alias("term"))
+    entity = F.array_distinct(F.transform("base", lambda b: F.concat_ws(":", b["kind"], F.lower(b["value"]))))
+    # Finds make way for a label without letters, so that none of their words counts.
+    others = masked(F.col("text"), F.transform("base", lambda b: b.withField("kind", F.lit("-"))))
+    holders = found.where(F.size("base") > 0).select("id", "key", entity.alias("entities"), _terms(others).alias("terms"))
+    holders = stored(holders.dropDuplicates(["id", "key"]), "entity-texts")
+    held = holders.select("id", "key", F.explode("entities").alias("entity"))
+    # An entity in fewer texts has no pair in enough of them.
+    entities = stored(held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= least_together), "entities")
+    recurring = held.join(entities, "entity").groupBy(F.col("id").alias("i"), F.col("key").alias("k")).agg(F.collect_list("entity").alias("recurring"))
+    texts = holders.join(recurring, F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k")))
+    pairs = texts.select("terms", F.explode("recurring").alias("entity")).select("entity", F.explode("terms").alias("term"))
+    together = stored(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_together), "term-pairs")
     # Counted first and joined then: a semi join would run on every word of the corpus.
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(wanted, "term")
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
+    terms = found.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    total = found.agg(F.count(F.lit(1)).alias("total"))
     counted = together.join(entities, "entity").join(terms, "term").crossJoin(F.broadcast(total))
     told = F.log(F.col("total") * F.col("both") / F.col("n_entity") / F.col("n_term"))
-    return counted.where(told >= disclosure * F.log(F.col("total") / F.col("n_entity"))).where("n_entity < total").select("entity", "term")
+    enough = (told >= disclosure * F.log(F.col("total") / F.col("n_entity"))) & (F.col("n_entity") < F.col("total"))
+    return stored(counted.where(enough).select("term").distinct(), "disclosing-terms")
 
 
 def sanitise(
     docs: DataFrame,
     id_column: str = "doc_id",
     text: str = "text",
-    context: int = CONTEXT_CHARACTERS,
     least_together: int = LEAST_TOGETHER,
     disclosure: float = DISCLOSURE,
 ) -> DataFrame:
     """Personal data and disclosing terms of every text, and the text without them.
 
     Returns one row per input row: ``<id_column>, base, spans, sanitised``.
-    ``base`` has the pattern finds, ``spans`` also the disclosing terms near
-    them, each by start.  In ``sanitised`` finds are generalised to their kind
-    in brackets and terms removed.  Null texts count as empty and have no
-    spans.  Other columns are not read.
+    ``base`` has the pattern finds, ``spans`` also every occurrence of a
+    disclosing term, in texts with and without finds, each by start.  In
+    ``sanitised`` finds are generalised to their kind in brackets and terms
+    removed.  Null texts count as empty and have no spans.  Other columns are
+    not read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(body).alias("key"), body.alias("text"))
     found = rows.withColumn("base", find_patterns(F.col("text")))
-    near = stored(_nearby_terms(found.where(F.size("base") > 0), context), "near-terms")
-    pairs = disclosing_terms(rows, near, least_together, disclosure)
-    span = F.struct("start", F.lit(len(KINDS)).alias("order"), "end", F.lit(TERM).alias("kind"), F.col("term").alias("value"))
-    extra = near.join(pairs, ["entity", "term"]).groupBy(F.col("id").alias("i"), F.col("key").alias("k")).agg(F.collect_set(span).alias("terms"))
-    joined = found.join(extra, F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k")), "left")
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "terms")))
-    return joined.select(F.col("id").alias(id_column), "base", spans.alias("spans"), masked(F.col("text"), spans).alias("sanitised"))
+    terms = disclosing_terms(found, least_together, disclosure)
+    # Most words share no bucket with a disclosing term and are never shuffled.
+    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("bucket")
+    words = rows.select("id", "key", F.explode(_terms(F.col("text"))).alias("term")).select("*", bucket)
+    words = words.join(F.broadcast(terms.select(bucket).distinct()), "bucket", "left_semi")
+    hits = words.join(terms, "term").groupBy(F.col("id").alias("i"), F.col("key").alias("k")).agg(F.collect_set("term").alias("terms"))
+    joined = found.join(hits, F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k")), "left")
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", _places(F.col("text"), F.col("terms"), F.col("base")))))
+    placed = joined.select("id", "text", "base", spans.alias("spans"))
+    return placed.select(F.col("id").alias(id_column), "base", "spans", masked(F.col("text"), F.col("spans")).alias("sanitised"))
 
 
 def masked(text: Column, spans: Column) -> Column:

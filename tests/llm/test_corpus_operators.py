@@ -111,6 +111,14 @@ def test_terms_that_disclose_an_entity_are_masked(spark):
     assert got[5] == rows[5][1]
 
 
+def test_disclosing_terms_go_from_whole_texts_and_from_all_texts(spark):
+    rows = [(i, f"Zephyrine sends word. {prose(50, 40)} Yours, Zephyrine. {prose(51, 40)} zed@ship.example") for i in range(4)]
+    rows += [(4, "a letter by ZEPHYRINE without an address")] + [(i, prose(50, 40) + prose(51, 40)) for i in range(5, 60)]
+    got = {r["doc_id"]: r["sanitised"] for r in pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zephyrine" in got[i].lower() for i in range(5))
+    assert got[4] == "a letter by  without an address" and got[5] == rows[5][1]
+
+
 def test_nearest_vectors_are_exact_without_slack(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(700, 6)) * draw.uniform(0.5, 2, (700, 1))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, line_dedup, mixing, passages, pii, quality, simhash, url_filter, vector_search
+from tessera.llm import bpe, exact_dedup, html_text, line_dedup, mixing, passages, pii, quality, simhash, url_filter, vector_search
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -91,3 +91,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
     return url_filter.judge_urls(_table(spark, root, "pages"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages")
+    return html_text.main_text(pages, html_text.train(pages))

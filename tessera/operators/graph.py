@@ -62,6 +62,12 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "weight")
 
 
+def link_shares(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``i, j, weight`` per distinct link: the damped share of its rank that page i passes to j."""
+    cells = join_split(split_by_hot_keys(adjacency(edges), "src"), out_degree(edges))
+    return cells.select(F.col("src").alias("i"), F.col("dst").alias("j"), (F.lit(damping) / F.col("degree")).alias("weight"))
+
+
 def transition_weights(
     edges: DataFrame, vertex_count: int, damping: float = DAMPING
 ) -> DataFrame:
@@ -71,13 +77,8 @@ def transition_weights(
     implicitly holds ``teleport = (1-d)/N``.
     """
     teleport = (1.0 - damping) / vertex_count
-    deg = out_degree(edges)
-    cells = join_split(split_by_hot_keys(adjacency(edges), "src"), deg)
-    return cells.select(
-        F.col("src").alias("i"),
-        F.col("dst").alias("j"),
-        (F.lit(teleport) + F.lit(damping) / F.col("degree")).alias("weight"),
-        F.lit(teleport).alias("teleport"),
+    return link_shares(edges, damping).select(
+        "i", "j", (F.lit(teleport) + F.col("weight")).alias("weight"), F.lit(teleport).alias("teleport")
     )
 
 

@@ -19,6 +19,7 @@ from tessera.operators import graph
 from tessera.operators.aggregates import out_degree as out_degree_op
 from tessera.operators.aggregates import top_n
 from tessera.operators.joins import skew_join
+from tessera.operators.matrix import BlockMatrix
 from tessera.operators.records import (
     edge_rejects,
     parse_edges,
@@ -347,15 +348,13 @@ def rank_steps_sql(steps: int, start: str = "SELECT id, 1.0::DOUBLE AS rank FROM
     return body + f"\nSELECT id, rank FROM {last}"
 
 
+_START_VECTOR = f"""SELECT v.id, coalesce(u.rank, 1.0) AS rank FROM v LEFT JOIN (
+        SELECT id, min(rank) AS rank FROM ({_START_RANKS}) GROUP BY id HAVING count(*) = 1 AND min(rank) >= 0) u
+        ON u.id = v.id"""
 PAGERANK_SQL = rank_steps_sql(3)
 PAGERANK_UNNORMALIZED_SQL = rank_steps_sql(3, normalize=False)
 SINGLE_RANK_STEP_SQL = rank_steps_sql(1, normalize=False)
-PAGERANK_FROM_START_SQL = rank_steps_sql(
-    3,
-    start=f"""SELECT v.id, coalesce(u.rank, 1.0) AS rank FROM v LEFT JOIN (
-        SELECT id, min(rank) AS rank FROM ({_START_RANKS}) GROUP BY id HAVING count(*) = 1 AND min(rank) >= 0) u
-        ON u.id = v.id""",
-)
+PAGERANK_FROM_START_SQL = rank_steps_sql(3, start=_START_VECTOR)
 
 
 def graph_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -498,6 +497,26 @@ def link_transition_weights(spark: SparkSession, root: str) -> DataFrame:
     return graph.transition_weights(e, v.count())
 
 
+LINK_PRODUCT_SQL = f"SELECT id, rank AS product FROM ({rank_steps_sql(1, start=_START_VECTOR, normalize=False)})"
+
+
+def link_matrix_product(spark: SparkSession, root: str) -> DataFrame:
+    """The transposed damped link matrix times the start ranks (1.0 where a page has none).
+
+    The link weights are written in blocks and read back.  The teleport share,
+    equal in all cells of a row, is added as one number.
+    """
+    e, v = graph_inputs(spark, root)
+    path = scratch_path(spark, "link-matrix")
+    BlockMatrix.of_cells(cut_lineage(graph.link_shares(e)), v).write(path)
+    given = usable_start_ranks(load_table(spark, root, RANKS)).select("id", "rank")
+    start = v.join(given, "id", "left").select("id", F.coalesce("rank", F.lit(1.0)).alias("value"))
+    live = start.join(e.select(F.col("src").alias("id")), "id", "left_semi").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("live"))
+    linked = BlockMatrix.read(spark, path).transpose().times(start)
+    teleport = F.lit((1 - graph.DAMPING) / max(1, v.count()))
+    return linked.crossJoin(F.broadcast(live)).select("id", (teleport * F.col("live") + F.col("value")).alias("product"))
+
+
 def dense_matrix_rows(spark: SparkSession, root: str) -> DataFrame:
     """The damped matrix written as N-weight text rows and read back into cells.
 
@@ -574,5 +593,6 @@ ORACLES = {
     "top_ranked_pages": (top_ranked_pages, TOP_RANKED_SQL),
     "host_rank_totals": (host_rank_totals, HOST_RANK_SQL),
     "link_transition_weights": (link_transition_weights, LINK_WEIGHTS_SQL),
+    "link_matrix_product": (link_matrix_product, LINK_PRODUCT_SQL),
     "dense_rank_step": (dense_rank_step, SINGLE_RANK_STEP_SQL),
 }

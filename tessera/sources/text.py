@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,21 +34,24 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def read_lines_with_offset(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Each line with its byte offset in its file: ``offset BIGINT, value STRING``.
 
-    The Hadoop line reader reports the byte position of each line, which the
-    DataFrame text source does not expose; this is the one reader that goes
-    through an RDD.  Lines end at LF, CR or CRLF.
+    Lines end at LF, CR or CRLF.  Spark reads a large file in several blocks;
+    a line's offset is the length of all blocks before its own plus that of
+    the lines before it in the block, so no task handles more than one block
+    of a file at once.  A byte order mark is not counted.
     """
-    sc = spark.sparkContext
-    rdd = sc.newAPIHadoopFile(
-        ",".join(_paths(paths)),
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-    )
-    schema = T.StructType(
-        [T.StructField("offset", T.LongType(), False), T.StructField("value", T.StringType(), True)]
-    )
-    return spark.createDataFrame(rdd, schema)
+    block = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    lines = spark.read.option("lineSep", "\n").text(_paths(paths)).select(*block, F.monotonically_increasing_id().alias("line"), "value")
+    # A carriage return before the line feed belongs to the line's end; others end lines of their own.
+    ends_in_cr = F.endswith("value", F.lit("\r"))
+    parts = F.split(F.when(ends_in_cr, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")), "\r", -1)
+    cut = lines.select("file", "block", "line", ends_in_cr.cast("int").alias("cr"), F.size(parts).alias("parts"), F.posexplode(parts).alias("part", "value"))
+    end = F.when(F.col("part") == F.col("parts") - 1, F.col("cr")).otherwise(0) + 1
+    sized = cut.select("file", "block", "line", "part", "value", (F.octet_length("value") + end).cast("bigint").alias("size"))
+    before = lambda window: F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = sized.groupBy("file", "block").agg(F.sum("size").alias("size"))
+    starts = blocks.select("file", "block", before(Window.partitionBy("file").orderBy("block")).alias("start"))
+    inside = sized.select("file", "block", "value", before(Window.partitionBy("file", "block").orderBy("line", "part")).alias("inside"))
+    return inside.join(starts, ["file", "block"]).select((F.col("start") + F.col("inside")).alias("offset"), "value")
 
 
 def read_tagged(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text readers and writers."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,29 @@ def test_lines_with_offsets(spark, scratch):
     assert got == [(0, "ab"), (4, "é"), (7, ""), (8, "z")]
 
 
+def test_offsets_of_a_file_read_in_many_blocks(spark, scratch):
+    """Every line once with its offset, wherever the blocks are cut."""
+    ends = [b"\n", b"\r\n", b"\r", b"\n\n"]
+    parts = [("é" * (i % 7) + f"line {i}").encode() + ends[i % 4] for i in range(400)] + [b"x" * 500, b"\n", b"last"]
+    data = b"".join(parts)
+    for name in ("one", "two"):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(data)
+    expected, start = [], 0
+    for found in re.finditer(b"\r\n|\r|\n|$", data):
+        if start < len(data):
+            expected.append((start, data[start : found.start()].decode()))
+        start = found.end()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97b")
+    try:
+        lines = read_lines_with_offset(spark, scratch)
+        got = sorted(map(tuple, lines.collect()))
+        assert "Python" not in lines._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted(expected * 2)
+
+
 def test_tagged_lines(spark, scratch):
     make_files(scratch)
     got = sorted(map(tuple, read_tagged(spark, [os.path.join(scratch, "left"), os.path.join(scratch, "right")]).collect()))

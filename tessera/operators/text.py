@@ -105,8 +105,9 @@ def fold_word(word: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def _fold(words: pd.Series) -> pd.Series:
-    return words.map(fold_word)
+def folded(words: pd.Series) -> pd.Series:
+    """:func:`fold_word` of every word; repeats within a batch are folded once."""
+    return words.map({word: fold_word(word) for word in words.unique()})
 
 
 def folded_word_count(counts: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def folded_word_count(counts: DataFrame) -> DataFrame:
     Folding runs once per distinct token (after the exact count), not once per
     occurrence, so the Python step touches the vocabulary only.
     """
-    folded = counts.select(_fold("word").alias("word"), "count").where(F.col("word") != "")
+    folded = counts.select(folded("word").alias("word"), "count").where(F.col("word") != "")
     return folded.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
@@ -134,7 +135,7 @@ def search(df: DataFrame, query: str, n: int = 10, col: str = "value", doc: str
     """
     words = sorted({fold_word(w) for w in re.split(TOKEN_SEPARATORS, query)} - {""})
     counts = df.select(doc, F.explode(tokens(F.col(col))).alias("word")).groupBy(doc, "word").count()
-    folded = counts.select(doc, _fold("word").alias("word"), "count").where(F.col("word") != "")
+    folded = counts.select(doc, folded("word").alias("word"), "count").where(F.col("word") != "")
     names = [f"tf{i}" for i in range(len(words))]
     hits = [F.sum(F.when(F.col("word") == w, F.col("count"))).alias(c) for w, c in zip(words, names, strict=True)]
     documents = cut_lineage(folded.groupBy(doc).agg(F.sum("count").alias("length"), *hits))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import ordered, sketches
+from tessera.operators import ordered, postings, sketches
 from tessera.operators import text as textops
 from tessera.operators.aggregates import distinct_rows, sum_by_key, top_n
 from tessera.operators.incremental import IncrementalTable
@@ -255,6 +255,13 @@ def corpus_search(spark: SparkSession, root: str, query: str = "kel mar tor") ->
     return textops.search(corpus(spark, root), query)
 
 
+def phrase_search(spark: SparkSession, root: str, phrase: str = "ne qui ne") -> DataFrame:
+    """All places of ``phrase`` in the corpus files, over line ends too, from a written index of word positions."""
+    index = f"{scratch_path(spark, 'word-positions')}/index"
+    postings.write_positions(postings.word_positions(corpus(spark, root)), index)
+    return postings.find_phrase(spark, index, phrase)
+
+
 def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of distinct lines whose word 3-shingles have Jaccard >= 0.8."""
     return sketches.near_duplicates(corpus(spark, root))

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph
+from tessera.operators import graph, neighbourhoods
 from tessera.operators.aggregates import out_degree as out_degree_op
 from tessera.operators.aggregates import top_n
 from tessera.operators.joins import skew_join
@@ -570,6 +570,35 @@ def hits_scores(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
     return graph.hits(e, v, rounds).select("id", "hub", "authority")
 
 
+def personalised_pagerank(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Pages most closely tied to page ``start``, by ranks whose jumps all return to it."""
+    return neighbourhoods.personalised_rank(spark, edges(spark, root), start)
+
+
+_NEIGHBOURS = f"SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM ({_EDGES}) WHERE src <> dst"
+PAGE_CLUSTERING_SQL = f"""
+WITH p AS ({_NEIGHBOURS}), v AS ({_VERTICES}),
+n AS (SELECT id, count(*) AS n FROM (SELECT a AS id FROM p UNION ALL SELECT b FROM p) GROUP BY id),
+t AS (SELECT x.a, x.b, y.b AS c FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b),
+k AS (SELECT id, count(*) AS t FROM (SELECT a AS id FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t) GROUP BY id)
+SELECT v.id, coalesce(n, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN k USING (id)
+"""
+
+
+def page_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every page, link direction ignored."""
+    e, v = graph_inputs(spark, root)
+    return neighbourhoods.clustering(e, v)
+
+
+def page_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each page lies in the dense core of the link graph."""
+    e, v = graph_inputs(spark, root)
+    return neighbourhoods.core_numbers(e, v)
+
+
 ORACLES = {
     "edge_list_parse": (edge_list_parse, EDGE_LIST_SQL),
     "edge_line_rejects": (edge_line_rejects, EDGE_REJECTS_SQL),
@@ -594,5 +623,6 @@ ORACLES = {
     "host_rank_totals": (host_rank_totals, HOST_RANK_SQL),
     "link_transition_weights": (link_transition_weights, LINK_WEIGHTS_SQL),
     "link_matrix_product": (link_matrix_product, LINK_PRODUCT_SQL),
+    "page_clustering": (page_clustering, PAGE_CLUSTERING_SQL),
     "dense_rank_step": (dense_rank_step, SINGLE_RANK_STEP_SQL),
 }

@@ -17,8 +17,9 @@ from tessera.functions.records import MISSING_READING, READING_PATTERN, weather_
 from tessera.operators import sketches
 from tessera.operators.incremental import IncrementalTable
 from tessera.operators.aggregates import max_by_key
+from tessera.operators.places import near_pairs
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
-from tessera.session import scratch_path
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
 from tessera.sources.text import load_table, read_lines
 
@@ -283,6 +284,57 @@ def max_temperature_by_country_year(spark: SparkSession, root: str) -> DataFrame
     return joined.groupBy("country", "year").agg(F.max("max_temperature").alias("max_temperature"))
 
 
+MAX_ALL_LEVELS_SQL = f"""
+SELECT year, 'station' AS level, country, station_key, max_temperature
+FROM ({MAX_PER_STATION_YEAR_SQL}) LEFT JOIN weather_stations USING (station_key)
+UNION ALL SELECT year, 'country', country, NULL, max_temperature FROM ({MAX_BY_COUNTRY_YEAR_SQL})
+UNION ALL SELECT year, 'world', NULL, NULL, max_temperature FROM ({MAX_TEMPERATURE_SQL})
+"""
+
+
+def max_temperature_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly maxima of every station, every country and the world, in one pass.
+
+    ``level`` tells the row of stations without a country from the world's.
+    """
+    listed = stations(spark, root).select("station_key", "country")
+    placed = max_temperature_per_station_year(spark, root).join(listed, "station_key", "left")
+    year, country, station = F.col("year"), F.col("country"), F.col("station_key")
+    level = F.when(F.grouping("station_key") == 0, "station").when(F.grouping("country") == 0, "country").otherwise("world")
+    levels = placed.groupingSets([[year, country, station], [year, country], [year]], year, country, station)
+    maxima = levels.agg(level.alias("level"), F.max("max_temperature").alias("max_temperature"))
+    return maxima.select("year", "level", "country", "station_key", "max_temperature")
+
+
+NEARBY_MAXIMA_SQL = f"""
+WITH m AS ({MAX_PER_STATION_YEAR_SQL}),
+s AS (SELECT station_key, radians(lat) AS lat, radians(lon) AS lon FROM weather_stations
+      WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+p AS (SELECT a.station_key, b.station_key AS near FROM s a JOIN s b ON a.station_key <> b.station_key AND
+      2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ^ 2))) <= 100)
+SELECT m.station_key, m.year, any_value(m.max_temperature) AS max_temperature, count(p.near) AS near_stations,
+       count(n.station_key) AS near_reporting, max(n.max_temperature) AS near_max_temperature
+FROM m JOIN s USING (station_key) LEFT JOIN p USING (station_key) LEFT JOIN m n ON n.station_key = p.near AND n.year = m.year
+GROUP BY m.station_key, m.year
+"""
+
+
+def nearby_station_maxima(spark: SparkSession, root: str, km: float = 100.0) -> DataFrame:
+    """Each station's yearly maximum beside the highest of all stations within ``km``."""
+    listed = stations(spark, root).select("station_key", "lat", "lon")
+    pairs = cut_lineage(near_pairs(listed, km, "station_key"))
+    around = pairs.groupBy("station_key").agg(F.count(F.lit(1)).alias("near_stations"))
+    maxima = cut_lineage(max_temperature_per_station_year(spark, root))
+    # The other stations' maxima go to their neighbours; years in which only those report fall out below.
+    heard = maxima.withColumnRenamed("station_key", "near").join(pairs, "near").groupBy("station_key", "year").agg(
+        F.count(F.lit(1)).alias("near_reporting"), F.max("max_temperature").alias("near_max_temperature")
+    )
+    located = listed.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)).select("station_key")
+    joined = maxima.join(located, "station_key").join(around, "station_key", "left").join(heard, ["station_key", "year"], "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("near_stations", "near_reporting")]
+    return joined.select("station_key", "year", "max_temperature", *counts, "near_max_temperature")
+
+
 STATION_COVERAGE_SQL = f"""
 WITH v AS (SELECT station_key, min(year) AS first_year, max(year) AS last_year,
                   CAST(count(DISTINCT year) AS BIGINT) AS years
@@ -515,6 +567,8 @@ def heat_waves(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORACLES = {
+    "max_temperature_all_levels": (max_temperature_all_levels, MAX_ALL_LEVELS_SQL),
+    "nearby_station_maxima": (nearby_station_maxima, NEARBY_MAXIMA_SQL),
     "station_dew_point_spread": (station_dew_point_spread, DEW_POINT_SPREAD_SQL),
     "heat_waves": (heat_waves, HEAT_WAVES_SQL),
     "max_temperature_job": (max_temperature_job, MAX_TEMPERATURE_SQL),

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from tessera.operators.aggregates import normalize_sum, out_degree
 from tessera.operators.joins import SplitSide, join_split, skew_join, split_by_hot_keys
 from tessera.session import cut_lineage
-from tessera.sources.storage import VersionedStore
+from tessera.sources.storage import BATCH, BatchStore
 
 DAMPING = 0.85
 ITERATIONS = 3
@@ -247,15 +247,8 @@ class RankModel:
         self.links.unpersist()
 
 
-_RANK_SCHEMA = T.StructType(
-    [T.StructField("id", T.LongType(), False), T.StructField("rank", T.DoubleType(), True)]
-)
-_META_SCHEMA = T.StructType(
-    [
-        T.StructField("step", T.IntegerType(), False),
-        T.StructField("fingerprint", T.StringType(), False),
-    ]
-)
+_RANK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType())])
+_STEP_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()), T.StructField("fingerprint", T.StringType())])
 
 
 def power_iterate(
@@ -269,26 +262,26 @@ def power_iterate(
     """Apply the rank step ``iterations`` times, feeding each output back in.
 
     No convergence test and no normalisation.  With ``store_path`` the vector
-    of every completed step is committed to a stored table there; a later call
-    with the same arguments continues after the last committed step (a step
-    whose write did not commit is ignored), and a finished run returns the
-    stored result.  ``stop_after`` ends the call after that many steps, as a
+    of every completed step is stored there; a later call with the same
+    arguments continues after the last whole step, and a finished run returns
+    the stored result.  ``stop_after`` ends the call after that many steps, as a
     stopped run would.
     """
     spark = ranks.sparkSession
-    store = VersionedStore(spark, store_path) if store_path else None
-    fingerprint = ""
+    store = BatchStore(spark, store_path, _STEP_SCHEMA) if store_path else None
+    fingerprint, done, current = "", 0, ranks
+
+    def finished(batch: str) -> DataFrame:
+        return store.read("ranks", _RANK_SCHEMA).where(F.col(BATCH) == batch).select("id", "rank")
+
     if store is not None:
         content = f"{model.damping}|{iterations}|{step_decimals}|{model.digest}|{content_digest(ranks)}"
         fingerprint = hashlib.sha1(content.encode()).hexdigest()
-    done = 0
-    current = ranks
-    if store is not None and store.latest_version() is not None:
-        meta = store.read("meta", _META_SCHEMA).first()
-        if meta is None or meta["fingerprint"] != fingerprint:
-            raise ValueError(f"{store_path} holds a rank run with other arguments or input")
-        done = meta["step"]
-        current = store.read("ranks", _RANK_SCHEMA)
+        last = store.entries().orderBy(F.desc("step")).first()
+        if last is not None:
+            if last["fingerprint"] != fingerprint:
+                raise ValueError(f"{store_path} holds a rank run with other arguments or input")
+            done, current = last["step"], finished(last[BATCH])
     ran = 0
     while done < iterations:
         if stop_after is not None and ran >= stop_after:
@@ -297,9 +290,8 @@ def power_iterate(
         done += 1
         ran += 1
         if store is not None:
-            meta = spark.createDataFrame([(done, fingerprint)], _META_SCHEMA)
-            store.commit({"ranks": nxt, "meta": meta.coalesce(1)})
-            current = store.read("ranks", _RANK_SCHEMA)
+            batch = store.add({"ranks": nxt}, spark.createDataFrame([(done, fingerprint)], _STEP_SCHEMA))
+            current = finished(batch)
         else:
             current = cut_lineage(nxt)
     return current

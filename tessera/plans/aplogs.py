@@ -9,6 +9,8 @@ and events count each line id once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +19,12 @@ from tessera.functions.records import from_wall_micros, log_fields, normalized_m
 from tessera.functions.text import field, parent_dir
 from tessera.operators import ordered, sketches
 from tessera.operators.aggregates import count_skipped
+from tessera.operators.graph import content_digest
 from tessera.operators.incremental import IncrementalTable, latest_sighting
 from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines, skip_malformed
-from tessera.session import scratch_path
+from tessera.session import scratch_path, stable_dir
 from tessera.sources.sinks import write_counts, write_values
-from tessera.sources.storage import VersionedStore
+from tessera.sources.storage import append_unseen
 from tessera.sources.text import load_table, read_lines
 
 TABLE = "ap_log_lines"
@@ -401,35 +404,22 @@ def typed_log_lines(lines: DataFrame) -> DataFrame:
 def run_log_archive_job(lines: DataFrame, archive: str) -> DataFrame:
     """Add ``lines`` to the stored archive and return it; a line id enters once.
 
-    Typed lines are laid out by day, unreadable ones go to the archive's
-    ``rejects`` table with file and offset; both become visible together.  A
-    repeated run finds all its lines there and adds none.
+    Typed lines are laid out by day in ``lines``, unreadable ones go to
+    ``rejects`` with file and offset.  A repeated run finds all its lines there
+    and adds none; one that failed half-way is completed.
     """
-    store = VersionedStore(lines.sparkSession, archive)
-    version = store.latest_version()
-
-    def new(rows: DataFrame, table: str, schema: T.StructType) -> DataFrame:
-        rows = rows.select(schema.names)
-        if version is not None:
-            known = store.read(table, schema, partitioned=table == "lines").select("line_id")
-            rows = rows.join(known, "line_id", "left_anti").select(schema.names)
-        return unique_lines(rows)
-
-    typed = new(typed_log_lines(lines), "lines", ARCHIVE_SCHEMA)
-    rejects = new(malformed(lines, LOG_MIN_FIELDS), "rejects", ARCHIVE_REJECT_SCHEMA)
-    # Rebalancing gives a day few files, and a busy day more than one task.
-    store.commit(
-        {"lines": typed.hint("rebalance", "day"), "rejects": rejects},
-        part=version is not None,
-        after=version or 0,
-        partition_by={"lines": "day"},
-    )
-    return store.read("lines", ARCHIVE_SCHEMA, partitioned=True)
+    append_unseen(malformed(lines, LOG_MIN_FIELDS).select(ARCHIVE_REJECT_SCHEMA.names), f"{archive}/rejects", "line_id")
+    return append_unseen(typed_log_lines(lines), f"{archive}/lines", "line_id", partition="day")
 
 
 def log_archive_job(spark: SparkSession, root: str) -> DataFrame:
-    """The log lines as a typed archive partitioned by day, written and read back."""
-    return run_log_archive_job(log_lines(spark, root), scratch_path(spark, "log-archive"))
+    """The log lines as a typed archive partitioned by day, written and read back.
+
+    The archive's folder is named after the lines, so a repeated run finds it.
+    """
+    lines = log_lines(spark, root)
+    name = hashlib.sha1(content_digest(lines.select("line_id", "received_at")).encode()).hexdigest()[:16]
+    return run_log_archive_job(lines, f"{stable_dir(spark)}/log-archive-{name}")
 
 
 ORACLES = {

@@ -17,9 +17,9 @@ from tessera.operators.aggregates import concat_by_key, count_skipped, top_n
 from tessera.operators.graph import connected_components
 from tessera.operators.incremental import IncrementalTable
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
-from tessera.session import scratch_path
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
-from tessera.sources.text import load_table, read_lines
+from tessera.sources.text import load_table
 
 TABLE = "call_pairs"
 
@@ -58,19 +58,20 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 
 
 def run_call_inverted_index_job(lines: DataFrame, output: str) -> dict:
-    """Write ``key<TAB>postings`` lines ordered by key and count skipped lines."""
-    write_key_value(inverted_index(lines).orderBy("key"), output, "key", "postings")
+    """Write ``key<TAB>postings`` lines ordered by key and count skipped lines.
+
+    Returns the written rows, in which a key may hold tabs, and the count.
+    """
+    index = cut_lineage(inverted_index(lines))
+    write_key_value(index.orderBy("key"), output, "key", "postings")
     skipped = count_skipped(lines, split_fields(F.col("value"), " "), 2).first()["skipped"]
     write_counts(lines.sparkSession, f"{output}-counts", skipped=skipped)
-    return {"skipped": skipped}
+    return {"result": index, "skipped": skipped}
 
 
 def call_inverted_index_job(spark: SparkSession, root: str) -> DataFrame:
-    """The call index written as text and read back."""
-    out = scratch_path(spark, "call-index")
-    run_call_inverted_index_job(call_lines(spark, root), out)
-    parts = F.split("value", "\t", 2)
-    return read_lines(spark, out).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("postings"))
+    """The call index, also written as text."""
+    return run_call_inverted_index_job(call_lines(spark, root), scratch_path(spark, "call-index"))["result"]
 
 
 CALL_SKIPPED_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import ordered, postings, sketches
 from tessera.operators import text as textops
-from tessera.operators.aggregates import distinct_rows, sum_by_key, top_n
+from tessera.operators.aggregates import sum_by_key, top_n
 from tessera.operators.incremental import IncrementalTable
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_key_value, write_lines
@@ -299,9 +299,9 @@ def word_count_store(spark: SparkSession, path: str) -> IncrementalTable:
 
 
 def distinct_line_store(spark: SparkSession, path: str) -> IncrementalTable:
-    """A stored set of distinct lines; each batch adds its own."""
+    """A stored set of distinct lines; each batch adds those not seen before."""
     schema = T.StructType([T.StructField("value", T.StringType())])
-    return IncrementalTable(spark, path, schema, textops.dedup_lines, distinct_rows)
+    return IncrementalTable(spark, path, schema, textops.dedup_lines, lambda parts: parts, only_new=True)
 
 
 # Reference SQL for DuckDB, keyed by query name, for the tests.

@@ -21,7 +21,7 @@ from tessera.operators.places import near_pairs
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
 from tessera.session import cut_lineage, scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
-from tessera.sources.text import load_table, read_lines
+from tessera.sources.text import load_table
 
 # A reading from which a day is hot, in tenths of a degree, and the days that make a heat wave.
 HOT_READING = 300
@@ -92,24 +92,16 @@ def run_max_temperature_job(lines: DataFrame, output: str, quarantine: str) -> d
     rejects = weather_rejects(lines)
     rejects.write.mode("errorifexists").parquet(quarantine)
     malformed = lines.sparkSession.read.parquet(quarantine).count()
-    result = yearly_maximum(lines, "skip")
+    result = cut_lineage(yearly_maximum(lines, "skip"))
     write_key_value(result.orderBy("year"), output, "year", "max_temperature")
     write_counts(lines.sparkSession, f"{output}-counts", malformed=malformed)
     return {"result": result, "malformed": malformed}
 
 
-def read_yearly_output(spark: SparkSession, output: str, value: str = "max_temperature") -> DataFrame:
-    parts = F.split("value", "\t", 2)
-    return read_lines(spark, output).select(
-        F.get(parts, 0).alias("year"), F.get(parts, 1).cast("int").alias(value)
-    )
-
-
 def max_temperature_job(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly maxima written as text (malformed lines quarantined), read back."""
+    """Yearly maxima, also written as text (malformed lines quarantined)."""
     out = scratch_path(spark, "max-temperature")
-    run_max_temperature_job(weather(spark, root), f"{out}/result", f"{out}/quarantine")
-    return read_yearly_output(spark, f"{out}/result")
+    return run_max_temperature_job(weather(spark, root), f"{out}/result", f"{out}/quarantine")["result"]
 
 
 def run_max_temperature_strict(lines: DataFrame, output: str) -> DataFrame:

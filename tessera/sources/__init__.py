@@ -10,7 +10,7 @@ from tessera.sources.sinks import (
     write_ranks,
     write_values,
 )
-from tessera.sources.storage import VersionedStore
+from tessera.sources.storage import BatchStore
 from tessera.sources.text import (
     load_table,
     parse_matrix,
@@ -25,7 +25,7 @@ from tessera.sources.text import (
 
 __all__ = [
     "ReplacingOutput",
-    "VersionedStore",
+    "BatchStore",
     "key_value_line",
     "load_table",
     "parse_matrix",

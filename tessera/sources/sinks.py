@@ -7,12 +7,14 @@ before it is read.  By default an existing output folder is an error.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.sources.storage import VersionedStore
+from tessera.sources.storage import read_stored
 
 
 def _check_overlap(df: DataFrame, path: str) -> None:
@@ -88,21 +90,30 @@ def write_counts(spark: SparkSession, path: str, **counts: int) -> None:
 
 
 class ReplacingOutput:
-    """A text output folder whose runs replace each other without deleting.
+    """A text output whose runs replace each other without deleting anything.
 
-    Each run writes into a new version; readers see the last committed run.
-    This gives "replace the earlier output" semantics while never removing
-    a folder the job was handed.
+    Each run writes a folder of its own below ``path`` and is then noted as
+    the newest; readers see that one.  So a job never removes a folder that it
+    was handed, and a failed run leaves the earlier output in place.
     """
 
-    def __init__(self, spark, path: str):
-        self.store = VersionedStore(spark, path)
+    _RUN = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
 
-    def write_text(self, lines: DataFrame) -> int:
-        """Commit ``lines`` (one string column) as the newest run."""
-        return self.store.commit({"data": lines}, text=True)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _newest(self) -> Row | None:
+        return read_stored(self.spark, f"{self.path}/runs", self._RUN).orderBy(F.desc("number"), "folder").first()
+
+    def write_text(self, lines: DataFrame) -> None:
+        """Write ``lines`` (one string column) as the newest run."""
+        newest, folder = self._newest(), uuid.uuid4().hex
+        lines.write.mode("errorifexists").option("lineSep", "\n").text(f"{self.path}/{folder}")
+        run = self.spark.createDataFrame([(newest["number"] + 1 if newest else 1, folder)], self._RUN)
+        run.coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
 
     def current(self) -> str | None:
-        """Folder of the text files of the newest committed run, if any."""
-        folder = self.store.current_folder()
-        return None if folder is None else f"{folder}/data"
+        """Folder of the text files of the newest run, if any."""
+        newest = self._newest()
+        return f"{self.path}/{newest['folder']}" if newest else None

@@ -1,213 +1,77 @@
-"""Durable, all-or-nothing stored tables on any Hadoop-compatible file system.
-
-A stored table is a folder of immutable versions.  Each version holds one or
-more parquet tables (for example a batch's counts and the list of files it
-read).  A version is either whole, or a part that adds its rows to those of
-the version before it.  A version becomes visible only when its commit marker is
-created, after every table of the version has been written, so a batch that
-fails part-way leaves the previous version as the current one.  Old versions
-are kept; nothing is ever deleted.  A marker is named by its version alone
-and holds the attempt it commits, so of two writers of one version the second
-fails.
+"""Tables that grow by whole batches, kept in plain parquet folders.
+
+The rows of a batch are appended under a name of their own.  The batch counts
+once its entries are written, as one small file and last, so what a failed
+batch leaves behind is never read and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
+BATCH = "batch"
 
 
-class _FileSystem:
-    """The few Hadoop FileSystem calls the stores need."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The parquet table at ``path``, or an empty one before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_cls(root).getFileSystem(conf)
 
-    def path(self, p: str):
-        return self._path_cls(p)
+class BatchStore:
+    """Named tables below one folder, each holding the rows of all finished batches.
 
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self.path(p)))
+    ``entries`` is the schema of what is noted about a batch, such as the
+    files it read; every batch needs at least one entry.
+    """
 
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
+    def __init__(self, spark: SparkSession, path: str, entries: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._entries = entries
 
-    def is_dir(self, p: str) -> bool:
-        return bool(self._fs.isDirectory(self.path(p)))
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_stored(self.spark, f"{self.path}/{name}", T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())]))
 
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self.path(p))
+    def entries(self) -> DataFrame:
+        """The entries of all finished batches, with their ``batch``."""
+        return self._read("batches", self._entries)
 
-    def create_marker(self, p: str, text: str = "") -> bool:
-        """Create file ``p`` holding ``text``; False if it exists already."""
-        try:
-            out = self._fs.create(self.path(p), False)
-        except Py4JJavaError:
-            if self.exists(p):
-                return False
-            raise
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        return True
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows of table ``name`` of all finished batches, with their ``batch``."""
+        return self._read(name, schema).join(self.entries().select(BATCH), BATCH, "left_semi")
 
-    def read_marker(self, p: str) -> str:
-        stream = self._fs.open(self.path(p))
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
+    def add(self, tables: dict[str, DataFrame], entries: DataFrame) -> str:
+        """Append one batch to ``tables`` and return its name."""
+        batch = uuid.uuid4().hex
+        for name, rows in tables.items():
+            rows.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/{name}")
+        entries.withColumn(BATCH, F.lit(batch)).coalesce(1).write.mode("append").parquet(f"{self.path}/batches")
+        return batch
 
 
-class VersionedStore:
-    """A folder of committed versions, each a set of named parquet tables."""
+def append_unseen(rows: DataFrame, path: str, key: str, partition: str | None = None) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` lacks, one for each, and return the table.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
-
-    def _markers(self) -> list[str]:
-        """Names of the commit markers, newest first."""
-        names = self._fs.list_names(f"{self.root}/{COMMITS}")
-        return sorted((n for n in names if n.isdigit()), reverse=True)
-
-    def latest_version(self) -> int | None:
-        markers = self._markers()
-        return int(markers[0]) if markers else None
-
-    def _folder(self, version: int, attempt: str) -> str:
-        return f"{self.root}/v{version:010d}-{attempt}"
-
-    def _current_folders(self) -> list[str]:
-        """The newest whole version and the parts added since, newest first."""
-        folders = []
-        for marker in self._markers():
-            attempt, _, part = self._fs.read_marker(f"{self.root}/{COMMITS}/{marker}").partition(" ")
-            if attempt:  # an empty marker is left by a writer that died creating it
-                folders.append(self._folder(int(marker), attempt))
-                if not part:
-                    break
-        return folders
-
-    def current_folder(self) -> str | None:
-        folders = self._current_folders()
-        return folders[0] if folders else None
-
-    def read(self, name: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
-        """Table ``name`` of the current version with its parts, or an empty one with ``schema``.
-
-        A ``partitioned`` table is one laid out in folders by a column.
-        """
-        folders = self._current_folders()
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{folder}/{name}" for folder in folders]
-        if partitioned:
-            # Spark finds the column's folders below one path at a time only.
-            parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in paths]
-            return reduce(DataFrame.unionByName, parts)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(
-        self,
-        tables: dict[str, DataFrame],
-        text: bool = False,
-        part: bool = False,
-        after: int | None = None,
-        partition_by: dict[str, str] | None = None,
-    ) -> int:
-        """Write ``tables`` as the next version and make it current.
-
-        The data is written first into a fresh attempt folder; the commit
-        marker is created last, so readers never see a partial version.  With
-        ``text=True`` each table must have one string column, written as lines.
-        With ``part=True`` the rows add to the current ones.  ``after`` is the
-        version (0 for none) that ``tables`` were computed from: the commit
-        fails if there is a later one.  ``partition_by`` names the column by
-        whose values a table's files are laid out in folders.
-        """
-        version = 1 + ((self.latest_version() or 0) if after is None else after)
-        attempt = uuid.uuid4().hex
-        folder = self._folder(version, attempt)
-        for name, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            if name in (partition_by or {}):
-                writer = writer.partitionBy(partition_by[name])
-            if text:
-                writer.option("lineSep", "\n").text(f"{folder}/{name}")
-            else:
-                writer.parquet(f"{folder}/{name}")
-        self._fs.mkdirs(f"{self.root}/{COMMITS}")
-        if not self._fs.create_marker(f"{self.root}/{COMMITS}/{version:010d}", attempt + " part" * part):
-            raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
-        return version
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _FileSystem(spark, path).exists(path)
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    return _FileSystem(spark, path).is_dir(path)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    return _FileSystem(spark, path).list_names(path)
-
-
-def create_marker(spark: SparkSession, path: str) -> bool:
-    fs = _FileSystem(spark, path)
-    return fs.create_marker(path)
-
-
-class BatchLog:
-    """Append-only, exactly-once log of micro-batch outputs.
-
-    ``write(batch_id, df)`` writes the rows into a fresh attempt folder and
-    then creates the batch's commit marker; a batch already committed (a
-    replay after a restart) is skipped, so each batch id lands exactly once.
-    Uncommitted attempts are never read.
+    A run that failed half-way is completed by the next one.  With
+    ``partition``, a column that equal keys share, only the partitions of the
+    new rows are searched.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
-
-    def _committed(self) -> dict[int, str]:
-        found: dict[int, str] = {}
-        for name in self._fs.list_names(f"{self.root}/{COMMITS}"):
-            if name.isdigit() and (attempt := self._fs.read_marker(f"{self.root}/{COMMITS}/{name}")):
-                found[int(name)] = attempt
-        return found
-
-    def write(self, batch_id: int, df: DataFrame) -> bool:
-        if self._fs.exists(f"{self.root}/{COMMITS}") and int(batch_id) in self._committed():
-            return False
-        attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch={int(batch_id)}-{attempt}")
-        self._fs.mkdirs(f"{self.root}/{COMMITS}")
-        return self._fs.create_marker(f"{self.root}/{COMMITS}/{int(batch_id):012d}", attempt)
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """All committed rows with their ``batch_id``."""
-        from pyspark.sql import functions as F
-
-        paths = [f"{self.root}/batch={b}-{a}" for b, a in sorted(self._committed().items())]
-        if not paths:
-            empty = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-            return self.spark.createDataFrame([], empty)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        batch = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)-", 1).cast("bigint")
-        return rows.withColumn("batch_id", batch)
+    spark, schema = rows.sparkSession, rows.schema
+    known = read_stored(spark, path, schema)
+    if partition:
+        known = known.join(F.broadcast(rows.select(partition).distinct()), partition, "left_semi")
+    new = rows.join(known.select(key), key, "left_anti").select(schema.names).dropDuplicates([key])
+    # Rebalancing gives a partition few files, and a busy one more than one task.
+    writer = (new.hint("rebalance", partition) if partition else new).write.mode("append")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return read_stored(spark, path, schema).select(schema.names)

@@ -3,9 +3,10 @@
 Each job reads a folder of parquet files as a stream and keeps its progress
 and state in a checkpoint folder, so stopping and starting it again with the
 same folders neither loses nor repeats rows.  Results go either to Spark's
-file sink (exactly once through its metadata log) or, for running
-aggregates published per micro-batch, to a ``BatchLog`` whose commit markers
-make a replayed batch a no-op.
+file sink (exactly once through its metadata log) or, for running aggregates,
+to a plain parquet folder to which every micro-batch appends the values it
+changed.  Of each key the newest value counts, so a batch that is replayed after
+a restart, and appends its values again, changes nothing.
 
 ``run_*`` functions start the query and return it; ``drain`` runs a query
 until its source has nothing more, which is how a bounded table is streamed
@@ -14,6 +15,8 @@ through completely.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.records import from_wall_micros, log_fields, wall_micros
 from tessera.functions.text import field, field_count, parent_dir, tokens
 from tessera.operators.records import parse_weather, weather_rejects
-from tessera.sources.storage import BatchLog, is_dir, path_exists
+from tessera.sources.storage import read_stored
 
 
 def read_stream(
@@ -35,11 +38,9 @@ def read_stream(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    source = path
-    if path_exists(spark, path) and not is_dir(spark, path):
-        # The file source watches folders; a glob matching exactly this file
-        # lets it read one file.
-        source = path[:-1] + "[" + path[-1] + "]"
+    # The file source watches folders, or what a pattern matches; a pattern for
+    # exactly this path lets it read a single file too.
+    source = path if set("*?[{") & set(path) else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -54,10 +55,16 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _latest_per_key(log: DataFrame, key: str, value: str) -> DataFrame:
-    """From a log of per-batch updates, the newest value of every key."""
-    newest = log.groupBy(key).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
-    return newest
+def publish(updates: DataFrame, batch_id: int, output: str) -> None:
+    """Append the changed values of one micro-batch to ``output``."""
+    updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
+
+
+def published(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The newest value of every key in ``output``; the last column of ``schema`` is the value."""
+    log = read_stored(spark, output, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    *keys, value = schema.names
+    return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
 # --------------------------------------------------------------------------
@@ -75,24 +82,17 @@ def run_word_count(lines: DataFrame, checkpoint: str, output: str) -> StreamingQ
     The counts live in the streaming state store under ``checkpoint``.
     """
     counts = lines.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").count()
-    spark = lines.sparkSession
-    log = BatchLog(spark, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch.select("word", F.col("count").cast("bigint")))
-
     return (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(partial(publish, output=output))
         .start()
     )
 
 
 def word_counts_published(spark: SparkSession, output: str) -> DataFrame:
     """Current counts from the published updates: ``word, count``."""
-    log = BatchLog(spark, output).read(WORD_COUNT_SCHEMA)
-    return _latest_per_key(log, "word", "count")
+    return published(spark, output, WORD_COUNT_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -112,18 +112,12 @@ def run_max_temperature(
     Malformed lines never stop the stream; they are appended to ``rejects``
     by a second query (Spark's file sink, exactly once).
     """
-    spark = lines.sparkSession
     readings = parse_weather(lines, on_error="skip").where("valid")
     maxima = readings.groupBy("year").agg(F.max("reading").alias("max_temperature"))
-    log = BatchLog(spark, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch.select("year", "max_temperature"))
-
     agg_q = (
         maxima.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/maxima")
-        .foreachBatch(publish)
+        .foreachBatch(partial(publish, output=output))
         .start()
     )
     rej_q = (
@@ -137,8 +131,7 @@ def run_max_temperature(
 
 
 def max_temperatures_published(spark: SparkSession, output: str) -> DataFrame:
-    log = BatchLog(spark, output).read(MAX_TEMPERATURE_SCHEMA)
-    return log.groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
+    return published(spark, output, MAX_TEMPERATURE_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -154,7 +147,6 @@ def run_log_extraction(lines: DataFrame, checkpoint: str, output: str, counter:
     A second query keeps the running count of skipped lines in its state and
     publishes it per micro-batch to ``counter``.
     """
-    spark = lines.sparkSession
     parts = log_fields(F.col("value"))
     kept = lines.where(field_count(parts) >= 7).select(
         field(parts, 1).alias("month"), field(parts, 2).alias("time"), field(parts, 7).alias("mac")
@@ -167,15 +159,10 @@ def run_log_extraction(lines: DataFrame, checkpoint: str, output: str, counter:
         .start()
     )
     skipped = lines.where(field_count(parts) < 7).groupBy().agg(F.count(F.lit(1)).alias("skipped"))
-    log = BatchLog(spark, counter)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch.select(F.col("skipped").cast("bigint")))
-
     count_q = (
         skipped.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/skipped")
-        .foreachBatch(publish)
+        .foreachBatch(partial(publish, output=counter))
         .start()
     )
     return rows_q, count_q
@@ -183,9 +170,8 @@ def run_log_extraction(lines: DataFrame, checkpoint: str, output: str, counter:
 
 def skipped_published(spark: SparkSession, counter: str) -> DataFrame:
     """The latest running skipped count (0 before any batch)."""
-    log = BatchLog(spark, counter).read(SKIPPED_SCHEMA)
-    latest = log.agg(F.max_by("skipped", "batch_id").alias("skipped"))
-    return latest.select(F.coalesce(F.col("skipped"), F.lit(0)).cast("bigint").alias("skipped"))
+    latest = published(spark, counter, SKIPPED_SCHEMA)
+    return latest.select(F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"))
 
 
 # --------------------------------------------------------------------------
@@ -260,7 +246,7 @@ def run_windowed_counts(
     ids.  It waits for the window, the allowed lateness and
     ``disorder_seconds``: how far lines may reach the stream out of their
     arrival order and device clocks may run ahead, taken together.  By default each micro-batch publishes the windows whose
-    count changed to a ``BatchLog`` at ``output``; with ``final_only`` each
+    count changed to ``output``; with ``final_only`` each
     window is appended once to a parquet folder when the watermark passes it.
     The last windows of a table that has an end need :func:`end_windows`, in
     the folder that ``ending`` names.
@@ -285,12 +271,7 @@ def run_windowed_counts(
             .outputMode("append")
             .start()
         )
-    log = BatchLog(lines.sparkSession, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch)
-
-    return out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).start()
+    return out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(partial(publish, output=output)).start()
 
 
 def check_none_dropped(query: StreamingQuery) -> None:
@@ -303,8 +284,7 @@ def check_none_dropped(query: StreamingQuery) -> None:
 
 def windowed_counts_published(spark: SparkSession, output: str) -> DataFrame:
     """Latest published count of every (access point, window)."""
-    log = BatchLog(spark, output).read(WINDOW_COUNT_SCHEMA)
-    return log.groupBy("ap", "window_start").agg(F.max_by("lines", "batch_id").alias("lines"))
+    return published(spark, output, WINDOW_COUNT_SCHEMA)
 
 
 def windowed_counts_batch(lines: DataFrame, window: str = "10 minutes", allowed_lateness_seconds: int = 7200) -> DataFrame:

@@ -27,13 +27,13 @@ def test_word_count_store_never_double_counts(spark, scratch):
 def test_failed_batch_leaves_table_unchanged(spark, scratch):
     store = corpus.word_count_store(spark, os.path.join(scratch, "wc"))
     store.apply(lines(spark, [("f1", 0, "a")]))
-    before = store.store.latest_version()
+    before = store.applied().collect()
     bad = lines(spark, [("f2", 0, "a")]).withColumn(
         "value", F.when(F.col("source_file") == "f2", F.raise_error(F.lit("disk gone"))).otherwise(F.col("value"))
     )
     with pytest.raises(Exception):
         store.apply(bad)
-    assert store.store.latest_version() == before
+    assert store.applied().collect() == before
     assert dict(store.current().collect()) == {"a": 1}
     store.apply(lines(spark, [("f2", 0, "a")]))
     assert dict(store.current().collect()) == {"a": 2}
@@ -43,7 +43,7 @@ def test_distinct_lines_and_maxima_stores(spark, scratch):
     dl = corpus.distinct_line_store(spark, os.path.join(scratch, "dl"))
     dl.apply(lines(spark, [("f1", 0, "x"), ("f1", 2, "")]))
     dl.apply(lines(spark, [("f2", 0, "x"), ("f2", 2, "y")]))
-    assert sorted(r[0] for r in dl.current().collect()) == ["", "x", "y"]
+    assert sorted(r[0] for r in dl.stored().collect()) == ["", "x", "y"]
     def line(y, r):
         return "0" * 15 + y + "0" * 68 + r + "1"
 
@@ -57,12 +57,13 @@ def test_distinct_lines_and_maxima_stores(spark, scratch):
 def test_a_batch_writes_its_own_rows_only(spark, scratch):
     store = corpus.word_count_store(spark, os.path.join(scratch, "wc"))
     store.apply(lines(spark, [("f1", i, f"w{i} again") for i in range(500)]))
-    store.apply(lines(spark, [("f2", 0, "w1 new")]))
-    newest = store.store.current_folder()
-    assert sorted(map(tuple, spark.read.parquet(f"{newest}/result").collect())) == [("new", 1), ("w1", 1)]
+    newest = store.apply(lines(spark, [("f2", 0, "w1 new")]))
+    added = store.store.read("result", store.schema).where(F.col("batch") == newest).select("word", "count")
+    assert sorted(map(tuple, added.collect())) == [("new", 1), ("w1", 1)]
     before = sorted(map(tuple, store.current().collect()))
     assert dict(before)["w1"] == 2 and len(before) == 502
-    store.compact()
+    store = store.compacted(os.path.join(scratch, "compacted"))
+    assert store.stored().count() == 502
     assert sorted(map(tuple, store.current().collect())) == before
     assert store.apply(lines(spark, [("f1", 0, "w0 again")])) is None
     store.apply(lines(spark, [("f3", 0, "w1")]))

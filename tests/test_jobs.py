@@ -8,7 +8,6 @@ import pytest
 from tessera.operators.records import parse_fixed_width
 from tessera.plans import aplogs, calls, links, weather
 from tessera.sources.sinks import ReplacingOutput
-from tessera.sources.storage import VersionedStore
 from tessera.sources.text import read_lines
 
 
@@ -27,20 +26,24 @@ def test_log_extraction_job_output_and_counter(spark, scratch):
 
 def test_call_index_job_output(spark, scratch):
     rows = ["137 10086", "135 10086", " 110", "138", None]
+    rows.append("9 45\t6")  # a tab is part of the callee
     df = spark.createDataFrame([(v,) for v in rows], "value string")
     out = os.path.join(scratch, "idx")
-    assert calls.run_call_inverted_index_job(df, out)["skipped"] == 2
-    assert text_of(spark, out) == ["10086\t135|137|", "110\t|"]
+    job = calls.run_call_inverted_index_job(df, out)
+    assert job["skipped"] == 2
+    assert text_of(spark, out) == ["10086\t135|137|", "110\t|", "45\t6\t9|"]
+    assert sorted(map(tuple, job["result"].collect())) == [("10086", "135|137|"), ("110", "|"), ("45\t6", "9|")]
 
 
 def test_max_temperature_job_quarantine(spark, scratch):
     good = "0" * 15 + "1950" + "0" * 68 + "+0022" + "1"
-    rows = [("isd/a", 0, good), ("isd/a", 100, "short"), ("isd/b", 0, good[:87] + "+00x21")]
+    rows = [("isd/a", 0, good), ("isd/a", 100, "short"), ("isd/b", 0, good[:87] + "+00x21"), ("isd/c", 0, good.replace("1950", "1\t50"))]
     df = spark.createDataFrame(rows, "source_file string, line_offset bigint, value string")
     out = os.path.join(scratch, "mt")
     got = weather.run_max_temperature_job(df, f"{out}/result", f"{out}/quarantine")
     assert got["malformed"] == 2
-    assert text_of(spark, f"{out}/result") == ["1950\t22"]
+    assert text_of(spark, f"{out}/result") == ["1\t50\t22", "1950\t22"]
+    assert dict(got["result"].collect()) == {"1950": 22, "1\t50": 22}
     q = sorted((r.source_file, r.line_offset, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert q == [("isd/a", 100, "short"), ("isd/b", 0, "bad_reading")]
 
@@ -94,7 +97,7 @@ def test_repeated_archive_run_adds_nothing(spark, scratch):
     want = [(1, at.date(), None, at, "ap1", "radio", "wifi0", "aa:bb:cc:00:11:22", "joined  twice")]
     for _ in range(2):
         assert [tuple(r) for r in aplogs.run_log_archive_job(lines, f"{scratch}/archive").collect()] == want
-    rejects = VersionedStore(spark, f"{scratch}/archive").read("rejects", aplogs.ARCHIVE_REJECT_SCHEMA)
+    rejects = spark.read.parquet(f"{scratch}/archive/rejects")
     assert sorted(r["line_id"] for r in rejects.collect()) == [2, 3]
     more = spark.createDataFrame([(9, "d/c", 0, at, at, line)], schema)
     assert aplogs.run_log_archive_job(more, f"{scratch}/archive").count() == 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.records import from_wall_micros, wall_micros
 from tessera.operators import graph, ordered
 from tessera.plans import aplogs, links
-from tessera.sources.storage import VersionedStore
+from tessera.sources.storage import BatchStore
 from tessera.sources.text import read_tagged
 from tessera.streaming import jobs
 
@@ -43,13 +43,15 @@ def test_restart_job_finds_its_state_after_the_checkpoint_folder_changed(spark,
     assert states == [n for n in os.listdir(base.removeprefix("file:")) if n.startswith("tessera-pagerank-state")]
 
 
-def test_second_writer_of_a_version_fails(spark, scratch):
-    one, two = VersionedStore(spark, f"{scratch}/t"), VersionedStore(spark, f"{scratch}/t")
-    two.latest_version = lambda: None  # it looked before the first one committed
-    one.commit({"rows": spark.range(3)})
-    with pytest.raises(RuntimeError):
-        two.commit({"rows": spark.range(5)})
-    assert one.read("rows", spark.range(1).schema).count() == 3
+def test_rows_of_an_unfinished_batch_do_not_count(spark, scratch):
+    rows = spark.range(3)
+    store = BatchStore(spark, f"{scratch}/t", rows.schema)
+    assert store.read("rows", rows.schema).count() == 0
+    with pytest.raises(Exception, match="stopped"):
+        store.add({"rows": rows}, rows.where(F.raise_error(F.lit("stopped")).isNull()))
+    assert store.read("rows", rows.schema).count() == 0
+    store.add({"rows": rows}, rows.limit(1))
+    assert store.read("rows", rows.schema).count() == 3
 
 
 def test_loops_that_do_not_finish_raise(spark):

@@ -49,14 +49,13 @@ def test_log_extraction_stream_exactly_once(spark, scratch):
     assert jobs.skipped_published(spark, cnt).first()[0] == 2
 
 
-def test_replayed_batch_is_written_once(spark, scratch):
-    from tessera.sources.storage import BatchLog
-
-    log = BatchLog(spark, os.path.join(scratch, "log"))
-    df = spark.createDataFrame([("x", 1)], "word string, count bigint")
-    assert log.write(0, df)
-    assert not log.write(0, df)
-    assert log.read(df.schema).count() == 1
+def test_replayed_batch_changes_nothing(spark, scratch):
+    out = os.path.join(scratch, "log")
+    assert jobs.word_counts_published(spark, out).count() == 0
+    first, second = (spark.createDataFrame(rows, "word string, count bigint") for rows in ([("x", 1), ("y", 1)], [("x", 2)]))
+    for batch_id, updates in ((0, first), (1, second), (1, second)):
+        jobs.publish(updates, batch_id, out)
+    assert dict(jobs.word_counts_published(spark, out).collect()) == {"x": 2, "y": 1}
 
 
 def test_windowed_counts_stream_equals_batch(spark, scratch, data_dir):

@@ -12,7 +12,9 @@ import base64
 from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from tessera.llm.common import map_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces whose ids a worker remembers, and the longest piece worth remembering.
-MEMO_PIECES = 200_000
+MEMO_PIECES = 500_000
 MEMO_CHARS = 48
 
 _WORD = 8  # a word of the bitmap holds 2**8 ranks
@@ -35,7 +37,14 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        # The bytes of all tokens in one array, and where each token lies in it.
+        known = sorted((rank, token) for token, rank in ranks.items())
+        self._bytes = np.frombuffer(b"".join(token for _, token in known), np.uint8)
+        self._size = np.zeros(known[-1][0] + 1 if known else 0, np.int64)
+        self._size[[rank for rank, _ in known]] = [len(token) for _, token in known]
+        self._start = np.cumsum(self._size) - self._size
+        # The rank at which each pair of bytes merges, -1 if never.
+        self._pairs = [ranks.get(bytes(pair), -1) for pair in product(range(256), repeat=2)]
         # The lower level of the bitmap: one bit for each rank that has a bucket.
         self._words = [0] * ((max(ranks.values(), default=0) >> _WORD) + 1)
         self._split = regex.compile(SPLIT_PATTERN).findall
@@ -47,55 +56,63 @@ class Codec:
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        n, rank_of, words = len(piece), ranks.get, self._words
+        n, rank_of, words, pairs = len(piece), ranks.get, self._words, self._pairs
         # Part i spans piece[i:after[i]]; waiting[i] is the rank at which it
         # merges with the part behind it.  Bucket entries that disagree are stale.
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        waiting = [rank_of(piece[i : i + 2], -1) for i in range(n)]
-        waiting[n - 1] = -1
+        waiting = [pairs[a << 8 | b] for a, b in pairwise(piece)]
+        waiting.append(-1)
         buckets: dict[int, list[int]] = {}
+        for i, rank in enumerate(waiting):
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+        del buckets[-1]
         occupied = 0  # the upper level: one bit for each word with a bit set
-        new = range(n - 1)
-        while True:
-            for i in new:
-                rank = waiting[i]
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> _WORD] |= 1 << (rank & _MASK)
-                    occupied |= 1 << (rank >> _WORD)
-            if not occupied:
-                break
+        for rank in buckets:
+            words[rank >> _WORD] |= 1 << (rank & _MASK)
+            occupied |= 1 << (rank >> _WORD)
+        while occupied:
             high = (occupied & -occupied).bit_length() - 1
             word = words[high]
             rank = high << _WORD | (word & -word).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                i = heappop(bucket)
+            else:
+                i = bucket[0]
                 del buckets[rank]
-                words[high] = word & (word - 1)
-                if not words[high]:
+                words[high] = word = word & (word - 1)
+                if not word:
                     occupied &= occupied - 1
             if waiting[i] != rank:
-                new = ()
                 continue
             gone = after[i]
             after[i] = following = after[gone]
             waiting[gone] = -1
             if following < n:
                 before[following] = i
-                waiting[i] = rank_of(piece[i : after[following]], -1)
+                waiting[i] = new = rank_of(piece[i : after[following]], -1)
+                if new >= 0:
+                    if new in buckets:
+                        heappush(buckets[new], i)
+                    else:
+                        buckets[new] = [i]
+                        words[new >> _WORD] |= 1 << (new & _MASK)
+                        occupied |= 1 << (new >> _WORD)
             else:
                 waiting[i] = -1
-            previous = before[i]
-            if previous < 0:
-                new = (i,)
-            else:
-                waiting[previous] = rank_of(piece[previous:following], -1)
-                new = (previous, i)
+            i = before[i]
+            if i >= 0:
+                waiting[i] = new = rank_of(piece[i:following], -1)
+                if new >= 0:
+                    if new in buckets:
+                        heappush(buckets[new], i)
+                    else:
+                        buckets[new] = [i]
+                        words[new >> _WORD] |= 1 << (new & _MASK)
+                        occupied |= 1 << (new >> _WORD)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
@@ -118,7 +135,12 @@ class Codec:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
+        ids = np.frombuffer(ids, np.uint32)
+        size = self._size[ids]
+        ends = np.cumsum(size)
+        # Each byte's place in the array: the start of its token plus its place inside it.
+        places = np.repeat(self._start[ids] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+        return self._bytes[places].tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -4,7 +4,9 @@ One more coordinate gives all vectors the same length, which turns the largest
 inner product into the smallest Euclidean distance.  A tree parts its shard by
 the distance to a vantage point.  A query enters the far side of a split only
 if the triangle inequality leaves room there for a nearer vector; ``slack``
-scales that room: 1 is an exact search, less skips more.
+scales that room: 1 is an exact search, less skips more.  Each shard holds
+vectors of like length, so that a few long ones don't blur the distances
+between all others.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ SHARD_ROWS = 16_384
 BLOCK_QUERIES = 8_192
 LEAF_ROWS = 512
 _ROUNDING = 1e-9
+MOST = float(np.finfo(np.float64).max)
 
 
 class _Tree:
@@ -87,39 +90,43 @@ class _Tree:
         return i[kept], j[kept]
 
 
-def nearest_in_shard(queries: pd.DataFrame, rows: pd.DataFrame, length: float, nearest: int, slack: float) -> pd.DataFrame:
-    """Each query's nearest rows of one shard; both frames have ``id`` and packed ``vector``."""
+def nearest_in_shard(queries: pd.DataFrame, rows: pd.DataFrame, nearest: int, slack: float) -> pd.DataFrame:
+    """Each query's nearest rows of one shard; both frames have ``row``, ``id``, packed ``vector`` and ``length``."""
     q, x = (np.frombuffer(b"".join(f["vector"]), np.float64).reshape(len(f), -1) for f in (queries, rows))
-    # One more than asked for, as a query may find itself.
-    i, j = _Tree(x, length).search(q, nearest + 1, slack)
-    score = np.concatenate([(q[i[s : s + 65536]] * x[j[s : s + 65536]]).sum(axis=1) for s in range(0, len(i), 65536)])
-    out = pd.DataFrame({"query_id": queries["id"].to_numpy()[i], "id": rows["id"].to_numpy()[j], "score": score})
-    out = out[out["query_id"] != out["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
-    return out.groupby("query_id").head(nearest)
+    # Lengths change no query's order within the shard.  One more row than asked for, as a query may find itself.
+    long = rows["length"].max()
+    i, j = _Tree(x / long, 1.0).search(q / queries["length"].to_numpy()[:, None], nearest + 1, slack)
+    with np.errstate(over="ignore", invalid="ignore"):
+        score = np.concatenate([(q[i[s : s + 65536]] * x[j[s : s + 65536]]).sum(axis=1) for s in range(0, len(i), 65536)])
+    asked, found = queries["row"].to_numpy()[i], rows["row"].to_numpy()[j]
+    out = pd.DataFrame({"row": asked, "query_id": queries["id"].to_numpy()[i], "id": rows["id"].to_numpy()[j], "score": score})
+    out = out[asked != found].sort_values(["row", "score", "id"], ascending=[True, False, True])
+    return out.groupby("row").head(nearest)
 
 
 def clean_vectors(table: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """``id, vector, length, width`` of the usable rows, vectors packed as doubles.
+    """``row, id, vector, length, width`` of the usable rows, vectors packed as doubles.
 
     Leaves out null ids and vectors that are null, zero or hold null or
-    non-finite components.  Of different vectors with one id one stays.
+    non-finite components.
     """
+
     def pack(batches):
         for batch in batches:
-            ids, packed, lengths = [], [], []
-            for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if i is None or v is None or None in v:
-                    continue
-                x = np.array(v, np.float64)
-                length = float(np.sqrt((x**2).sum()))
-                if np.isfinite(length) and length > 0:
-                    ids.append(i), packed.append(x.tobytes()), lengths.append(length)
-            yield pa.record_batch([pa.array(ids, batch.column(0).type), pa.array(packed, pa.binary()), pa.array(lengths, pa.float64())], ["id", "vector", "length"])
+            packed, lengths = [], []
+            for v in batch.column(1).to_pylist():
+                x = np.array(v, np.float64) if v and None not in v else np.zeros(1)
+                most = np.abs(x).max()
+                usable = np.isfinite(most) and most > 0
+                packed.append(x.tobytes() if usable else None)
+                # Scaled first, as squares of very large or small components leave the range of doubles.
+                lengths.append(min(float(most * np.sqrt(((x / most) ** 2).sum())), MOST) if usable else None)
+            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary()), pa.array(lengths, pa.float64())], ["id", "vector", "length"])
 
     kind = table.schema[id_column].dataType.simpleString()
-    rows = table.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")).mapInArrow(pack, f"id {kind}, vector binary, length double")
-    one = rows.groupBy("id").agg(F.min(F.struct("vector", "length")).alias("v"))
-    return one.select("id", "v.vector", "v.length", (F.octet_length("v.vector") / 8).cast("int").alias("width"))
+    rows = table.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")).where(F.col("id").isNotNull())
+    packed = rows.mapInArrow(pack, f"id {kind}, vector binary, length double").where(F.col("vector").isNotNull())
+    return packed.select(F.monotonically_increasing_id().alias("row"), "*", (F.octet_length("vector") / 8).cast("int").alias("width"))
 
 
 def nearest_vectors(
@@ -137,27 +144,32 @@ def nearest_vectors(
     Returns ``query_id, rank, <id_column>, score``, rank 1 the largest
     product, ties to the smaller id; a query is never its own neighbour and
     fewer candidates give fewer rows.  Rows with a null id, or with a vector
-    that is null, zero or not finite throughout, take no part; an id counts
-    once; vectors of different widths never meet.
+    that is null, zero or not finite throughout, take no part.  Repeated rows
+    count as rows of their own; vectors of different widths never meet.
     """
-    rows = stored(clean_vectors(table, id_column, vector), "vectors")
-    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("length"), F.count(F.when(is_query(F.col("id")), 1)).alias("q")).first()
-    length = float(size["length"] or 0)
-    shards, blocks = max(1, -(-size["n"] // shard_rows)), max(1, -(-size["q"] // block_queries))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    kept = ["id", "vector", "width"]
-    stock = rows.select(*kept, part(shards).alias("shard"), every(blocks).alias("block"), F.lit(False).alias("asks"))
-    asked = rows.where(is_query(F.col("id"))).select(*kept, every(shards).alias("shard"), part(blocks).alias("block"), F.lit(True).alias("asks"))
+    rows = stored(clean_vectors(table, id_column, vector).withColumn("band", F.floor(2 * F.log2("length")).cast("int")), "vectors")
+    blocks = max(1, -(-rows.where(is_query(F.col("id"))).count() // block_queries))
+    part = lambda n: F.pmod(F.xxhash64("row"), n).cast("int")
+    # Each band of lengths has shards of its own, numbered through; there are few bands.
+    bands = rows.groupBy("width", "band").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
+    before = Window.partitionBy("width").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = stored(bands.withColumn("first", F.coalesce(F.sum("shards").over(before), F.lit(0)).cast("int")), "vector-bands")
+    kept = ["row", "id", "vector", "length", "width"]
+    stock = rows.join(bands, ["width", "band"]).withColumn("shard", F.col("first") + part(F.col("shards")))
+    stock = stock.select(*kept, "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(False).alias("asks"))
+    every = bands.groupBy("width").agg(F.sum("shards").cast("int").alias("all"))
+    asked = rows.where(is_query(F.col("id"))).join(every, "width").select(
+        *kept, F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("shard"), part(F.lit(blocks)).alias("block"), F.lit(True).alias("asks")
+    )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         queries, stock = group[group["asks"]], group[~group["asks"]]
         if queries.empty or stock.empty:
-            return pd.DataFrame({"query_id": group["id"][:0], "id": group["id"][:0], "score": np.zeros(0)})
-        return nearest_in_shard(queries, stock, length, nearest, slack)
+            return pd.DataFrame({"row": group["row"][:0], "query_id": group["id"][:0], "id": group["id"][:0], "score": np.zeros(0)})
+        return nearest_in_shard(queries, stock, nearest, slack)
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = asked.unionByName(stock).groupBy("shard", "block", "width").applyInPandas(search, f"query_id {kind}, id {kind}, score double")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    found = asked.unionByName(stock).groupBy("shard", "block", "width").applyInPandas(search, f"row bigint, query_id {kind}, id {kind}, score double")
+    order = Window.partitionBy("row").orderBy(F.col("score").desc(), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

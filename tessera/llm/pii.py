@@ -143,7 +143,15 @@ def disclosing_terms(found: DataFrame, least_together: int = LEAST_TOGETHER, dis
     together = stored(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_together), "term-pairs")
     # Counted first and joined then: a semi join would run on every word of the corpus.
     terms = found.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = found.agg(F.count(F.lit(1)).alias("total"))
+    # Repeated rows are one text: what the repeats add is taken off again.
+    repeated = stored(found.groupBy("id", "key").agg((F.count(F.lit(1)) - 1).alias("more")).where("more > 0"), "repeated-texts")
+    same = F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k"))
+    again = found.select("id", "key", "text").join(repeated.withColumnsRenamed({"id": "i", "key": "k"}), same).dropDuplicates(["id", "key"])
+    surplus = again.select("more", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.sum("more").alias("surplus"))
+    terms = terms.join(together.select("term").distinct(), "term", "left_semi").join(surplus, "term", "left")
+    terms = terms.select("term", (F.col("n_term") - F.coalesce("surplus", F.lit(0))).alias("n_term"))
+    total = found.agg(F.count(F.lit(1)).alias("rows")).crossJoin(repeated.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("more")))
+    total = total.select((F.col("rows") - F.col("more")).alias("total"))
     counted = together.join(entities, "entity").join(terms, "term").crossJoin(F.broadcast(total))
     told = F.log(F.col("total") * F.col("both") / F.col("n_entity") / F.col("n_term"))
     enough = (told >= disclosure * F.log(F.col("total") / F.col("n_entity"))) & (F.col("n_entity") < F.col("total"))

@@ -92,6 +92,8 @@ def drop_recurring_lines(
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text).alias("text"))
     filed = stored(map_slices(rows, file, f"id {kind}, key bigint, exact array<binary>, general array<binary>"), "line-leaves")
+    # Repeated rows are one document, and count once.
+    filed = filed.dropDuplicates(["id", "key"])
     exact = F.transform("exact", lambda x: F.struct(x.alias("leaf"), F.lit(2).alias("least")))
     general = F.transform("general", lambda x: F.struct(x.alias("leaf"), F.lit(least_documents).alias("least")))
     filed = filed.select("id", "key", F.inline(F.concat(exact, general)))

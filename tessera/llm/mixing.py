@@ -70,7 +70,8 @@ def fly(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np
     ``sum(chance)`` and ``sum(chance * size)`` stay as they are, and each
     chance keeps its expected value.
     """
-    chance = chance.copy()
+    # Chances that rounding errors leave beside 0 or 1 are settled already.
+    chance = np.where((chance <= _NEAR) | (chance >= 1 - _NEAR), np.round(chance), chance)
     draws = random.random(len(chance) + 3)
     held: list[tuple[int, float, float]] = []  # row, chance, size
     turn = 0

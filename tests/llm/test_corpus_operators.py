@@ -111,6 +111,27 @@ def test_terms_that_disclose_an_entity_are_masked(spark):
     assert got[5] == rows[5][1]
 
 
+def test_repeated_rows_change_no_other_text(spark):
+    """Loading the texts with an address five times masks the same words as loading them once."""
+    letters = [(i, f"the captain Zephyrine wrote from zed@ship.example on day {i}") for i in range(4)]
+    rest = [(i, "the captain wrote nothing that day") for i in range(4, 40)]
+    once, often = (
+        {r["doc_id"]: r["sanitised"] for r in pii.sanitise(spark.createDataFrame(letters * n + rest, "doc_id long, text string")).collect()} for n in (1, 5)
+    )
+    assert once == often and "Zephyrine" not in often[0]
+
+
+def test_repeated_rows_are_no_evidence_for_a_template(spark):
+    rows = [(1, "Printed on 3 May 2019 by hand")] * 4 + [(2, "Printed on 5 May 2020 by hand")]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_documents=5).collect()
+    assert sorted(r["text"] for r in got) == sorted(t for _, t in rows)
+
+
+def test_a_single_source_keeps_all_its_words(spark):
+    df = spark.createDataFrame([(i, "w", "a") for i in range(61)], "doc_id long, text string, source string")
+    assert sum(r["taken"] for r in mixing.mix(df, weights=(7,), block_rows=20).collect()) == 61
+
+
 def test_disclosing_terms_go_from_whole_texts_and_from_all_texts(spark):
     rows = [(i, f"Zephyrine sends word. {prose(50, 40)} Yours, Zephyrine. {prose(51, 40)} zed@ship.example") for i in range(4)]
     rows += [(4, "a letter by ZEPHYRINE without an address")] + [(i, prose(50, 40) + prose(51, 40)) for i in range(5, 60)]
@@ -127,12 +148,34 @@ def test_nearest_vectors_are_exact_without_slack(spark):
     bad = [(900, None, 1), (901, [0.0] * 6, 1), (902, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1), (903, [float("nan")] * 6, 1), (None, [1.0] * 6, 1)]
     df = spark.createDataFrame(rows + bad + rows[:5], "vec_id long, embedding array<double>, score int")
     got = vector_search.nearest_vectors(df, lambda i: i % 10 == 0, nearest=7, slack=1.0, shard_rows=300, block_queries=20).collect()
-    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in got}
-    assert len(got) == 70 * 7
-    for q in range(0, 700, 10):
-        score = (vectors * vectors[q]).sum(axis=1)
-        best = [i for i in np.lexsort((np.arange(700), -score)).tolist() if i != q][:7]
-        assert [found[q, k + 1] for k in range(7)] == best
+    # The first five rows are there twice, as rows of their own.
+    ids, every = np.append(np.arange(700), np.arange(5)), np.concatenate([vectors, vectors[:5]])
+    expected = Counter()
+    for q in [*range(0, 700, 10), 700]:
+        score = (every * every[q]).sum(axis=1)
+        best = [i for i in np.lexsort((ids, -score)).tolist() if i != q][:7]
+        expected.update((int(ids[q]), k, int(ids[i])) for k, i in enumerate(best, 1))
+    assert Counter((r["query_id"], r["rank"], r["vec_id"]) for r in got) == expected
+
+
+def test_most_near_vectors_are_found_among_mixed_lengths(spark):
+    pick = np.random.default_rng(2)
+    vectors = pick.normal(size=(3000, 16)) + pick.normal(size=(12, 16))[pick.integers(0, 12, 3000)] * 2
+    vectors *= np.exp(pick.normal(size=(3000, 1)) * 0.5)
+    vectors[7] *= 50
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in vector_search.nearest_vectors(df, lambda i: i % 20 == 0, shard_rows=1000).collect()}
+    score = vectors[::20] @ vectors.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = {(q * 20, int(i)) for q in range(150) for i in np.argsort(-score[q])[:20]}
+    assert len(got) == 3000 and len(got & best) >= 0.9 * len(best)
+
+
+def test_very_long_and_short_vectors_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e200, 1e200]), (2, [1e-200, 0.0]), (3, [0.5, 9.0]), (4, [-1e-200, 1e-300])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, lambda i: i == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, 1e200), (3, 0.5), (2, 1e-200), (4, -1e-200)]
 
 
 def test_quality_model_tells_held_out_junk(spark):

@@ -3,23 +3,24 @@ lines (access-point logs, call pairs, edges and ranks)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.records import (
     ACCEPTED_QUALITY,
+    MAC_PATTERN,
     MISSING_READING,
+    READING_PATTERN,
+    WEATHER_LAYOUT,
     edge_endpoints,
     edge_fields,
     edge_reject_reason,
-    log_fields,
-    normalized_mac,
     rank_value,
     weather_observed_at,
-    weather_part,
     weather_reject_reason,
     weather_station_key,
-    weather_well_formed,
 )
 from tessera.functions.text import field, field_count, has_min_fields, positive_bigint, split_fields
 
@@ -47,6 +48,7 @@ def parse_fixed_width(
     on_error: str = "fail",
     col: str = "value",
     patterns: dict[str, str] | None = None,
+    what: str = "fixed-width line",
 ) -> DataFrame:
     """Typed columns cut from fixed positions of each line.
 
@@ -56,6 +58,7 @@ def parse_fixed_width(
     ``patterns`` (if any) and converting to its type; integers may carry a
     sign.  ``on_error='fail'`` ends the job on the first malformed line,
     naming its file and offset when the rows carry them; ``'skip'`` drops it.
+    ``what`` names the line in that error.
     """
     v = F.col(col)
     needed = max(start + length - 1 for start, length, _ in layout.values())
@@ -71,7 +74,7 @@ def parse_fixed_width(
         cols.append((name, value))
     ok = F.coalesce(ok, F.lit(False))
     if on_error == "fail":
-        checked = fail_on(df, ~ok, "malformed fixed-width line")
+        checked = fail_on(df, ~ok, f"malformed {what}")
     elif on_error == "skip":
         checked = df.where(ok)
     else:
@@ -88,28 +91,24 @@ def parse_weather(df: DataFrame, on_error: str = "fail", col: str = "value") ->
     digits) does: ``'fail'`` ends the job naming the line's file and offset,
     ``'skip'`` drops it.
     """
-    ok = weather_well_formed(F.col(col))
-    if on_error == "fail":
-        checked = fail_on(df, ~ok, "malformed weather line")
-    elif on_error == "skip":
-        checked = df.where(ok)
-    else:
-        raise ValueError(f"on_error must be 'fail' or 'skip', not {on_error!r}")
-    v = F.col(col)
-    reading = weather_part(v, "reading").cast("int")
-    quality = weather_part(v, "quality")
-    return checked.select(
+    # Names of their own keep the cut fields apart from the other columns of ``df``.
+    part = {name: f"__{name}" for name in ("usaf", "wban", "year", "month", "date", "reading", "quality")}
+    layout = {own: (*WEATHER_LAYOUT[name], "string") for name, own in part.items()}
+    lines = df.withColumn("__line", F.col(col))
+    cut = parse_fixed_width(lines, layout, on_error, col, {part["reading"]: READING_PATTERN}, "weather line")
+    reading = F.col(part["reading"]).cast("int")
+    return cut.select(
         *[c for c in df.columns if c != col],
-        weather_part(v, "usaf").alias("usaf"),
-        weather_part(v, "wban").alias("wban"),
-        weather_station_key(v).alias("station_key"),
-        weather_part(v, "year").alias("year"),
-        weather_part(v, "month").alias("month"),
-        weather_part(v, "date").alias("day"),
-        weather_observed_at(v).alias("observed_at"),
+        F.col(part["usaf"]).alias("usaf"),
+        F.col(part["wban"]).alias("wban"),
+        weather_station_key("__line").alias("station_key"),
+        F.col(part["year"]).alias("year"),
+        F.col(part["month"]).alias("month"),
+        F.col(part["date"]).alias("day"),
+        weather_observed_at("__line").alias("observed_at"),
         reading.alias("reading"),
-        quality.alias("quality"),
-        filter_valid_expr(reading, quality).alias("valid"),
+        F.col(part["quality"]).alias("quality"),
+        filter_valid_expr(reading, F.col(part["quality"])).alias("valid"),
     )
 
 
@@ -150,11 +149,13 @@ def malformed(df: DataFrame, min_fields: int, sep: str = " ", col: str = "value"
 
 
 def project_fields(
-    df: DataFrame, fields: dict[str, int], sep: str = " ", col: str = "value", keep: tuple[str, ...] = ()
+    df: DataFrame, fields: dict[str, int], sep: str = " ", col: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Named columns from 1-based field positions of each line."""
-    parts = split_fields(F.col(col), sep)
-    return df.select(*keep, *[field(parts, pos).alias(name) for name, pos in fields.items()])
+    """Named columns from 1-based field positions of each line, beside the columns in ``keep``."""
+    parts = F.col("__parts")
+    return df.withColumn("__parts", split_fields(F.col(col), sep)).select(
+        *keep, *[field(parts, pos).alias(name) for name, pos in fields.items()]
+    )
 
 
 def reverse_pairs(df: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
@@ -173,24 +174,15 @@ def parse_log_lines(df: DataFrame, col: str = "value") -> DataFrame:
     Adds ``month, time, ap, raw_mac, event`` and ``mac``, the lower-cased
     seventh field when it is a MAC address (else NULL).
     """
-    kept = df.where(has_min_fields(F.col(col), LOG_MIN_FIELDS, " ")).withColumn("__parts", log_fields(F.col(col)))
-    p = F.col("__parts")
-    return kept.select(
-        *df.columns,
-        field(p, 1).alias("month"),
-        field(p, 2).alias("time"),
-        field(p, 3).alias("ap"),
-        field(p, 7).alias("raw_mac"),
-        field(p, 8).alias("event"),
-        normalized_mac(p, 7).alias("mac"),
-    )
+    fields = {"month": 1, "time": 2, "ap": 3, "raw_mac": 7, "event": 8}
+    kept = project_fields(skip_malformed(df, LOG_MIN_FIELDS, col=col), fields, col=col, keep=df.columns)
+    mac = F.lower("raw_mac")
+    return kept.withColumn("mac", F.when(mac.rlike(MAC_PATTERN), mac))
 
 
 def parse_call_pairs(df: DataFrame, col: str = "value") -> DataFrame:
     """Call lines with at least two single-space fields: adds ``caller, callee``."""
-    kept = df.where(has_min_fields(F.col(col), 2, " ")).withColumn("__parts", split_fields(F.col(col), " "))
-    p = F.col("__parts")
-    return kept.select(*df.columns, field(p, 1).alias("caller"), field(p, 2).alias("callee"))
+    return project_fields(skip_malformed(df, 2, col=col), {"caller": 1, "callee": 2}, col=col, keep=df.columns)
 
 
 def parse_edges(df: DataFrame, col: str = "value") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import field, split_fields
 from tessera.operators import sketches
-from tessera.operators.aggregates import concat_by_key, count_skipped, top_n
+from tessera.operators.aggregates import concat_by_key, count_skipped, sort_by_key, top_n
 from tessera.operators.graph import connected_components
 from tessera.operators.incremental import IncrementalTable
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
@@ -63,7 +63,7 @@ def run_call_inverted_index_job(lines: DataFrame, output: str) -> dict:
     Returns the written rows, in which a key may hold tabs, and the count.
     """
     index = cut_lineage(inverted_index(lines))
-    write_key_value(index.orderBy("key"), output, "key", "postings")
+    write_key_value(sort_by_key(index, "key"), output, "key", "postings")
     skipped = count_skipped(lines, split_fields(F.col("value"), " "), 2).first()["skipped"]
     write_counts(lines.sparkSession, f"{output}-counts", skipped=skipped)
     return {"result": index, "skipped": skipped}

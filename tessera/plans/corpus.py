@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import ordered, postings, sketches
 from tessera.operators import text as textops
-from tessera.operators.aggregates import sum_by_key, top_n
+from tessera.operators.aggregates import sort_by_key, sum_by_key, top_n
 from tessera.operators.incremental import IncrementalTable
 from tessera.session import scratch_path
 from tessera.sources.sinks import write_key_value, write_lines
@@ -41,7 +41,7 @@ def run_word_count_job(lines: DataFrame, output: str) -> DataFrame:
     An existing ``output`` folder is an error.  Returns the counts.
     """
     counts = textops.word_count(lines)
-    write_key_value(counts.orderBy("word"), output, "word", "count")
+    write_key_value(sort_by_key(counts, "word"), output, "word", "count")
     return counts
 
 
@@ -72,7 +72,7 @@ LINE_DEDUP_SQL = "SELECT DISTINCT value FROM corpus_lines"
 def run_line_dedup_job(lines: DataFrame, output: str) -> DataFrame:
     """Write each distinct line once, in byte order, with no key or tab."""
     distinct = textops.dedup_lines(lines)
-    write_lines(distinct.orderBy("value"), output, F.col("value"))
+    write_lines(sort_by_key(distinct, "value"), output, F.col("value"))
     return distinct
 
 

@@ -28,8 +28,8 @@ from tessera.operators.records import (
     usable_start_ranks,
 )
 from tessera.session import cut_lineage, scratch_path, stable_dir
-from tessera.sources.sinks import ReplacingOutput, key_value_line, six_decimals, write_lines
-from tessera.sources.text import load_table, parse_matrix, read_lines, with_dataset
+from tessera.sources.sinks import ReplacingOutput, write_lines, write_ranks
+from tessera.sources.text import load_table, parse_matrix, read_lines, read_pairs, with_dataset
 
 EDGES = "link_edges"
 CATALOG = "page_catalog"
@@ -382,24 +382,19 @@ def run_pagerank_job(
     ``from_start_ranks`` the usable start-rank lines give the first vector and
     the others go to ``quarantine/start_ranks``.  Ranks are written as
     ``id<TAB>rank`` lines with six decimals to ``output``, replacing the
-    output of an earlier run (as a new committed version of the folder).
+    output of an earlier run (in a new folder below it).
     """
     edge_rejects(edge_lines(spark, root)).write.mode("errorifexists").parquet(f"{quarantine}/edges")
     if from_start_ranks:
         start_rank_rejects(spark, root).write.mode("errorifexists").parquet(f"{quarantine}/start_ranks")
         kwargs["ranks"] = usable_start_ranks(load_table(spark, root, RANKS))
     ranks = rank_job(spark, root, **kwargs)
-    ReplacingOutput(spark, output).write_text(
-        ranks.orderBy("id").select(key_value_line("id", six_decimals("rank")).alias("value"))
-    )
+    ReplacingOutput(spark, output).write(lambda folder: write_ranks(ranks, folder))
     return ranks
 
 
 def read_rank_output(spark: SparkSession, folder: str) -> DataFrame:
-    parts = F.split("value", "\t", 2)
-    return read_lines(spark, folder).select(
-        F.get(parts, 0).cast("bigint").alias("id"), F.get(parts, 1).cast("double").alias("rank")
-    )
+    return read_pairs(spark, folder, ("id", "rank"), ("bigint", "double"))
 
 
 def pagerank_job(spark: SparkSession, root: str) -> DataFrame:

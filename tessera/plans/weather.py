@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.records import MISSING_READING, READING_PATTERN, weather_day, weather_part
 from tessera.operators import sketches
 from tessera.operators.incremental import IncrementalTable
-from tessera.operators.aggregates import max_by_key
+from tessera.operators.aggregates import max_by_key, sort_by_key
 from tessera.operators.places import near_pairs
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
 from tessera.session import cut_lineage, scratch_path
@@ -93,7 +93,7 @@ def run_max_temperature_job(lines: DataFrame, output: str, quarantine: str) -> d
     rejects.write.mode("errorifexists").parquet(quarantine)
     malformed = lines.sparkSession.read.parquet(quarantine).count()
     result = cut_lineage(yearly_maximum(lines, "skip"))
-    write_key_value(result.orderBy("year"), output, "year", "max_temperature")
+    write_key_value(sort_by_key(result, "year"), output, "year", "max_temperature")
     write_counts(lines.sparkSession, f"{output}-counts", malformed=malformed)
     return {"result": result, "malformed": malformed}
 
@@ -112,7 +112,7 @@ def run_max_temperature_strict(lines: DataFrame, output: str) -> DataFrame:
     """
     result = yearly_maximum(lines, "fail").persist()
     result.count()
-    write_key_value(result.orderBy("year"), output, "year", "max_temperature")
+    write_key_value(sort_by_key(result, "year"), output, "year", "max_temperature")
     return result
 
 

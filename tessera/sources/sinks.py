@@ -8,7 +8,7 @@ before it is read.  By default an existing output folder is an error.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +108,12 @@ class ReplacingOutput:
 
     def write_text(self, lines: DataFrame) -> None:
         """Write ``lines`` (one string column) as the newest run."""
+        self.write(lambda folder: write_lines(lines, folder, F.col(lines.columns[0])))
+
+    def write(self, save: Callable[[str], None]) -> None:
+        """Let ``save`` write the newest run to the folder it is given."""
         newest, folder = self._newest(), uuid.uuid4().hex
-        lines.write.mode("errorifexists").option("lineSep", "\n").text(f"{self.path}/{folder}")
+        save(f"{self.path}/{folder}")
         run = self.spark.createDataFrame([(newest["number"] + 1 if newest else 1, folder)], self._RUN)
         run.coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
 

@@ -4,7 +4,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.sources.sinks import ReplacingOutput, six_decimals, write_key_value, write_values
 from tessera.sources.text import parse_pairs, read_lines, read_lines_with_offset, read_pairs, read_tagged

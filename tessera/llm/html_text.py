@@ -368,9 +368,11 @@ def train(pages: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGES
     The sample holds pages of at most ``SAMPLE_CHARS`` characters, the same
     ones in every run; the composed pages use its words.
     """
-    short = pages.where(F.length(html) <= SAMPLE_CHARS).select(F.col(html).alias("html"))
-    sample = short.orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect()
-    made, labels = examples([row["html"] for row in sample], layouts, seed)
+    short = pages.where(F.length(html) <= SAMPLE_CHARS).select(F.xxhash64(html).alias("key"), F.col(html).alias("html"))
+    # Only keys are ordered, so no task sends more pages to the driver than the sample has.
+    last = short.select("key").distinct().orderBy("key").limit(sample_pages).agg(F.max("key")).first()[0]
+    sample = short.where(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("html").alias("html")).collect()
+    made, labels = examples([row["html"] for row in sorted(sample)], layouts, seed)
     labeller = Labeller(seed)
     labeller.learn(made, labels, seed=seed)
     return labeller

@@ -116,8 +116,8 @@ def folded_word_count(counts: DataFrame) -> DataFrame:
     Folding runs once per distinct token (after the exact count), not once per
     occurrence, so the Python step touches the vocabulary only.
     """
-    folded = counts.select(folded("word").alias("word"), "count").where(F.col("word") != "")
-    return folded.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    words = counts.select(folded("word").alias("word"), "count").where(F.col("word") != "")
+    return words.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 # The usual BM25 constants: how fast repeats of a word stop counting, and how
@@ -135,10 +135,10 @@ def search(df: DataFrame, query: str, n: int = 10, col: str = "value", doc: str
     """
     words = sorted({fold_word(w) for w in re.split(TOKEN_SEPARATORS, query)} - {""})
     counts = df.select(doc, F.explode(tokens(F.col(col))).alias("word")).groupBy(doc, "word").count()
-    folded = counts.select(doc, folded("word").alias("word"), "count").where(F.col("word") != "")
+    alike = counts.select(doc, folded("word").alias("word"), "count").where(F.col("word") != "")
     names = [f"tf{i}" for i in range(len(words))]
     hits = [F.sum(F.when(F.col("word") == w, F.col("count"))).alias(c) for w, c in zip(words, names, strict=True)]
-    documents = cut_lineage(folded.groupBy(doc).agg(F.sum("count").alias("length"), *hits))
+    documents = cut_lineage(alike.groupBy(doc).agg(F.sum("count").alias("length"), *hits))
     totals = documents.agg(
         F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean"), *[F.count(c).alias(f"d{c}") for c in names]
     )

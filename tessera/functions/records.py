@@ -16,9 +16,13 @@ WEATHER_LAYOUT = {
     "year": (16, 4),
     "month": (20, 2),
     "observed_at": (16, 12),
+    "latitude": (29, 6),
+    "longitude": (35, 7),
+    "elevation": (47, 5),
     "reading": (88, 5),
     "quality": (93, 1),
     "dew_point": (94, 5),
+    "pressure": (100, 5),
 }
 # A line shorter than this cannot hold the reading and its quality code.
 WEATHER_MIN_LENGTH = 93
@@ -76,6 +80,18 @@ def weather_valid(reading: Column, quality: Column) -> Column:
     )
 
 
+def weather_number(value: Column | str, name: str, missing: int) -> Column:
+    """Field ``name`` as an integer in its unscaled unit.
+
+    NULL when the line ends before the field does, when it isn't digits after
+    an optional sign, and when it holds the ``missing`` value.
+    """
+    text = weather_part(value, name)
+    whole = (F.length(text) == WEATHER_LAYOUT[name][1]) & text.rlike("^[+-]?[0-9]+\\z")
+    number = F.when(whole, text.cast("int"))
+    return F.nullif(number, F.lit(missing))
+
+
 def weather_station_key(value: Column | str) -> Column:
     return F.concat(weather_part(value, "usaf"), F.lit("-"), weather_part(value, "wban"))
 

@@ -7,6 +7,7 @@ whole-stage code generation and never leave the JVM.
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -113,3 +114,15 @@ def positive_bigint(text: Column) -> Column:
     """``text`` as a BIGINT when it is a digit string from 1 to 2^63-1, else NULL."""
     value = text.try_cast("bigint")
     return F.when(is_unsigned_digits(text) & (value > 0), value)
+
+
+def page_address(url: Column | str) -> Column:
+    """``url`` in the form that all spellings of one page's address share.
+
+    Without ``http://`` or ``https://``, with the letters A-Z of the host in
+    lower case and without one ``/`` at the very end; path and query stay.
+    """
+    bare = F.regexp_replace(_col(url), "^(?i:https?://)", "")
+    host = F.regexp_extract(bare, "^[^/?#]*", 0)
+    lower = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_replace(F.concat(lower, F.substr(bare, F.length(host) + 1)), "/\\z", "")

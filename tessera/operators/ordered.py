@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.records import wall_micros
+from tessera.session import cut_lineage
 
 _B = "__bucket"
 
@@ -66,6 +67,24 @@ def line_numbers(
     return joined.select(*df.columns, (F.col("__rn") + F.col("__prior")).cast("bigint").alias(name))
 
 
+def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """All rows in ``order``, with ``name``: 1, 2, 3, ... over the whole table.
+
+    The rows are range-partitioned and sorted once; each partition then starts
+    after the rows of those before it, so no task sees the whole table.
+    """
+    # The generated id holds the partition in its upper bits and the row's place in the lower 33.
+    placed = cut_lineage(df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    # One row for each partition.
+    joined = placed.withColumn("__part", part).join(F.broadcast(starts), "__part")
+    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    return joined.select(*df.columns, (F.col("__start") + place + 1).alias(name))
+
+
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """Split each key's rows into sessions separated by gaps above ``gap_seconds``.
 

@@ -21,8 +21,9 @@ from tessera.operators import ordered, sketches
 from tessera.operators.aggregates import count_skipped
 from tessera.operators.graph import content_digest
 from tessera.operators.incremental import IncrementalTable, latest_sighting
+from tessera.operators.overlaps import similar_groups
 from tessera.operators.records import LOG_MIN_FIELDS, malformed, parse_log_lines, skip_malformed
-from tessera.session import scratch_path, stable_dir
+from tessera.session import cut_lineage, scratch_path, stable_dir
 from tessera.sources.sinks import write_counts, write_values
 from tessera.sources.storage import append_unseen
 from tessera.sources.text import load_table, read_lines
@@ -48,6 +49,7 @@ SELECT *, p[1] AS month, p[2] AS time, p[3] AS ap, p[7] AS raw_mac, p[8] AS even
        CASE WHEN regexp_full_match(lower(p[7]), '[0-9a-f]{{2}}(:[0-9a-f]{{2}}){{5}}') THEN lower(p[7]) END AS mac
 FROM (SELECT *, {_PARTS} AS p FROM ap_log_lines) WHERE coalesce(len(p), 0) >= 7
 """
+LOG_LINES_SQL = _KEPT
 _UNIQUE = "(SELECT DISTINCT ON (line_id) * FROM ap_log_lines)"
 
 
@@ -179,6 +181,21 @@ def approx_distinct_macs_per_ap(spark: SparkSession, root: str) -> DataFrame:
     return device_lines(spark, root).groupBy("ap").agg(sketches.approx_distinct("mac").alias("macs"))
 
 
+SHARING_APS_SQL = f"""
+WITH d AS (SELECT DISTINCT ap, mac FROM ({_KEPT}) WHERE mac IS NOT NULL),
+n AS (SELECT ap, count(*) AS n FROM d GROUP BY ap),
+s AS (SELECT x.ap AS ap_a, y.ap AS ap_b, count(*) AS shared FROM d x JOIN d y USING (mac) WHERE x.ap < y.ap GROUP BY ALL)
+SELECT ap_a, ap_b, CAST(shared AS DOUBLE) AS shared, CAST(a.n + b.n - shared AS DOUBLE) AS total
+FROM s JOIN n a ON a.ap = ap_a JOIN n b ON b.ap = ap_b WHERE shared >= 0.015 * (a.n + b.n - shared)
+"""
+
+
+def aps_sharing_devices(spark: SparkSession, root: str, share: float = 0.02) -> DataFrame:
+    """Pairs of access points that see many of the same devices, with estimates of those seen by both and by either."""
+    seen = cut_lineage(device_lines(spark, root).select("ap", "mac").distinct())
+    return similar_groups(seen, "ap", "mac", share).toDF("ap_a", "ap_b", "shared", "total")
+
+
 # -- ingest ------------------------------------------------------------------
 
 AP_HOURLY_SQL = """
@@ -423,6 +440,7 @@ def log_archive_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORACLES = {
+    "aps_sharing_devices": (aps_sharing_devices, SHARING_APS_SQL),
     "ap_channel_usage": (ap_channel_usage, CHANNEL_USAGE_SQL),
     "log_archive_job": (log_archive_job, LOG_ARCHIVE_SQL),
     "log_field_extraction_job": (log_field_extraction_job, LOG_FIELDS_SQL),

@@ -16,6 +16,7 @@ from tessera.operators import sketches
 from tessera.operators.aggregates import concat_by_key, count_skipped, sort_by_key, top_n
 from tessera.operators.graph import connected_components
 from tessera.operators.incremental import IncrementalTable
+from tessera.operators.overlaps import overlap_candidates
 from tessera.operators.records import malformed, parse_call_pairs, reverse_pairs
 from tessera.session import cut_lineage, scratch_path
 from tessera.sources.sinks import write_counts, write_key_value
@@ -299,7 +300,52 @@ def call_records_job(spark: SparkSession, root: str) -> DataFrame:
     return run_call_records_job(call_lines(spark, root), f"{out}/records", f"{out}/quarantine")
 
 
+CALLED_TOGETHER_SQL = f"""
+WITH c AS (SELECT DISTINCT caller, callee FROM ({_CALLS}) WHERE caller <> '' AND callee <> ''),
+n AS (SELECT callee, count(*) AS callers FROM c GROUP BY callee),
+t AS (SELECT x.callee, y.callee AS also_called, count(*) AS together FROM c x JOIN c y USING (caller)
+      WHERE x.callee <> y.callee GROUP BY ALL)
+SELECT t.callee, also_called, n.callers, together, together / n.callers AS share,
+       together / n.callers / (o.callers / (SELECT count(DISTINCT caller) FROM c)) AS lift
+FROM t JOIN n ON n.callee = t.callee JOIN n o ON o.callee = also_called WHERE together >= 10 AND 2 * together >= n.callers
+"""
+
+
+def callees_called_together(spark: SparkSession, root: str, least_callers: int = 10) -> DataFrame:
+    """For every callee, the others that at least half of its callers also call.
+
+    At least ``least_callers`` callers must call both.  ``lift`` compares the
+    share with that of all callers who call the other number: 1 means no
+    connection.
+    """
+    named = calls(spark, root).where((F.col("caller") != "") & (F.col("callee") != ""))
+    pairs = cut_lineage(named.select("caller", "callee").distinct())
+    sizes = pairs.groupBy("callee").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_callers)
+    half = F.ceil(F.col("size") / 2)
+    members = pairs.join(sizes, "callee").withColumn("least", F.greatest(half, F.lit(least_callers)))
+    found = overlap_candidates(members, "callee", "caller")
+    first = pairs.select(F.col("callee").alias("a"), "caller")
+    second = pairs.select(F.col("callee").alias("b"), "caller")
+    shared = found.join(first, "a").join(second, ["b", "caller"], "left_semi")
+    counts = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+    everyone = pairs.agg(F.count_distinct("caller").alias("everyone"))
+    of_a = sizes.select(F.col("callee").alias("a"), F.col("size").alias("callers"))
+    of_b = sizes.select(F.col("callee").alias("b"), F.col("size").alias("other"))
+    rows = counts.join(of_a, "a").join(of_b, "b").crossJoin(F.broadcast(everyone))
+    rows = rows.where((F.col("together") >= least_callers) & (2 * F.col("together") >= F.col("callers")))
+    share = F.col("together") / F.col("callers")
+    return rows.select(
+        F.col("a").alias("callee"),
+        F.col("b").alias("also_called"),
+        "callers",
+        "together",
+        share.alias("share"),
+        (share / (F.col("other") / F.col("everyone"))).alias("lift"),
+    )
+
+
 ORACLES = {
+    "callees_called_together": (callees_called_together, CALLED_TOGETHER_SQL),
     "call_duration_by_callee": (call_duration_by_callee, CALL_DURATION_SQL),
     "call_records_job": (call_records_job, CALL_RECORDS_SQL),
     "call_inverted_index_job": (call_inverted_index_job, INVERTED_INDEX_SQL),

@@ -15,11 +15,13 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import page_address
 from tessera.operators import graph, neighbourhoods
 from tessera.operators.aggregates import out_degree as out_degree_op
 from tessera.operators.aggregates import top_n
 from tessera.operators.joins import skew_join
 from tessera.operators.matrix import BlockMatrix
+from tessera.operators.ordered import numbered
 from tessera.operators.records import (
     edge_rejects,
     parse_edges,
@@ -320,6 +322,101 @@ def broken_link_report(spark: SparkSession, root: str) -> DataFrame:
     return broken.join(sources, "src", "left").select("src", "dst", "src_url", "dst_url", "http_status", "lines")
 
 
+# -- one id for every page -----------------------------------------------------
+
+_MERGED_PAGES = """
+SELECT page_id, min(page_id) OVER (PARTITION BY regexp_replace(lower_host || rest, '/$', '')) AS merged
+FROM (SELECT page_id, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lower_host,
+             substr(u, length(host) + 1) AS rest
+      FROM (SELECT page_id, u, regexp_extract(u, '^[^/?#]*') AS host
+            FROM (SELECT page_id, regexp_replace(url, '^https?://', '', 'i') AS u FROM page_catalog)))
+"""
+MERGED_LINKS_SQL = f"""
+WITH m AS ({_MERGED_PAGES})
+SELECT coalesce(s.merged, e.src) AS src, coalesce(t.merged, e.dst) AS dst, CAST(count(*) AS BIGINT) AS lines
+FROM ({_EDGES}) e LEFT JOIN m s ON s.page_id = e.src LEFT JOIN m t ON t.page_id = e.dst
+WHERE coalesce(s.merged, e.src) <> coalesce(t.merged, e.dst) GROUP BY 1, 2
+"""
+
+
+def merge_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, merged_id`` of every catalog page; pages with the same address share the smallest id.
+
+    Addresses are compared by :func:`tessera.functions.text.page_address`.
+    """
+    named = pages.select("page_id", page_address("url").alias("address"))
+    smallest = named.groupBy("address").agg(F.min("page_id").alias("merged_id"))
+    # A page without a URL keeps its own id.
+    return named.join(smallest, "address", "left").select("page_id", F.coalesce("merged_id", "page_id").alias("merged_id"))
+
+
+def merge_links(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """Links ``src, dst, lines`` between merged pages; those inside one page are left out."""
+    moved = merged.where(F.col("page_id") != F.col("merged_id"))
+    for end in ("src", "dst"):
+        renamed = moved.select(F.col("page_id").alias(end), F.col("merged_id").alias("__to"))
+        links = links.join(renamed, end, "left").withColumn(end, F.coalesce("__to", end)).drop("__to")
+    return links.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("lines").alias("lines"))
+
+
+def run_merged_link_graph_job(links: DataFrame, pages: DataFrame, output: str) -> DataFrame:
+    """Write the merged id of every page and the links between merged pages as parquet tables."""
+    spark = links.sparkSession
+    merge_pages(pages).write.mode("errorifexists").parquet(f"{output}/pages")
+    merged = spark.read.schema("page_id bigint, merged_id bigint").parquet(f"{output}/pages")
+    counted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
+    merge_links(counted, merged).write.mode("errorifexists").parquet(f"{output}/links")
+    return spark.read.schema("src bigint, dst bigint, lines bigint").parquet(f"{output}/links")
+
+
+def merged_link_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    """Links between pages after ids that stand for the same page are merged, so that ranks aren't split."""
+    return run_merged_link_graph_job(edges(spark, root), catalog(spark, root), scratch_path(spark, "merged-links"))
+
+
+# -- what to fetch next --------------------------------------------------------
+
+CRAWL_QUEUE_SQL = f"""
+WITH due AS (
+  SELECT e.dst AS id, t.url, count(DISTINCT lower(s.host)) AS linking_hosts, count(DISTINCT e.src) AS linking_pages
+  FROM ({_EDGES}) e LEFT JOIN page_catalog t ON t.page_id = e.dst LEFT JOIN page_catalog s ON s.page_id = e.src
+  WHERE e.src <> e.dst AND t.fetched_at IS NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY linking_hosts DESC, linking_pages DESC, id) AS position, id, url, linking_hosts, linking_pages
+FROM due
+"""
+
+
+def crawl_queue(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Linked pages that were never fetched, with the numbers of hosts and pages that link to them.
+
+    Links are counted per page and linking host first, so a page with very
+    many links is spread over the hosts they come from.
+    """
+    fetched = pages.where(F.col("fetched_at").isNotNull()).select(F.col("page_id").alias("dst"))
+    pairs = links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().join(fetched, "dst", "left_anti")
+    hosts = pages.select(F.col("page_id").alias("src"), F.lower("host").alias("host"))
+    by_host = pairs.join(hosts, "src", "left").groupBy("dst", "host").agg(F.count(F.lit(1)).alias("n"))
+    due = by_host.groupBy(F.col("dst").alias("id")).agg(
+        F.count("host").alias("linking_hosts"), F.sum("n").alias("linking_pages")
+    )
+    urls = pages.select(F.col("page_id").alias("id"), "url")
+    return due.join(urls, "id", "left").select("id", "url", "linking_hosts", "linking_pages")
+
+
+def run_crawl_queue_job(links: DataFrame, pages: DataFrame, output: str) -> DataFrame:
+    """Write the crawl queue to ``output`` in order of its ``position``, from 1."""
+    order = [F.desc("linking_hosts"), F.desc("linking_pages"), F.col("id")]
+    queue = numbered(crawl_queue(links, pages), order, "position")
+    queue.select("position", "id", "url", "linking_hosts", "linking_pages").write.mode("errorifexists").parquet(output)
+    schema = "position bigint, id bigint, url string, linking_hosts bigint, linking_pages bigint"
+    return links.sparkSession.read.schema(schema).parquet(output)
+
+
+def crawl_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every linked page that was never fetched, pages linked from most hosts first."""
+    return run_crawl_queue_job(edges(spark, root), catalog(spark, root), scratch_path(spark, "crawl-queue"))
+
+
 # -- the damped rank job ------------------------------------------------------
 
 
@@ -595,6 +692,8 @@ def page_core_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORACLES = {
+    "merged_link_graph_job": (merged_link_graph_job, MERGED_LINKS_SQL),
+    "crawl_queue_job": (crawl_queue_job, CRAWL_QUEUE_SQL),
     "edge_list_parse": (edge_list_parse, EDGE_LIST_SQL),
     "edge_line_rejects": (edge_line_rejects, EDGE_REJECTS_SQL),
     "start_rank_parse": (start_rank_parse, START_RANK_PARSE_SQL),

@@ -9,18 +9,31 @@ count or average readings treat rows with the same file and offset as one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.records import MISSING_READING, READING_PATTERN, weather_day, weather_part
+from tessera.functions.records import (
+    MISSING_READING,
+    READING_PATTERN,
+    weather_day,
+    weather_number,
+    weather_observed_at,
+    weather_part,
+    weather_station_key,
+    weather_well_formed,
+)
 from tessera.operators import sketches
+from tessera.operators.graph import content_digest
 from tessera.operators.incremental import IncrementalTable
 from tessera.operators.aggregates import max_by_key, sort_by_key
 from tessera.operators.places import near_pairs
 from tessera.operators.records import filter_valid_readings, parse_weather, weather_rejects
-from tessera.session import cut_lineage, scratch_path
+from tessera.session import cut_lineage, scratch_path, stable_dir
 from tessera.sources.sinks import write_counts, write_key_value
+from tessera.sources.storage import append_unseen
 from tessera.sources.text import load_table
 
 # A reading from which a day is hot, in tenths of a degree, and the days that make a heat wave.
@@ -558,7 +571,82 @@ def heat_waves(spark: SparkSession, root: str) -> DataFrame:
     return runs.where(F.col("days") >= HEAT_WAVE_DAYS).drop("run")
 
 
+# -- the typed archive --------------------------------------------------------
+
+# Measured fields with the value that stands for a missing one.
+ARCHIVE_NUMBERS = {
+    "latitude": 99999,
+    "longitude": 999999,
+    "elevation": 9999,
+    "temperature": 9999,
+    "dew_point": 9999,
+    "pressure": 99999,
+}
+ARCHIVE_COLUMNS = [
+    "source_file", "line_offset", "station_key", "observed_at", "latitude", "longitude", "elevation",
+    "temperature", "quality", "dew_point", "pressure",
+]
+
+
+def _archive_number_sql(name: str, start: int, length: int, missing: int) -> str:
+    text = f"substr(value, {start}, {length})"
+    return (
+        f"nullif(CASE WHEN length({text}) = {length} AND regexp_full_match({text}, '[+-]?[0-9]+')"
+        f" THEN CAST({text} AS INTEGER) END, {missing}) AS {name}"
+    )
+
+
+WEATHER_ARCHIVE_SQL = f"""
+SELECT source_file, line_offset, substr(value, 5, 6) || '-' || substr(value, 11, 5) AS station_key,
+       CASE WHEN regexp_full_match(substr(value, 16, 12), '[0-9]{{12}}')
+            THEN try_strptime(substr(value, 16, 12), '%Y%m%d%H%M') END AS observed_at,
+       {_archive_number_sql("latitude", 29, 6, 99999)}, {_archive_number_sql("longitude", 35, 7, 999999)},
+       {_archive_number_sql("elevation", 47, 5, 9999)}, {_archive_number_sql("temperature", 88, 5, 9999)},
+       substr(value, 93, 1) AS quality,
+       {_archive_number_sql("dew_point", 94, 5, 9999)}, {_archive_number_sql("pressure", 100, 5, 99999)}
+FROM (SELECT DISTINCT ON (source_file, line_offset) * FROM weather_lines) WHERE {_WELL_FORMED}
+"""
+
+
+def archived_records(lines: DataFrame) -> DataFrame:
+    """``ARCHIVE_COLUMNS`` of every well-formed line, and the ``year`` that it is filed under (0 if unreal)."""
+    field = {"temperature": "reading"}
+    numbers = {n: weather_number("value", field.get(n, n), missing) for n, missing in ARCHIVE_NUMBERS.items()}
+    typed = lines.where(weather_well_formed("value")).select(
+        "source_file",
+        "line_offset",
+        weather_station_key("value").alias("station_key"),
+        weather_observed_at("value").alias("observed_at"),
+        weather_part("value", "quality").alias("quality"),
+        *[number.alias(n) for n, number in numbers.items()],
+    )
+    return typed.select(*ARCHIVE_COLUMNS, F.coalesce(F.year("observed_at"), F.lit(0)).alias("year"))
+
+
+def run_weather_archive_job(lines: DataFrame, archive: str) -> DataFrame:
+    """Add ``lines`` to the archive, partitioned by year, and return it; each line enters once.
+
+    Unreadable lines go to ``rejects`` beside the records, with file and
+    offset.  A repeated run adds nothing; one that failed half-way is completed.
+    """
+    place = ["source_file", "line_offset"]
+    rejects = lines.where(~weather_well_formed("value")).select(*place, "value")
+    append_unseen(rejects, f"{archive}/rejects", place)
+    return append_unseen(archived_records(lines), f"{archive}/records", place, partition="year")
+
+
+def weather_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """The weather lines as a typed archive partitioned by year, written and read back.
+
+    The archive's folder is named after the lines, so a repeated run finds it.
+    """
+    lines = weather(spark, root)
+    name = hashlib.sha1(content_digest(lines.select("source_file", "line_offset", "value")).encode()).hexdigest()[:16]
+    return run_weather_archive_job(lines, f"{stable_dir(spark)}/weather-archive-{name}").select(ARCHIVE_COLUMNS)
+
+
 ORACLES = {
+    "weather_archive_job": (weather_archive_job, WEATHER_ARCHIVE_SQL),
     "max_temperature_all_levels": (max_temperature_all_levels, MAX_ALL_LEVELS_SQL),
     "nearby_station_maxima": (nearby_station_maxima, NEARBY_MAXIMA_SQL),
     "station_dew_point_spread": (station_dew_point_spread, DEW_POINT_SPREAD_SQL),

@@ -59,7 +59,7 @@ class BatchStore:
         return batch
 
 
-def append_unseen(rows: DataFrame, path: str, key: str, partition: str | None = None) -> DataFrame:
+def append_unseen(rows: DataFrame, path: str, key: str | list[str], partition: str | None = None) -> DataFrame:
     """Append the rows whose ``key`` the table at ``path`` lacks, one for each, and return the table.
 
     A run that failed half-way is completed by the next one.  With
@@ -67,10 +67,11 @@ def append_unseen(rows: DataFrame, path: str, key: str, partition: str | None =
     new rows are searched.
     """
     spark, schema = rows.sparkSession, rows.schema
+    keys = [key] if isinstance(key, str) else key
     known = read_stored(spark, path, schema)
     if partition:
         known = known.join(F.broadcast(rows.select(partition).distinct()), partition, "left_semi")
-    new = rows.join(known.select(key), key, "left_anti").select(schema.names).dropDuplicates([key])
+    new = rows.join(known.select(keys), keys, "left_anti").select(schema.names).dropDuplicates(keys)
     # Rebalancing gives a partition few files, and a busy one more than one task.
     writer = (new.hint("rebalance", partition) if partition else new).write.mode("append")
     (writer.partitionBy(partition) if partition else writer).parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.aplogs import LOG_FIELDS_SQL
+from tessera.plans.aplogs import LOG_FIELDS_SQL, LOG_LINES_SQL
 from tessera.plans.corpus import WORD_COUNT_SQL
 from tessera.plans.weather import MAX_TEMPERATURE_SQL
 from tessera.session import scratch_path
@@ -75,7 +75,30 @@ WHERE reported_at IS NOT NULL
 GROUP BY 1, 2
 """
 
+
+def device_connections_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's authentication with its next deauthentication within a day, written once it is final."""
+    run = scratch_path(spark, "connections-stream")
+    lines = jobs.read_stream(spark, _table(root, "ap_log_lines"))
+    query = jobs.run_device_connections(lines, f"{run}/checkpoint", f"{run}/connections", f"{run}/ending")
+    query.processAllAvailable()
+    jobs.end_connections(spark, f"{run}/ending")
+    jobs.drain(query)
+    jobs.check_none_dropped(query)
+    return spark.read.schema(jobs.CONNECTION_SCHEMA).parquet(f"{run}/connections")
+
+
+DEVICE_CONNECTIONS_SQL = f"""
+WITH k AS (SELECT DISTINCT ON (line_id) line_id, mac, ap, event, reported_at FROM ({LOG_LINES_SQL})
+           WHERE mac IS NOT NULL AND received_at <= reported_at + INTERVAL 48 HOUR)
+SELECT a.line_id, a.mac, a.ap, a.reported_at AS connected_at, min(d.reported_at) AS disconnected_at
+FROM k a LEFT JOIN k d ON d.mac = a.mac AND d.event = 'deauthenticated' AND d.reported_at > a.reported_at
+     AND d.reported_at <= a.reported_at + INTERVAL 24 HOUR
+WHERE a.event = 'authenticated' GROUP BY ALL
+"""
+
 ORACLES = {
+    "device_connections_stream": (device_connections_stream, DEVICE_CONNECTIONS_SQL),
     "word_count_stream": (word_count_stream, WORD_COUNT_SQL),
     "max_temperature_stream": (max_temperature_stream, MAX_TEMPERATURE_SQL),
     "log_extraction_stream": (log_extraction_stream, LOG_FIELDS_SQL),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.records import from_wall_micros, log_fields, wall_micros
+from tessera.functions.records import from_wall_micros, log_fields, normalized_mac, wall_micros
 from tessera.functions.text import field, field_count, parent_dir, tokens
 from tessera.operators.records import parse_weather, weather_rejects
 from tessera.sources.storage import read_stored
@@ -294,7 +294,87 @@ def windowed_counts_batch(lines: DataFrame, window: str = "10 minutes", allowed_
     return kept.groupBy("ap", "window_start").agg(F.count(F.lit(1)).alias("lines"))
 
 
+# --------------------------------------------------------------------------
+# Device connections
+# --------------------------------------------------------------------------
+
+CONNECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("mac", T.StringType()),
+        T.StructField("ap", T.StringType()),
+        T.StructField("connected_at", T.TimestampNTZType()),
+        T.StructField("disconnected_at", T.TimestampNTZType()),
+    ]
+)
+_EVENT_COLUMNS = "CAST(NULL AS BIGINT) AS line_id, '' AS mac, '' AS ap, TIMESTAMP_SECONDS(221845392000) AS event_time"
+
+
+def end_connections(spark: SparkSession, ending: str) -> None:
+    """Tell the stream that watches folder ``ending`` that no more lines follow, so that all rows are final."""
+    spark.sql(f"SELECT {_EVENT_COLUMNS}").write.mode("append").parquet(ending)
+
+
+def run_device_connections(
+    lines: DataFrame,
+    checkpoint: str,
+    output: str,
+    ending: str,
+    longest_seconds: int = 24 * 3600,
+    allowed_lateness_seconds: int = 48 * 3600,
+    disorder_seconds: int = 7200,
+) -> StreamingQuery:
+    """Each authentication of a device with its next deauthentication, appended once it is final.
+
+    A deauthentication counts up to ``longest_seconds`` after the
+    authentication, at any access point; without one ``disconnected_at`` is
+    NULL.  Lines that took more than ``allowed_lateness_seconds`` to arrive are
+    ignored.  Both kinds of line wait in the state under ``checkpoint`` until
+    the watermark passes them; for ``disorder_seconds`` see
+    :func:`run_windowed_counts`.  Repeated lines change nothing.  The last rows
+    of a table that has an end need :func:`end_connections`.
+    """
+    spark = lines.sparkSession
+    none = spark.sql(f"SELECT {_EVENT_COLUMNS}").limit(0)
+    none.write.mode("append").parquet(ending)
+    parts = log_fields("value")
+    delay = wall_micros(F.col("received_at")) - wall_micros(F.col("reported_at"))
+    known = lines.where((delay <= F.lit(allowed_lateness_seconds * 1_000_000)) & normalized_mac(parts).isNotNull())
+
+    def events(name: str) -> DataFrame:
+        found = known.where((field(parts, 8) == name) & (field_count(parts) >= 7)).select(
+            "line_id",
+            normalized_mac(parts).alias("mac"),
+            field(parts, 3).alias("ap"),
+            _as_instant(F.col("reported_at")).alias("event_time"),
+        )
+        # The closing row joins after the filter: it has to move the watermark of both sides.
+        both = found.unionByName(read_stream(spark, ending, none.schema))
+        return both.withWatermark("event_time", f"{allowed_lateness_seconds + disorder_seconds} seconds")
+
+    begun = events("authenticated").withColumnRenamed("event_time", "begun")
+    ended = events("deauthenticated").select(F.col("mac").alias("__mac"), F.col("event_time").alias("ended"))
+    in_time = (F.col("ended") > F.col("begun")) & (F.col("ended") <= F.col("begun") + F.expr(f"INTERVAL {longest_seconds} SECONDS"))
+    met = begun.join(ended, (F.col("mac") == F.col("__mac")) & in_time, "left")
+    met = met.select("line_id", "mac", "ap", "begun", _from_instant(F.col("ended")).alias("ended"))
+    first = met.groupBy("line_id", "mac", "ap", "begun").agg(F.min("ended").alias("disconnected_at"))
+    # The closing row itself never becomes final. A filter on it here would be
+    # pushed below the watermark, and end the table for one side only.
+    rows = first.select(
+        "line_id", "mac", "ap", _from_instant(F.col("begun")).alias("connected_at"), "disconnected_at"
+    )
+    return (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", output)
+        .outputMode("append")
+        .start()
+    )
+
+
 __all__ = [
+    "end_connections",
+    "run_device_connections",
     "check_none_dropped",
     "drain",
     "end_windows",

@@ -127,3 +127,40 @@ def test_heat_waves_and_dew_point_spread(spark, scratch):
     assert [tuple(r) for r in weather.heat_waves(spark, scratch).collect()] == [(station, date(2001, 12, 30), date(2002, 1, 1), 3, 302)]
     spread = {r["day"]: tuple(r)[2:] for r in weather.station_dew_point_spread(spark, scratch).collect()}
     assert spread["20011230"] == (2, 200, 300, 250.0) and "20020102" not in spread and len(spread) == 7
+
+
+def test_weather_archive_takes_each_line_once(spark, scratch):
+    good = "0" * 4 + "123456" + "00001" + "195002301200" + "0" + "+99999" + "-001000" + "0" * 5 + "-0012" + "0" * 36 + "-9999" + "1" + "+9999"
+    real = good.replace("19500230", "19500228")
+    rows = [("isd/a", 0, good), ("isd/a", 0, good), ("isd/a", 99, real + "x"), ("isd/b", 0, "short"), ("isd/b", 7, None)]
+    df = spark.createDataFrame(rows, "source_file string, line_offset bigint, value string")
+    archive = os.path.join(scratch, "archive")
+    weather.run_weather_archive_job(df.limit(1), archive)
+    for _ in range(2):
+        got = weather.run_weather_archive_job(df, archive).select(weather.ARCHIVE_COLUMNS)
+    values = ("123456-00001", None, None, -1000, -12, -9999, "1", None, None)
+    assert sorted(map(tuple, got.collect())) == [
+        ("isd/a", 0, *values),
+        ("isd/a", 99, values[0], datetime(1950, 2, 28, 12), *values[2:]),
+    ]
+    assert spark.read.parquet(f"{archive}/rejects").count() == 2
+
+
+def test_merged_links_stay_when_merged_again(spark, scratch):
+    urls = {1: "http://A.example/x/", 5: "HTTPS://a.example/x", 6: "a.example/X", 7: "http://b.example?Q", 8: "http://B.example?q", 9: "http://b.example/"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id bigint, url string")
+    edges = spark.createDataFrame([(1, 5), (5, 6), (1, 6), (6, 5), (7, 8), (99, 5)], "src bigint, dst bigint")
+    first = links.run_merged_link_graph_job(edges, pages, os.path.join(scratch, "1"))
+    got = sorted(map(tuple, first.collect()))
+    assert got == [(1, 6, 2), (6, 1, 1), (7, 8, 1), (99, 1, 1)]
+    again = links.run_merged_link_graph_job(first, pages, os.path.join(scratch, "2"))
+    assert sorted((r.src, r.dst) for r in again.collect()) == [r[:2] for r in got]
+
+
+def test_crawl_queue_is_written_in_order(spark, scratch):
+    pages = [(i, f"u{i}", "H" if i % 2 else "h", datetime(2026, 1, 1) if i < 5 else None) for i in range(1, 9)]
+    pages = spark.createDataFrame(pages, "page_id bigint, url string, host string, fetched_at timestamp_ntz")
+    edges = [(1, 5), (2, 5), (1, 5), (5, 5), (3, 6), (6, 4), (7, 7), (1, 70), (70, 6), (2, 6)]
+    edges = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = links.run_crawl_queue_job(edges, pages, os.path.join(scratch, "queue"))
+    assert [tuple(r) for r in got.collect()] == [(1, 6, "u6", 1, 3), (2, 5, "u5", 1, 2), (3, 70, None, 1, 1)]

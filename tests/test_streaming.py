@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch jobs, across stops and restarts."""
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import types as T
 
@@ -96,3 +97,36 @@ def test_final_windows_survive_a_restart_and_end_with_the_table(spark, scratch,
     jobs.check_none_dropped(query)
     got = sorted(map(tuple, spark.read.schema(jobs.WINDOW_COUNT_SCHEMA).parquet(out).collect()))
     assert got == sorted(map(tuple, jobs.windowed_counts_batch(table).collect()))
+
+
+def test_connections_survive_a_restart_and_end_with_the_table(spark, scratch):
+    # Log lines made up for the test.
+    day = datetime(2026, 3, 1)
+
+    def line(i, hours, event, mac="0a:00:00:00:00:01", ap="ap-1", late=0.0):
+        at = day + timedelta(hours=hours)
+        return i, at, at + timedelta(hours=late), f"Mar 10:00 {ap} hostapd wlan0 STA {mac} {event} x"
+
+    schema = "line_id bigint, reported_at timestamp_ntz, received_at timestamp_ntz, value string"
+    src, out, ck, ending = (os.path.join(scratch, x) for x in ("in", "out", "ck", "ending"))
+    batches = [
+        [line(1, 0, "authenticated"), line(1, 0, "authenticated"), line(2, 1, "authenticated", ap="ap-2")],
+        # The earlier one arrives later; one kind of line is too late to count.
+        [line(3, 5, "deauthenticated"), line(4, 3, "deauthenticated", late=40), line(5, 2, "deauthenticated", late=49)],
+        [line(6, 10, "authenticated", mac="0A:00:00:00:00:02"), line(7, 34.5, "deauthenticated", mac="0a:00:00:00:00:02"),
+         line(8, 10, "authenticated", mac="no mac"), (9, None, day, "short")],
+        [line(10, 400, "authenticated"), line(11, 400, "deauthenticated"), line(12, 424, "deauthenticated", ap="ap-3")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        query = jobs.run_device_connections(jobs.read_stream(spark, src), ck, out, ending)
+        if rows is batches[-1]:
+            query.processAllAvailable()
+            before = spark.read.schema(jobs.CONNECTION_SCHEMA).parquet(out).count()
+            jobs.end_connections(spark, ending)
+        jobs.drain(query)
+        jobs.check_none_dropped(query)
+    assert before == 3
+    got = {r.line_id: r.disconnected_at for r in spark.read.schema(jobs.CONNECTION_SCHEMA).parquet(out).collect()}
+    three = day + timedelta(hours=3)
+    assert got == {1: three, 2: three, 6: None, 10: day + timedelta(hours=424)}

@@ -30,57 +30,71 @@ REACH = 128
 CORE = LENGTH - REACH + 1
 SHARD_ROWS = 20_000
 _SLICE_BYTES = 400_000
+# Positions cut into phrases at once; their hashes fit into a processor's cache.
+BLOCK = 1 << 15
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
-_FACTORS = {1 << k: np.uint64(x | 1) for k, x in enumerate(np.random.default_rng(12).integers(0, 2**64, 8, np.uint64).tolist())}
+# The hash of a string is the sum of its bytes' values times powers of an odd base, modulo 2**64.
+_BASE = 0xD1342543DE82EF95
 
 
-def _join(left: np.ndarray, right: np.ndarray, factor: np.uint64) -> np.ndarray:
-    mixed = left * factor
-    mixed ^= mixed >> np.uint64(32)
-    mixed += right
-    return mixed
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(BLOCK + LENGTH + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
-def parse(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    """The phrases' triggers in ``data``, texts joined end to end that stop at ``ends``.
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 
-    One row for each run of positions with the same trigger: ``start`` and
-    ``stop`` of the run, ``at`` (the trigger), ``core`` and ``whole``: hashes of
-    the bytes that all strings of the run share and of all that they cover.
-    Only positions where a string of LENGTH bytes fits into the text count.
-    """
+
+def _cut_block(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """The runs of :func:`parse` for one block, those without a string included (``at`` is -1)."""
     n = len(data) - LENGTH + 1
-    if n <= 0:
-        return {k: np.zeros(0, np.int64) for k in ("start", "stop", "at", "core", "whole")}
-    hashes, size = {1: _BYTES[data]}, 1
-    while size < 128:
-        h = hashes[size]
-        hashes[size * 2] = _join(h[: len(h) - size], h[size:], _FACTORS[size])
-        if size not in (16, 64):
-            del hashes[size]
-        size *= 2
-    grams = hashes[16]
-    least = ((grams * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _UP[: len(data)], out=sums[1:])
+
+    def digest(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return ((sums[end] - sums[begin]) * _DOWN[begin]).view(np.int64)
+
+    least = (sums[TRIGGER:] - sums[:-TRIGGER]) * _DOWN[: len(data) - TRIGGER + 1]
+    least *= np.uint64(0x9E3779B97F4A7C15)
+    least &= np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(len(least), dtype=np.uint64)
     size = 1
     while size < REACH:
         least = np.minimum(least[: len(least) - size], least[size:])
         size *= 2
     trigger = (least[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    fits = np.ones(n, bool)
-    for end in ends[:-1].tolist():
-        fits[max(0, end - LENGTH + 1) : end] = False
-    trigger[~fits] = -1
+    for end in ends.tolist():
+        trigger[max(0, end - LENGTH + 1) : end] = -1
     start = np.flatnonzero(np.concatenate([[True], trigger[1:] != trigger[:-1]]))
     stop = np.append(start[1:], n)
-    inside = trigger[start] >= 0
-    start, stop = start[inside], stop[inside]
     at = trigger[start]
-    h, h64 = hashes[128], hashes[64]
-    more = LENGTH - 128
-    first, last = _join(h[start], h[start + more], _FACTORS[2]), _join(h[stop - 1], h[stop - 1 + more], _FACTORS[4])
-    whole = _join(_join(first, last, _FACTORS[8]), (stop - start).astype(np.uint64), _FACTORS[16])
-    core = _join(h64[at], h64[at + CORE - 64], _FACTORS[32])
-    return {"start": start, "stop": stop, "at": at, "core": core.view(np.int64), "whole": whole.view(np.int64)}
+    return {"start": start, "stop": stop, "at": at, "core": digest(at, at + CORE), "whole": digest(start, stop - 1 + LENGTH)}
+
+
+def parse(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """The phrases' triggers in ``data``, texts joined end to end that stop at ``ends``.
+
+    One row for each run of positions with the same trigger: ``start`` and
+    ``stop`` of the run, ``at`` (the trigger), ``core`` and ``whole``: hashes of
+    the bytes that all strings of the run share and of all that they cover.
+    Only positions where a string of LENGTH bytes fits into the text count.
+    """
+    n = len(data) - LENGTH + 1
+    found: dict[str, list[np.ndarray]] = {k: [np.zeros(0, np.int64)] for k in ("start", "stop", "at", "core", "whole")}
+    begin = 0
+    while begin < n:
+        block = data[begin : begin + BLOCK + LENGTH - 1]
+        near = ends[np.searchsorted(ends, begin, side="right") : np.searchsorted(ends, begin + len(block))]
+        runs = _cut_block(block, near - begin)
+        inside = runs["at"] >= 0
+        more = begin + BLOCK < n
+        # The last run may go on behind the block, and is cut again with the next one.
+        inside[-1] &= not more
+        for k, values in runs.items():
+            found[k].append(values[inside] + (begin if k in ("start", "stop", "at") else 0))
+        begin += (int(runs["start"][-1]) if more else 0) or BLOCK
+    return {k: np.concatenate(parts) for k, parts in found.items()}
 
 
 def _slices(batch: pa.RecordBatch):

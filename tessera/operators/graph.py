@@ -407,22 +407,25 @@ def _min_neighbour(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both, m = _min_neighbour(e)
-    side = split_by_hot_keys(both, "u")
-    joined = join_split(side, m)
-    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Edges are oriented larger -> smaller, so each node's group holds its
     # smaller neighbours.
     m = e.groupBy("u").agg(F.min("v").alias("m"))
-    side = split_by_hot_keys(e, "u")
-    joined = join_split(side, m)
-    to_min = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
+    to_min = e.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
     self_to_min = m.select("u", F.col("m").alias("v"))
     return to_min.unionByName(self_to_min).distinct()
 
 
+def _all_point_at_roots(e: DataFrame) -> bool:
+    """Whether every node of ``e`` points at one node, and that one at none."""
+    ends = e.select(F.col("u").alias("id"), F.lit(1).alias("out")).unionByName(e.select(F.col("v").alias("id"), F.lit(0).alias("out")))
+    points, root = F.sum("out"), F.min("out") == 0
+    return ends.groupBy("id").agg(points.alias("points"), root.alias("root")).where("points > 1 OR (points > 0 AND root)").isEmpty()
+
+
 def connected_components(
     edges: DataFrame, nodes: DataFrame | None = None, src: str = "src", dst: str = "dst", max_rounds: int = 200
 ) -> DataFrame:
@@ -439,11 +442,7 @@ def connected_components(
     e = cut_lineage(e.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
-        # Done when every node points at one root and no root points anywhere.
-        roots = e.select("v").distinct()
-        roots_point = roots.join(e.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count()
-        multi = e.groupBy("u").count().where("count > 1").limit(1).count()
-        if roots_point == 0 and multi == 0:
+        if _all_point_at_roots(e):
             break
     else:
         raise RuntimeError(f"components are not settled after {max_rounds} rounds")

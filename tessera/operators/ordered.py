@@ -23,7 +23,8 @@ _B = "__bucket"
 
 def time_bucket(ts: str, seconds: int = 3600) -> Column:
     """Bucket number of a timestamp column, ``seconds`` wide (independent of time zone)."""
-    return F.floor(wall_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
+    since = (F.col(ts) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("bigint")
+    return F.floor(since / F.lit(seconds)).cast("bigint")
 
 
 def offset_bucket(offset: str, width: int = 1 << 20) -> Column:

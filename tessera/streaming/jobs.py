@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -307,7 +309,15 @@ CONNECTION_SCHEMA = T.StructType(
         T.StructField("disconnected_at", T.TimestampNTZType()),
     ]
 )
-_EVENT_COLUMNS = "CAST(NULL AS BIGINT) AS line_id, '' AS mac, '' AS ap, TIMESTAMP_SECONDS(221845392000) AS event_time"
+_EVENT_COLUMNS = (
+    "CAST(NULL AS BIGINT) AS line_id, '' AS mac, '' AS ap, false AS begins, TIMESTAMP_SECONDS(221845392000) AS event_time"
+)
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _first_after(times: pd.Series, ends: pd.Series) -> pd.Series:
+    """For each of a row's ``times`` the position of the first later one in its sorted ``ends``, or their number."""
+    return pd.Series([np.searchsorted(e, t, side="right") for t, e in zip(times, ends, strict=True)], dtype=object)
 
 
 def end_connections(spark: SparkSession, ending: str) -> None:
@@ -329,8 +339,10 @@ def run_device_connections(
     A deauthentication counts up to ``longest_seconds`` after the
     authentication, at any access point; without one ``disconnected_at`` is
     NULL.  Lines that took more than ``allowed_lateness_seconds`` to arrive are
-    ignored.  Both kinds of line wait in the state under ``checkpoint`` until
-    the watermark passes them; for ``disorder_seconds`` see
+    ignored.  Time is cut into spans of ``longest_seconds``: the
+    authentications of a device in one span wait in the state under
+    ``checkpoint`` with its deauthentications in that span and the next, until
+    the watermark passes both; for ``disorder_seconds`` see
     :func:`run_windowed_counts`.  Repeated lines change nothing.  The last rows
     of a table that has an end need :func:`end_connections`.
     """
@@ -340,28 +352,35 @@ def run_device_connections(
     parts = log_fields("value")
     delay = wall_micros(F.col("received_at")) - wall_micros(F.col("reported_at"))
     known = lines.where((delay <= F.lit(allowed_lateness_seconds * 1_000_000)) & normalized_mac(parts).isNotNull())
-
-    def events(name: str) -> DataFrame:
-        found = known.where((field(parts, 8) == name) & (field_count(parts) >= 7)).select(
-            "line_id",
-            normalized_mac(parts).alias("mac"),
-            field(parts, 3).alias("ap"),
-            _as_instant(F.col("reported_at")).alias("event_time"),
-        )
-        # The closing row joins after the filter: it has to move the watermark of both sides.
-        both = found.unionByName(read_stream(spark, ending, none.schema))
-        return both.withWatermark("event_time", f"{allowed_lateness_seconds + disorder_seconds} seconds")
-
-    begun = events("authenticated").withColumnRenamed("event_time", "begun")
-    ended = events("deauthenticated").select(F.col("mac").alias("__mac"), F.col("event_time").alias("ended"))
-    in_time = (F.col("ended") > F.col("begun")) & (F.col("ended") <= F.col("begun") + F.expr(f"INTERVAL {longest_seconds} SECONDS"))
-    met = begun.join(ended, (F.col("mac") == F.col("__mac")) & in_time, "left")
-    met = met.select("line_id", "mac", "ap", "begun", _from_instant(F.col("ended")).alias("ended"))
-    first = met.groupBy("line_id", "mac", "ap", "begun").agg(F.min("ended").alias("disconnected_at"))
-    # The closing row itself never becomes final. A filter on it here would be
-    # pushed below the watermark, and end the table for one side only.
-    rows = first.select(
-        "line_id", "mac", "ap", _from_instant(F.col("begun")).alias("connected_at"), "disconnected_at"
+    found = known.where(field(parts, 8).isin("authenticated", "deauthenticated") & (field_count(parts) >= 7)).select(
+        "line_id",
+        normalized_mac(parts).alias("mac"),
+        field(parts, 3).alias("ap"),
+        (field(parts, 8) == "authenticated").alias("begins"),
+        _as_instant(F.col("reported_at")).alias("event_time"),
+    )
+    # The closing row joins after the filter: it has to move the watermark.
+    events = found.unionByName(read_stream(spark, ending, none.schema))
+    events = events.withWatermark("event_time", f"{allowed_lateness_seconds + disorder_seconds} seconds")
+
+    # Each window is a span and the next one, so every event lies in two windows.
+    spans = events.withColumn("spans", F.window("event_time", f"{2 * longest_seconds} seconds", f"{longest_seconds} seconds"))
+    in_first = F.col("event_time") < F.col("spans.start") + F.expr(f"INTERVAL {longest_seconds} SECONDS")
+    at = F.unix_micros("event_time")
+    devices = spans.where(~F.col("begins") | in_first).groupBy("mac", "spans").agg(
+        F.collect_set(F.when(F.col("begins"), F.struct("line_id", "ap", at.alias("begun")))).alias("begun"),
+        F.sort_array(F.collect_set(F.when(~F.col("begins"), at))).alias("ended"),
+    )
+    nearest = devices.where(F.size("begun") > 0).withColumn("nearest", _first_after("begun.begun", "ended"))
+    ended = F.transform("nearest", lambda position: F.get("ended", position.cast("int")))
+    met = nearest.select("mac", F.explode(F.arrays_zip("begun", ended.alias("ended"))).alias("met"))
+    in_time = F.col("met.ended") - F.col("met.begun.begun") <= F.lit(longest_seconds * 1_000_000)
+    rows = met.select(
+        "met.begun.line_id",
+        "mac",
+        "met.begun.ap",
+        from_wall_micros(F.col("met.begun.begun")).alias("connected_at"),
+        from_wall_micros(F.when(in_time, F.col("met.ended"))).alias("disconnected_at"),
     )
     return (
         rows.writeStream.format("parquet")

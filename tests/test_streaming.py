@@ -130,3 +130,26 @@ def test_connections_survive_a_restart_and_end_with_the_table(spark, scratch):
     got = {r.line_id: r.disconnected_at for r in spark.read.schema(jobs.CONNECTION_SCHEMA).parquet(out).collect()}
     three = day + timedelta(hours=3)
     assert got == {1: three, 2: three, 6: None, 10: day + timedelta(hours=424)}
+
+
+def test_busy_device_waits_in_few_state_rows(spark, scratch):
+    # Log lines made up for the test: one device that connects and disconnects all the time.
+    day = datetime(2026, 3, 1)
+    begun = {i: day + timedelta(seconds=997 * i) for i in range(300)}
+    ended = {1000 + i: day + timedelta(seconds=1499 * (i + i // 40 * 60)) for i in range(200)}
+    rows = [
+        (i, at, at, f"Mar 10:00 ap-{i % 3} hostapd wlan0 STA 0a:00:00:00:00:01 {event} x")
+        for times, event in ((begun, "authenticated"), (ended, "deauthenticated"))
+        for i, at in times.items()
+    ]
+    src, out, ck, ending = (os.path.join(scratch, x) for x in ("in", "out", "ck", "ending"))
+    spark.createDataFrame(rows, "line_id bigint, reported_at timestamp_ntz, received_at timestamp_ntz, value string").write.parquet(src)
+    query = jobs.run_device_connections(jobs.read_stream(spark, src), ck, out, ending)
+    query.processAllAvailable()
+    jobs.end_connections(spark, ending)
+    jobs.drain(query)
+    got = {r.line_id: (r.ap, r.disconnected_at) for r in spark.read.schema(jobs.CONNECTION_SCHEMA).parquet(out).collect()}
+    later = {i: [e for e in ended.values() if at < e <= at + timedelta(hours=24)] for i, at in begun.items()}
+    assert got == {i: (f"ap-{i % 3}", min(found, default=None)) for i, found in later.items()}
+    # Lines wait together by device and day; comparing all pairs of them would take one state row each.
+    assert max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress) < 30

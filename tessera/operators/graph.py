@@ -4,7 +4,9 @@ components, traversal and hub/authority scores.
 Everything stays distributed: edges and rank vectors live on the executors,
 the Python driver only counts iterations and reads one-row results (vertex
 count, convergence measures).  Iterative loops cut their lineage every step,
-either with a reliable checkpoint or by writing a stored table.
+either with a reliable checkpoint or by writing a stored table.  Their joins
+ask for a merge join, since a broadcast in each step would pass through the
+driver.
 
 The rank of the damped step is computed in its sparse form.  With ``N``
 vertices, damping ``d``, out-degree ``deg(i)`` (edge records, repeats
@@ -225,7 +227,7 @@ class RankModel:
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__live")
         )
         teleport = (1.0 - self.damping) / self.vertex_count
-        nxt = self.vertices.join(contrib, "id", "left").crossJoin(F.broadcast(live))
+        nxt = self.vertices.join(contrib.hint("merge"), "id", "left").crossJoin(F.broadcast(live))
         rank = F.lit(teleport) * F.col("__live") + F.coalesce(F.col("__c"), F.lit(0.0))
         if decimals is not None:
             rank = F.bround(rank, decimals)
@@ -376,7 +378,7 @@ def pagerank(
             F.sum(F.col("coef") * F.col("rank")).alias("__c")
         )
         spread = damping * (m["dangling"] or 0.0) / n
-        nxt = state.join(contrib, "id", "left").select(
+        nxt = state.join(contrib.hint("merge"), "id", "left").select(
             "id",
             "dangling",
             (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("__c"), F.lit(0.0))).alias("rank"),
@@ -541,7 +543,7 @@ def hop_distance(spark: SparkSession, edges: DataFrame, start: int, max_hops: in
         hops += 1
         visited = reduce(DataFrame.unionByName, levels)
         reached = join_split(side, frontier.select(F.col("id").alias("src")))
-        nxt = reached.select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti")
+        nxt = reached.select(F.col("dst").alias("id")).distinct().join(visited.hint("merge"), "id", "left_anti")
         frontier = cut_lineage(nxt.select("id", F.lit(hops).alias("hops")))
         if frontier.isEmpty():
             break

@@ -32,6 +32,7 @@ class SplitSide:
     hot: DataFrame
     cold: DataFrame
     has_hot: bool = True
+    kept: bool = False  # in memory, for a join in every step of an iterative job
 
     def persist(self) -> "SplitSide":
         """Keep both parts in memory; the cold part hash-partitioned and sorted by key.
@@ -41,7 +42,10 @@ class SplitSide:
         (one row per key) side.
         """
         self.hot = self.hot.persist()
-        self.cold = self.cold.repartition(self.key).sortWithinPartitions(self.key).persist()
+        # With a stated number Spark keeps the partitions as they are, so no later join deals them out again.
+        partitions = int(self.cold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.cold = self.cold.repartition(partitions, self.key).sortWithinPartitions(self.key).persist()
+        self.kept = True
         return self
 
     def unpersist(self) -> None:
@@ -52,10 +56,15 @@ class SplitSide:
         return self.hot.unionByName(self.cold) if self.has_hot else self.cold
 
     def attach(self, small: DataFrame) -> "SplitSide":
-        """Both parts joined with ``small``, which has one row per key."""
+        """Both parts joined with ``small``, which has one row per key.
+
+        A kept side is met by a merge join: a broadcast would send all of
+        ``small`` through the driver in every step.
+        """
         hot_small = small.join(F.broadcast(self.hot_keys), self.key, "left_semi")
         hot = self.hot.join(F.broadcast(hot_small), self.key)
-        return SplitSide(self.key, self.hot_keys, hot, self.cold.join(small, self.key), self.has_hot)
+        cold = self.cold.join(small.hint("merge") if self.kept else small, self.key)
+        return SplitSide(self.key, self.hot_keys, hot, cold, self.has_hot)
 
 
 def hot_keys(

@@ -115,7 +115,7 @@ def core_numbers(edges: DataFrame, vertices: DataFrame, max_rounds: int = 1000)
     for _ in range(max_rounds):
         held = join_split(by_near, state.withColumnRenamed("id", "near")).groupBy("id", "core").agg(F.count(F.lit(1)).alias("n"))
         lowered = held.select("id", F.least("core", F.sum("n").over(above)).alias("core")).groupBy("id").agg(F.max("core").alias("lowered"))
-        step = cut_lineage(state.join(lowered, "id").select("id", F.least("core", "lowered").alias("core"), (F.col("lowered") < F.col("core")).alias("sinks")))
+        step = cut_lineage(state.join(lowered.hint("merge"), "id").select("id", F.least("core", "lowered").alias("core"), (F.col("lowered") < F.col("core")).alias("sinks")))
         state = step.drop("sinks")
         if step.where("sinks").isEmpty():
             break

@@ -286,3 +286,14 @@ def test_strongly_connected_components(spark):
     assert got == {(x, group[x], group[x] not in leaves) for x in nodes}
     none = graph.strongly_connected_components(edges.limit(0), vertices.limit(0))
     assert none.count() == 0 and graph.pagerank(edges.limit(0), vertices.limit(0)).count() == 0
+
+
+def test_steps_join_kept_links_without_broadcast(spark, capsys):
+    links = spark.range(100).select((F.col("id") % 10).alias("src"), F.col("id").alias("dst"))
+    side = split_by_hot_keys(links, "src").persist()
+    ranks = spark.range(10).select(F.col("id").alias("src"), F.lit(1.0).alias("rank"))
+    joined = join_split(side, ranks)
+    assert joined.count() == 100
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    side.unpersist()

@@ -466,23 +466,36 @@ def connected_components(
 def _least_reaching(links: DataFrame) -> tuple[DataFrame, SplitSide, SplitSide]:
     """For each end of ``links``: the least id that reaches it (``up``) and that it reaches (``down``).
 
-    Each step passes both along every link, until none changes.  Also returns
-    the links split by source and by target.
+    Each step passes on what the step before has changed, until nothing
+    changes.  Also returns the links split by source and by target.
     """
     by_src, by_dst = split_by_hot_keys(links, "src").persist(), split_by_hot_keys(links, "dst").persist()
-    state = cut_lineage(vertex_table(links).select("id", F.col("id").alias("up"), F.col("id").alias("down")))
-    changed = 1
-    while changed:
-        up = join_split(by_src, state.select(F.col("id").alias("src"), "up"))
-        down = join_split(by_dst, state.select(F.col("id").alias("dst"), "down"))
-        up = up.groupBy(F.col("dst").alias("id")).agg(F.min("up").alias("__up"))
-        down = down.groupBy(F.col("src").alias("id")).agg(F.min("down").alias("__down"))
-        moved = F.coalesce(F.col("__up") < F.col("up"), F.lit(False)) | F.coalesce(F.col("__down") < F.col("down"), F.lit(False))
-        step = state.join(up, "id", "left").join(down, "id", "left").select(
-            "id", F.least("up", "__up").alias("up"), F.least("down", "__down").alias("down"), moved.alias("moved")
+    least = F.least("src", "dst")
+    ends = F.array(
+        F.struct(F.col("src").alias("id"), F.col("src").alias("up"), least.alias("down")),
+        F.struct(F.col("dst").alias("id"), least.alias("up"), F.col("dst").alias("down")),
+    )
+    state = by_src.rows().select(F.inline(ends)).groupBy("id").agg(F.min("up").alias("up"), F.min("down").alias("down"))
+    state = state.withColumns({"up_moved": F.col("up") < F.col("id"), "down_moved": F.col("down") < F.col("id")})
+    any_moved = F.count_if(F.col("up_moved") | F.col("down_moved")).alias("moved")
+    state, m = _checkpoint_measured(state, any_moved)
+    while m["moved"]:
+        up = join_split(by_src, state.where("up_moved").select(F.col("id").alias("src"), "up"))
+        down = join_split(by_dst, state.where("down_moved").select(F.col("id").alias("dst"), "down"))
+        none = F.lit(None).cast(links.schema["src"].dataType)
+        passed = up.select(F.col("dst").alias("id"), "up", none.alias("down")).unionByName(
+            down.select(F.col("src").alias("id"), none.alias("up"), "down")
+        )
+        passed = passed.groupBy("id").agg(F.min("up").alias("__up"), F.min("down").alias("__down"))
+        step = state.join(passed.hint("merge"), "id", "left").select(
+            "id",
+            F.least("up", "__up").alias("up"),
+            F.least("down", "__down").alias("down"),
+            F.coalesce(F.col("__up") < F.col("up"), F.lit(False)).alias("up_moved"),
+            F.coalesce(F.col("__down") < F.col("down"), F.lit(False)).alias("down_moved"),
         )
-        state, m = _checkpoint_measured(step, F.count_if("moved").alias("moved"))
-        state, changed = state.drop("moved"), m["moved"]
+        state, m = _checkpoint_measured(step, any_moved)
+    state = state.select("id", "up", "down")
     return state, by_src, by_dst
 
 

@@ -297,3 +297,20 @@ def test_steps_join_kept_links_without_broadcast(spark, capsys):
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
     side.unpersist()
+
+
+def test_component_search_passes_on_changes_only(spark, monkeypatch):
+    sent = []
+
+    def counting(side, small):
+        sent.append(small.count())
+        return join_split(side, small)
+
+    monkeypatch.setattr(graph, "join_split", counting)
+    ring = [(i, i % 8 + 1) for i in range(1, 9)]
+    leaves = list(range(100, 300))
+    edges = spark.createDataFrame(ring + [(1, leaf) for leaf in leaves], "src bigint, dst bigint")
+    got = graph.strongly_connected_components(edges, graph.vertex_table(edges)).collect()
+    assert {tuple(r) for r in got} == {(i, 1, False) for i in range(1, 9)} | {(leaf, leaf, True) for leaf in leaves}
+    # The leaves are settled after one step and have nothing to pass on in the others.
+    assert sum(sent) < 1000

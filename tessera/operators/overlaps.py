callees_called_together: drop chance pairs before comparing callers

Symptom: callees_called_together moved many times its input between tasks: 169 MB written and 193 MB read in shuffles for 500,000 call lines.
Evidence: 103 MB of it was one stage that listed all callers of a callee for each possible partner. Of 66,711 such pairs only 5,099 were in the result; most others had met through a single common caller.
Fix: The search for partners looks up a quarter more of the callers that both must share, rarest first, and keeps a pair only if it shares as many more of them. No pair that belongs in the result can be lost. Nothing is broadcast for it, and the busiest callers are still left out.
Effect: at 1 GB of input CPU 938 -> 558 s, shuffle 2.13 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 549 -> 168 MB; at 6 GB of input CPU 2896 -> 1529 s, shuffle 12.84 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 506 -> 506 MB; with hot keys, at 1 GB of input CPU 894 -> 505 s, shuffle 2.13 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 549 -> 168 MB.

@@ -4,6 +4,8 @@ A pair that must share ``least`` of a group's elements shares at least one of
 any ``size - least + 1`` of them.  So only that many need to be looked up in
 other groups, and the rarest are taken: an element that nearly every group
 holds is left out wherever the rules allow it, instead of pairing all groups.
+Whoever looks up more of them can ask a pair to share as many more, so groups
+that meet by chance drop out early.
 """
 
 from __future__ import annotations
@@ -23,28 +25,35 @@ DRAWN = 4096
 TIE_BREAKS = 64
 
 
-def overlap_candidates(members: DataFrame, group: str, element: str) -> DataFrame:
+def overlap_candidates(members: DataFrame, group: str, element: str, extra: float = 0.0) -> DataFrame:
     """Ordered pairs ``a, b`` of different groups that may share as many elements as ``a`` asks.
 
     ``members`` holds each group's distinct elements, beside the group's
     ``size`` and ``least``, the number of them (one or more) that a pair must
     share.  No pair that shares so many is missing; others may be among the
-    result.
+    result.  ``extra``, from 0 to below 1, is the part of ``least`` to look up
+    beyond what is needed: the more, the fewer other pairs.
     """
+    more = F.floor(F.col("least") * extra)
     held = members.groupBy(element).agg(F.count(F.lit(1)).alias("__held"))
     rarity = F.struct("__held", F.pmod(F.xxhash64(element), F.lit(TIE_BREAKS)).alias("__tie"))
     ranked = members.join(held, element).withColumn("__rarity", rarity)
     # A group's elements are counted by rarity first, so no task sorts a large group.
     steps = ranked.groupBy(group, "__rarity").agg(
-        F.count(F.lit(1)).alias("__n"), F.first("size").alias("__size"), F.first("least").alias("__least")
+        F.count(F.lit(1)).alias("__n"), F.first(F.col("size") - F.col("least") + more).alias("__enough")
     )
     rarer = Window.partitionBy(group).orderBy("__rarity").rowsBetween(Window.unboundedPreceding, -1)
     steps = steps.withColumn("__before", F.coalesce(F.sum("__n").over(rarer), F.lit(0)))
-    looked_up = steps.where(F.col("__before") <= F.col("__size") - F.col("__least")).select(group, "__rarity")
-    rare = ranked.join(looked_up, [group, "__rarity"], "left_semi").select(F.col(group).alias("a"), element, F.col("least").alias("__asked"))
+    looked_up = steps.where(F.col("__before") <= F.col("__enough")).select(group, "__rarity")
+    rare = ranked.join(looked_up, [group, "__rarity"], "left_semi").select(
+        F.col(group).alias("a"), element, F.col("least").alias("__asked"), more.alias("__more")
+    )
     others = members.select(F.col(group).alias("b"), element, F.col("size").alias("__other"))
     met = rare.join(others, element).where((F.col("a") != F.col("b")) & (F.col("__other") >= F.col("__asked")))
-    return met.select("a", "b").distinct()
+    if not extra:
+        return met.select("a", "b").distinct()
+    shared = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("__shared"), F.first("__more").alias("__more"))
+    return shared.where(F.col("__shared") > F.col("__more")).select("a", "b")
 
 
 def _draw(members: DataFrame, group: str, element: str, share: float) -> DataFrame:

@@ -323,7 +323,7 @@ def callees_called_together(spark: SparkSession, root: str, least_callers: int =
     sizes = pairs.groupBy("callee").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_callers)
     half = F.ceil(F.col("size") / 2)
     members = pairs.join(sizes, "callee").withColumn("least", F.greatest(half, F.lit(least_callers)))
-    found = overlap_candidates(members, "callee", "caller")
+    found = overlap_candidates(members, "callee", "caller", extra=0.25)
     first = pairs.select(F.col("callee").alias("a"), "caller")
     second = pairs.select(F.col("callee").alias("b"), "caller")
     shared = found.join(first, "a").join(second, ["b", "caller"], "left_semi")

phrase_search: send whole lines and write the index with one shuffle of words

Symptom: phrase_search moved many times its input between tasks: 231 MB written and 320 MB read in shuffles for 300,000 corpus lines.
Evidence: All 3.3 million words were shuffled three times: one row per word with its file's name to number them (65 MB), then to group them into index records (89 MB), then to sort the records over all files (76 MB).
Fix: Lines are numbered by how many words they hold and move as text, and their words become rows afterwards. The words then go straight to the file of the index that will hold them and are grouped there. The index has the same records in the same order.
Effect: at 1 GB of input CPU 946 -> 579 s, shuffle 2.33 -> 0.83 GB, spill 0.01 -> 0.16 GB, read 0.25 -> 0.25 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 371 -> 336 MB; at 6 GB of input CPU 4029 -> 2909 s, shuffle 14.17 -> 5.01 GB, spill 1.27 -> 1.63 GB, read 1.48 -> 1.48 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 755 -> 403 MB; with hot keys, at 1 GB of input CPU 1002 -> 686 s, shuffle 2.33 -> 0.83 GB, spill 0.01 -> 0.16 GB, read 0.25 -> 0.25 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 371 -> 336 MB.

@@ -56,12 +56,20 @@ def with_previous(
 
 
 def line_numbers(
-    df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "line_number"
+    df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "line_number", takes: Column | None = None
 ) -> DataFrame:
-    """Add ``name``: 1, 2, 3, ... within each key in ``order``."""
+    """Add ``name``: 1, 2, 3, ... within each key in ``order``.
+
+    With ``takes`` each row takes so many numbers and gets the first of them.
+    """
     b = df.withColumn(_B, bucket)
-    inside = b.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys, _B).orderBy(*order)))
-    per_bucket = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__n"))
+    rows = Window.partitionBy(*keys, _B).orderBy(*order)
+    if takes is None:
+        first, n = F.row_number().over(rows), F.count(F.lit(1))
+    else:
+        first, n = F.sum(takes).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - takes + 1, F.sum(takes)
+    inside = b.withColumn("__rn", first)
+    per_bucket = b.groupBy(*keys, _B).agg(n.alias("__n"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*keys, _B, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__prior"))
     joined = inside.join(prior, keys + [_B], "left")

@@ -27,10 +27,13 @@ def word_positions(df: DataFrame, col: str = "value", doc: str = "source_file",
     Numbers start at 1 and run through the lines in ascending ``offset``.
     Tokens that fold to nothing are no words.
     """
-    words = df.select(doc, offset, F.posexplode(tokens(F.col(col))).alias("token", "word"))
-    kept = words.withColumn("word", folded(F.col("word"))).where(F.col("word") != "")
-    numbered = line_numbers(kept, [doc], [offset, "token"], offset_bucket(offset), "position")
-    return numbered.select(doc, F.col("position").cast("bigint").alias("position"), "word", offset)
+    found = df.select(doc, offset, tokens(F.col(col)).alias("found")).where(F.size("found") > 0)
+    lines = found.select(doc, offset, folded(F.array_join("found", "\n")).alias("text"))
+    words = F.filter(F.split("text", "\n"), lambda w: w != "")
+    # Whole lines are sent between tasks and numbered; only then do their words become rows.
+    numbered = line_numbers(lines, [doc], [offset], offset_bucket(offset), "first", F.size(words))
+    placed = numbered.select(doc, "first", F.posexplode(words).alias("after", "word"), offset)
+    return placed.select(doc, (F.col("first") + F.col("after")).alias("position"), "word", offset)
 
 
 def write_positions(words: DataFrame, path: str, doc: str = "source_file", offset: str = "line_offset") -> None:
@@ -42,10 +45,12 @@ def write_positions(words: DataFrame, path: str, doc: str = "source_file", offse
     block = F.floor(F.col("position") / BLOCK_WORDS)
     line = F.min(offset)
     entry = F.struct((F.col("position") % BLOCK_WORDS).cast("smallint").alias("place"), F.col(offset).alias("line"))
-    records = words.groupBy("word", F.col(doc).alias("doc"), block.alias("block")).agg(line.alias("first_line"), F.array_sort(F.collect_list(entry)).alias("places"))
-    near = F.transform("places", lambda p: F.struct(p["place"].alias("place"), (p["line"] - F.col("first_line")).alias("line")))
+    # The words of a record meet where it will be written, so they move only once.
     order = ["word", "doc", "block"]
-    records.withColumn("places", near).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    placed = words.select("word", F.col(doc).alias("doc"), block.alias("block"), "position", offset).repartitionByRange(*order)
+    records = placed.groupBy(*order).agg(line.alias("first_line"), F.array_sort(F.collect_list(entry)).alias("places"))
+    near = F.transform("places", lambda p: F.struct(p["place"].alias("place"), (p["line"] - F.col("first_line")).alias("line")))
+    records.withColumn("places", near).sortWithinPartitions(*order).write.parquet(path)
 
 
 def find_phrase(spark: SparkSession, path: str, phrase: str, doc: str = "source_file", offset: str = "line_offset") -> DataFrame:

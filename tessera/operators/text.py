@@ -106,8 +106,13 @@ def fold_word(word: str) -> str:
 
 @F.pandas_udf(T.StringType())
 def folded(words: pd.Series) -> pd.Series:
-    """:func:`fold_word` of every word; repeats within a batch are folded once."""
-    return words.map({word: fold_word(word) for word in words.unique()})
+    """:func:`fold_word` of every word; repeats within a batch are folded once.
+
+    A value may hold several words, parted by line feeds, and keeps their number.
+    """
+    values = {value: value.split("\n") for value in words.unique()}
+    known = {word: fold_word(word) for word in {word for found in values.values() for word in found}}
+    return words.map({value: "\n".join([known[word] for word in found]) for value, found in values.items()})
 
 
 def folded_word_count(counts: DataFrame) -> DataFrame:

@@ -38,6 +38,26 @@ def test_phrases_equal_a_scan(spark, scratch, block_words, monkeypatch):
     assert places <= block_words
 
 
+def test_words_become_rows_after_their_lines_moved(spark):
+    lines = spark.createDataFrame([("a", 0, "a b")], "source_file string, line_offset long, value string")
+    plan = postings.word_positions(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_words_without_a_known_place(spark, scratch):
+    # The words of a line without an offset have no numbers, but count as if it came first.
+    rows = [("a", 0, "x -- y"), ("a", None, "x y"), (None, 5, "y"), ("a", 1 << 21, "Y\u00a0z .")]
+    lines = spark.createDataFrame(rows, "source_file string, line_offset long, value string")
+    words = postings.word_positions(lines)
+    assert words.columns == ["source_file", "position", "word", "line_offset"]
+    got = sorted(map(tuple, words.collect()), key=str)
+    want = [("a", 3, "x", 0), ("a", 4, "y", 0), ("a", None, "x", None), ("a", None, "y", None), (None, None, "y", 5), ("a", 5, "y z", 1 << 21)]
+    assert got == sorted(want, key=str)
+    postings.write_positions(words, f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert index.count() == index.select("word", "doc", "block").distinct().count() == 6
+
+
 def test_phrase_search_of_the_corpus(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rows = [tuple(r) for r in corpus.corpus(spark, root).select("source_file", "line_offset", "value").collect()]
